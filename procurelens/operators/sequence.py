@@ -46,12 +46,15 @@ def ordered_sequence(
     order: Sequence[Column | str],
     name: str = "seq",
     buckets: int | None = None,
+    running_sums: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name`` = 1..n numbering the rows of each ``keys`` group in ``order``.
 
     ``order`` must make rows unique within a group (end it with an id column) so
-    the numbering is deterministic.  With no keys the numbering is global.
-    Returns a DataFrame read from a checkpoint.
+    the numbering is deterministic.  With no keys the numbering is global.  For
+    each column in ``running_sums`` a ``cum_<column>`` holds the running sum
+    (NULLs skipped) up to and including the row.  Returns a DataFrame read from
+    a checkpoint.
     """
     checkpoint_dir(df.sparkSession)
     sort_cols = _cols(keys) + _cols(order)
@@ -62,15 +65,30 @@ def ordered_sequence(
         .checkpoint(eager=True)
         .withColumn(_BLOCK, F.shiftright(F.col(_MONO), 33))
     )
+    if running_sums:
+        # Running sums inside a block: the block is one range partition's share of a key,
+        # so this window's groups are bounded by the partition size.
+        local = Window.partitionBy(_BLOCK, *keys).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, 0)
+        for c in running_sums:
+            staged = staged.withColumn(f"__lcum_{c}", F.sum(c).over(local))
     blocks = staged.groupBy(_BLOCK, *keys).agg(
-        F.min(_MONO).alias("__first"), F.count(F.lit(1)).alias("__size")
+        F.min(_MONO).alias("__first"),
+        F.count(F.lit(1)).alias("__size"),
+        *[F.sum(c).alias(f"__bsum_{c}") for c in running_sums],
     )
     before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__before", F.coalesce(F.sum("__size").over(before), F.lit(0)))
+    for c in running_sums:
+        blocks = blocks.withColumn(f"__bbefore_{c}", F.sum(f"__bsum_{c}").over(before))
     out = null_safe_join(staged, blocks, [_BLOCK, *keys])
-    return out.withColumn(name, F.col("__before") + F.col(_MONO) - F.col("__first") + 1).drop(
-        _MONO, _BLOCK, "__first", "__size", "__before"
-    )
+    out = out.withColumn(name, F.col("__before") + F.col(_MONO) - F.col("__first") + 1)
+    for c in running_sums:
+        lc, bb = F.col(f"__lcum_{c}"), F.col(f"__bbefore_{c}")
+        out = out.withColumn(
+            f"cum_{c}", F.when(lc.isNull(), bb).when(bb.isNull(), lc).otherwise(lc + bb)
+        )
+    internal = [c for c in out.columns if c.startswith("__") and c not in df.columns and c != name]
+    return out.drop(*internal)
 
 
 def with_previous(
@@ -105,6 +123,21 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in columns])
 
 
+def latest_two(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str = "prev_"
+) -> DataFrame:
+    """Latest row per group plus ``prefix``-named columns of the row before it (NULL if none).
+
+    Two map-side-combined ``max_by`` passes with an anti-join on the row key in
+    between; no group is ever gathered into one task.
+    """
+    cols = list(dict.fromkeys([*columns, *order]))
+    latest = latest_by(df, keys, order, cols)
+    rest = df.join(latest.select(*keys, *order), [*keys, *order], "left_anti")
+    prev = latest_by(rest, keys, order, cols).select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    return latest.join(prev, list(keys), "left")
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
