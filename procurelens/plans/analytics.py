@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.operators import cohorts, compliance, performance, risk, scorecard, spend
+from procurelens.operators import cohorts, compliance, performance, risk, scorecard, spend, stats
 from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
 from procurelens.operators.risk import QUEUE_COLUMNS
 
@@ -199,3 +199,33 @@ def peer_gap(spark: SparkSession, root: str) -> DataFrame:
 def category_rank(spark: SparkSession, root: str) -> DataFrame:
     f = feeds(spark, root)
     return performance.category_rank(f.performance, f.vendors)
+
+
+# Statistics -------------------------------------------------------------------------------
+
+
+def escalation_renewal_test(spark: SparkSession, root: str) -> DataFrame:
+    return stats.escalation_renewal_test(feeds(spark, root).outcomes)
+
+
+def sla_health_test(spark: SparkSession, root: str) -> DataFrame:
+    return stats.sla_health_test(feeds(spark, root).outcomes)
+
+
+def churn_performance_test(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return stats.churn_performance_test(f.outcomes, f.performance)
+
+
+def category_anova(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return stats.category_anova(f.performance, f.vendors)
+
+
+def spend_roi_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return stats.spend_roi_correlation(feeds(spark, root).financials)
+
+
+def hypothesis_test_battery(spark: SparkSession, root: str) -> DataFrame:
+    f = feeds(spark, root)
+    return stats.hypothesis_test_battery(f.outcomes, f.performance, f.financials, f.vendors)

@@ -67,3 +67,20 @@ def workspace(spark: SparkSession, job: str) -> str:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialise the functions of ``module_name`` by value into Python tasks.
+
+    Executors then need only pyspark, pandas and numpy installed, not this
+    library; the per-batch functions travel with the task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
