@@ -16,7 +16,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from procurelens.session import ship_with_tasks
 
@@ -166,3 +166,63 @@ def t_pvalue(t: Column, dof: Column) -> Column:
 
 def f_pvalue(f: Column, d1: Column, d2: Column) -> Column:
     return _f_sf_udf(f.cast("double"), d1.cast("double"), d2.cast("double"))
+
+
+def chi2_table(cells: list[tuple[str, str, int]], row_levels: list[str] | None = None) -> dict:
+    """Chi-squared test of independence from (row, column, count) cells; empty cells count as 0.
+
+    Yates' continuity correction (each |O - E| reduced by 0.5, not below 0) applies
+    to 2x2 tables.  Statistics are None when a margin is empty or dof is 0.
+    """
+    rows = list(row_levels) if row_levels is not None else sorted({r for r, _, _ in cells})
+    cols = sorted({c for _, c, _ in cells})
+    counts = {(r, c): 0 for r in rows for c in cols}
+    for r, c, o in cells:
+        if r in set(rows):
+            counts[(r, c)] += int(o)
+    n = sum(counts.values())
+    out = {"n": n, "r": len(rows), "c": len(cols), "chi2": None, "dof": None, "p_value": None, "cramers_v": None}
+    row_tot = {r: sum(counts[(r, c)] for c in cols) for r in rows}
+    col_tot = {c: sum(counts[(r, c)] for r in rows) for c in cols}
+    dof = (len(rows) - 1) * (len(cols) - 1)
+    if n == 0 or dof <= 0 or min(row_tot.values(), default=0) == 0 or min(col_tot.values(), default=0) == 0:
+        return out
+    yates = len(rows) == 2 and len(cols) == 2
+    chi2 = 0.0
+    for r in rows:
+        for c in cols:
+            e = row_tot[r] * col_tot[c] / n
+            d = abs(counts[(r, c)] - e)
+            if yates:
+                d = max(d - 0.5, 0.0)
+            chi2 += d * d / e
+    k = min(len(rows), len(cols)) - 1
+    out.update(chi2=chi2, dof=dof, p_value=chi2_sf(chi2, dof), cramers_v=math.sqrt(chi2 / (n * k)))
+    return out
+
+
+CHI2_SCHEMA = StructType(
+    [
+        StructField("n", LongType()),
+        StructField("r", IntegerType()),
+        StructField("c", IntegerType()),
+        StructField("chi2", DoubleType()),
+        StructField("dof", IntegerType()),
+        StructField("p_value", DoubleType()),
+        StructField("cramers_v", DoubleType()),
+    ]
+)
+
+
+def chi2_from_cells(cells: Column, row_levels: list[str] | None = None) -> Column:
+    """Column expression: the chi-squared test of an array<struct<r, c, o>> of contingency cells."""
+
+    @pandas_udf(CHI2_SCHEMA)
+    def _test(series: pd.Series) -> pd.DataFrame:
+        results = []
+        for value in series:
+            items = [] if value is None else [(d["r"], d["c"], d["o"]) for d in value]
+            results.append(chi2_table(items, row_levels))
+        return pd.DataFrame(results, columns=[f.name for f in CHI2_SCHEMA.fields])
+
+    return _test(cells)

@@ -460,7 +460,7 @@ def paginate(df: DataFrame, order: Sequence[str], page: int = 1, per_page: int =
 def benchmark_gap(scorecard: DataFrame, financials: DataFrame, targets: DataFrame) -> DataFrame:
     """Gap to the category's performance benchmark and savings target; top-performer and over-risk flags."""
     fin = financials.groupBy("vendor_id").agg(
-        safe_div(F.lit(100) * F.sum("cost_savings"), F.sum("total_spend")).cast("double").alias("savings_rate")
+        safe_div(100 * money(F.sum("cost_savings")), F.when(money(F.sum("total_spend")) != 0, money(F.sum("total_spend")))).alias("savings_rate")
     )
     known = targets.select(F.col("category").alias("__tcat"))
     sc = scorecard.join(F.broadcast(known), scorecard["category"] == F.col("__tcat"), "left")

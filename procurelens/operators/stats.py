@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.columns import money, round_half_up
-from procurelens.functions.distributions import chi2_pvalue, f_pvalue, t_pvalue
+from procurelens.functions.distributions import chi2_from_cells, f_pvalue, t_pvalue
 
 ALPHA = 0.05
 
@@ -23,45 +23,17 @@ def _sig(p: Column) -> Column:
 def contingency_chi2(df: DataFrame, row: str, col: str, row_levels: list | None = None) -> DataFrame:
     """Pearson chi-squared of ``row`` x ``col`` with empty cells kept; Yates correction for 2x2.
 
-    Returns one row: n, r, c, chi2, dof, p_value, cramers_v (unrounded); statistics
-    NULL when a margin is empty or dof is 0.
+    Spark reduces the input to its contingency cells (one partial aggregate); the
+    cells, at most (row levels x column levels) of them, are folded into one row
+    and the statistic is evaluated there.  Returns one row: n, r, c, chi2, dof,
+    p_value, cramers_v (unrounded); statistics NULL when a margin is empty or dof is 0.
     """
-    cells = df.groupBy(F.col(row).alias("__r"), F.col(col).alias("__c")).agg(F.count(F.lit(1)).alias("__o"))
-    if row_levels is not None:
-        rows = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(v) for v in row_levels])).alias("__r"))
-    else:
-        rows = cells.select("__r").distinct()
-    cols = cells.select("__c").distinct()
-    grid = rows.crossJoin(cols).join(cells, ["__r", "__c"], "left").fillna(0, subset=["__o"])
-    rmarg = grid.groupBy("__r").agg(F.sum("__o").alias("__rowsum"))
-    cmarg = grid.groupBy("__c").agg(F.sum("__o").alias("__colsum"))
-    dims = grid.agg(
-        F.sum("__o").alias("n"),
-        F.count_distinct("__r").alias("r"),
-        F.count_distinct("__c").alias("c"),
-    ).crossJoin(
-        rmarg.agg(F.min("__rowsum").alias("__minrow")).crossJoin(cmarg.agg(F.min("__colsum").alias("__mincol")))
-    )
-    full = grid.join(rmarg, "__r").join(cmarg, "__c").crossJoin(dims)
-    e = F.col("__rowsum") * F.col("__colsum") / F.col("n")
-    diff = F.abs(F.col("__o") - e)
-    yates = (F.col("r") == 2) & (F.col("c") == 2)
-    diff = F.when(yates, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    term = F.try_divide(diff * diff, e)
-    stat = full.groupBy("n", "r", "c", "__minrow", "__mincol").agg(F.sum(term).alias("__chi2"))
-    stat = dims.join(stat, ["n", "r", "c", "__minrow", "__mincol"], "left")
-    dof = (F.col("r") - 1) * (F.col("c") - 1)
-    ok = (F.col("__minrow") > 0) & (F.col("__mincol") > 0) & (dof > 0) & (F.col("n") > 0)
-    chi2 = F.when(ok, F.col("__chi2"))
-    k = F.least(F.col("r"), F.col("c")) - 1
-    return stat.select(
-        F.col("n").cast("long").alias("n"),
-        "r",
-        "c",
-        chi2.alias("chi2"),
-        F.when(ok, dof).cast("int").alias("dof"),
-        F.when(ok, F.sqrt(F.try_divide(chi2, F.col("n") * k))).alias("cramers_v"),
-    ).withColumn("p_value", chi2_pvalue(F.col("chi2"), F.col("dof")))
+    cells = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(
+        F.col(row).cast("string").alias("r"), F.col(col).cast("string").alias("c")
+    ).agg(F.count(F.lit(1)).alias("o"))
+    levels = [str(v) for v in row_levels] if row_levels is not None else None
+    table = cells.agg(F.collect_list(F.struct("r", "c", "o")).alias("cells"))
+    return table.select(chi2_from_cells(F.col("cells"), levels).alias("t")).select("t.*")
 
 
 def escalation_renewal_test(outcomes: DataFrame) -> DataFrame:

@@ -7,14 +7,35 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.session import workspace
-from procurelens.sources.feeds import VendorFeeds
+from procurelens.sources.feeds import VendorFeeds, write_canonical
 
 AS_OF = "2025-01-01"
 
 
+_STORES: dict[tuple[str, str], str] = {}
+
+# ``procurelens.canonical``: "materialize" (default) writes the canonical tables once
+# per session and folder and lets every job read them; "lazy" recomputes them inside
+# each job's plan.
+CANONICAL_MODE = "procurelens.canonical"
+
+
 def feeds(spark: SparkSession, root: str) -> VendorFeeds:
-    """Canonical views of the raw feeds under ``root``."""
-    return VendorFeeds.from_raw(spark, root)
+    """Canonical views of the raw feeds under ``root``.
+
+    By default the conform step runs once per session and folder: its canonical
+    tables are written under the session's shared workspace and every later job
+    reads them, as a scheduled pipeline would.  Raw folders are treated as
+    immutable for the life of the session.
+    """
+    if spark.conf.get(CANONICAL_MODE, "materialize") == "lazy":
+        return VendorFeeds.from_raw(spark, root)
+    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if key not in _STORES:
+        out = workspace(spark, "canonical")
+        write_canonical(VendorFeeds.from_raw(spark, root), out)
+        _STORES[key] = out
+    return VendorFeeds.from_canonical(spark, root, _STORES[key])
 
 
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
