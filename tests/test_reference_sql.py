@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from procurelens.plans import alerting, analytics, modeling, operations, portfolio, reporting
+from procurelens.plans import alerting, analytics, modeling, operations, portfolio, reporting, streams
 from procurelens.plans.sql import available, reference_sql
 from tests.conftest import data_root
 from tests.reference import assert_same_rows, duckdb_result
@@ -18,6 +18,7 @@ JOBS = {
     **{n: getattr(operations, n) for n in dir(operations) if not n.startswith("_")},
     **{n: getattr(reporting, n) for n in dir(reporting) if not n.startswith("_")},
     **{n: getattr(modeling, n) for n in dir(modeling) if not n.startswith("_")},
+    **{n: getattr(streams, n) for n in dir(streams) if not n.startswith("_")},
 }
 
 FOLDERS = ["sf0.001", "odd"]
