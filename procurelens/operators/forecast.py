@@ -173,15 +173,25 @@ def backtest_series(pdf: pd.DataFrame, folds: int = 6) -> pd.DataFrame:
     )
 
 
+def _spread(series: DataFrame) -> DataFrame:
+    """Hash-partition the monthly points by series so the per-series fits run on every core.
+
+    The points are tiny after aggregation, and adaptive execution would otherwise
+    coalesce them into one task; an explicit partition count is kept as is.
+    """
+    parts = max(int(series.sparkSession.sparkContext.defaultParallelism), 1) * 2
+    return series.select("vendor_id", "month", "mean_score").repartition(parts, "vendor_id")
+
+
 def forecast_scores(series: DataFrame, horizon: int = 6) -> DataFrame:
     """Six-month forecasts with an error band for every series of ``(vendor_id, month, mean_score)``."""
-    return series.select("vendor_id", "month", "mean_score").groupBy("vendor_id").applyInPandas(
+    return _spread(series).groupBy("vendor_id").applyInPandas(
         lambda pdf: forecast_series(pdf, horizon), schema=FORECAST_SCHEMA
     )
 
 
 def forecast_backtest(series: DataFrame, folds: int = 6) -> DataFrame:
     """One-step rolling-origin backtest over each series' last ``folds`` points against last value."""
-    return series.select("vendor_id", "month", "mean_score").groupBy("vendor_id").applyInPandas(
+    return _spread(series).groupBy("vendor_id").applyInPandas(
         lambda pdf: backtest_series(pdf, folds), schema=BACKTEST_SCHEMA
     )

@@ -275,7 +275,8 @@ class VendorFeeds:
         key = f"canonical:{name}"
         if key not in self._cache:
             if self.canonical_root:
-                df = self.spark.read.parquet(os.path.join(self.canonical_root, "canonical", name))
+                rows = self.spark.read.parquet(os.path.join(self.canonical_root, "rows", name))
+                df = rows.filter(F.col("fate") == KEPT).drop("fate", "reason")
             else:
                 df = _strip(self.annotated(name).filter(F.col("_fate") == KEPT))
             self._cache[key] = df
@@ -334,17 +335,40 @@ def conform_stats(feeds: VendorFeeds) -> DataFrame:
 
 
 def write_canonical(feeds: VendorFeeds, out_root: str) -> DataFrame:
-    """Write canonical and quarantined rows of the six feeds under ``out_root``; returns the accounting.
+    """Write every feed's de-duplicated rows once, partitioned by fate; returns the row accounting.
 
-    Outputs are replaced on every run (``overwrite``), so a rerun gives the same tables.
+    ``<out_root>/rows/<feed>/fate=kept`` holds the canonical rows that other jobs
+    read, ``fate=quarantined`` the rejected rows with their ``reason`` and
+    ``fate=superseded`` the replaced ones.  Outputs are replaced on every run, so
+    a rerun gives the same tables.
     """
+    frames = []
     for name in FEED_KEYS:
+        path = os.path.join(out_root, "rows", name)
         annotated = feeds.annotated(name)
-        _strip(annotated.filter(F.col("_fate") == KEPT)).write.mode("overwrite").parquet(
-            os.path.join(out_root, "canonical", name)
+        rows = annotated.withColumnRenamed("_fate", "fate").withColumnRenamed("_reason", "reason")
+        rows = rows.drop(*[c for c in _INTERNAL if c in rows.columns])
+        rows.write.mode("overwrite").partitionBy("fate").parquet(path)
+        written = feeds.spark.read.parquet(path)
+        read = feeds.raw(name).agg(F.count(F.lit(1)).alias("rows_read"))
+        fates = written.agg(
+            F.count(F.lit(1)).alias("_distinct"),
+            F.count_if(F.col("fate") == QUARANTINED).alias("quarantined"),
+            F.count_if(F.col("fate") == SUPERSEDED).alias("superseded"),
+            F.count_if(F.col("fate") == KEPT).alias("rows_kept"),
+        )
+        frames.append(
+            read.crossJoin(fates).select(
+                F.lit(name).alias("table_name"),
+                "rows_read",
+                (F.col("rows_read") - F.col("_distinct")).alias("repeats_dropped"),
+                "quarantined",
+                "superseded",
+                "rows_kept",
+            )
         )
-        quarantined = annotated.filter(F.col("_fate") == QUARANTINED).withColumnRenamed("_reason", "reason")
-        _strip(quarantined).write.mode("overwrite").parquet(os.path.join(out_root, "quarantine", name))
-    stats = conform_stats(feeds)
-    stats.write.mode("overwrite").parquet(os.path.join(out_root, "conform_stats"))
+    stats = frames[0]
+    for f in frames[1:]:
+        stats = stats.unionByName(f)
+    stats.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_root, "conform_stats"))
     return feeds.spark.read.parquet(os.path.join(out_root, "conform_stats"))
