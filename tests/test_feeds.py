@@ -92,8 +92,8 @@ def test_written_canonical_tables_match_lazy_ones(spark, tmp_path):
     stored = VendorFeeds.from_canonical(spark, feeds.root, out)
     assert sorted(stored.performance.columns) == sorted(feeds.performance.columns)
     assert stored.financials.count() == feeds.financials.count()
-    assert os.path.isdir(os.path.join(out, "quarantine", "performance_metrics"))
-    reasons = {r.reason for r in spark.read.parquet(os.path.join(out, "quarantine", "performance_metrics")).collect()}
+    rows = spark.read.parquet(os.path.join(out, "rows", "performance_metrics"))
+    reasons = {r.reason for r in rows.filter(F.col("fate") == "quarantined").collect()}
     assert reasons == {"on_time_pct out of range", "missing vendor_id", "unknown vendor_id"}
 
 
