@@ -2,9 +2,9 @@
 
 Rules, applied in order to each of the six feeds:
 
-1. Exact repeated rows count once.  Copies share the feed's row key, so the
-   de-duplication shuffles on that key only (a hash aggregate with map-side
-   combine, so even a key holding a third of the rows never lands in one task).
+1. Exact repeated rows count once: a hash aggregate over whole rows, combined
+   map-side, so even a group of copies holding a third of the rows is reduced
+   before the shuffle and never lands whole in one task.
 2. Labelled columns are trimmed, matched ignoring case and spelled as listed;
    other values become NULL.  Quarter labels become the quarter's first day.
 3. A fact row is quarantined when its vendor is NULL or unknown, its date or
@@ -95,31 +95,38 @@ def _known_vendors(vendors: DataFrame) -> DataFrame:
 
 
 def annotate_performance(raw: DataFrame, vendors: DataFrame) -> DataFrame:
-    """De-duplicated performance rows with their fate (kept, quarantined, superseded) and reason."""
-    d = (
-        raw.dropDuplicates(["metric_id"])
-        .withColumn("vendor_name", trim_ws("vendor_name"))
-        .withColumn("source", canon_label("source", PERFORMANCE_SOURCES))
-        .join(_known_vendors(vendors), "vendor_id", "left")
-    )
-    reason = _vendor_reason(F.col("_known"))
-    reason = F.coalesce(
-        reason,
-        _first_reason(
-            (F.col("metric_date").isNull(), "missing metric_date"),
-            (_out_of_range("on_time_pct"), "on_time_pct out of range"),
-            (_out_of_range("quality_score"), "quality_score out of range"),
-            (_out_of_range("defect_rate_pct"), "defect_rate_pct out of range"),
-        ),
-    )
-    d = d.withColumn("_reason", reason)
+    """De-duplicated performance rows with their fate (kept, quarantined, superseded) and reason.
+
+    Whether a vendor has valid file rows does not depend on repeats, so that flag
+    is computed from the raw rows (a scan and a small distinct) and the one
+    de-duplicating shuffle feeds the output directly.
+    """
+
+    def checked(df: DataFrame) -> DataFrame:
+        df = (
+            df.withColumn("vendor_name", trim_ws("vendor_name"))
+            .withColumn("source", canon_label("source", PERFORMANCE_SOURCES))
+            .join(_known_vendors(vendors), "vendor_id", "left")
+        )
+        reason = F.coalesce(
+            _vendor_reason(F.col("_known")),
+            _first_reason(
+                (F.col("metric_date").isNull(), "missing metric_date"),
+                (_out_of_range("on_time_pct"), "on_time_pct out of range"),
+                (_out_of_range("quality_score"), "quality_score out of range"),
+                (_out_of_range("defect_rate_pct"), "defect_rate_pct out of range"),
+            ),
+        )
+        return df.withColumn("_reason", reason)
+
     file_vendors = (
-        d.filter(F.col("_reason").isNull() & (F.col("source") == "file"))
+        checked(raw)
+        .filter(F.col("_reason").isNull() & (F.col("source") == "file"))
         .select("vendor_id")
         .distinct()
         .withColumn("_has_file", F.lit(True))
     )
-    d = d.join(file_vendors, "vendor_id", "left")
+    d = checked(raw.distinct()).join(file_vendors, "vendor_id", "left")
     fate = (
         F.when(F.col("_reason").isNotNull(), F.lit(QUARANTINED))
         .when((F.col("source") == "stored") & F.col("_has_file").isNotNull(), F.lit(SUPERSEDED))
@@ -130,26 +137,30 @@ def annotate_performance(raw: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def annotate_financials(raw: DataFrame, vendors: DataFrame) -> DataFrame:
     """De-duplicated financial rows; per vendor-quarter only the newest row stays kept."""
-    d = (
-        raw.dropDuplicates(["fin_id"])
-        .withColumn("quarter", normalize_quarter("period"))
-        .withColumn("category", canon_label("category", VENDOR_CATEGORIES))
-        .join(_known_vendors(vendors), "vendor_id", "left")
-    )
-    reason = F.coalesce(
-        _vendor_reason(F.col("_known")),
-        _first_reason((F.col("quarter").isNull(), "missing quarter")),
-    )
-    d = d.withColumn("_reason", reason)
-    # The newest row per vendor-quarter, found by a partial aggregate and joined back
-    # on the full row key so a quarter with many restatements never skews a task.
+
+    def checked(df: DataFrame) -> DataFrame:
+        df = (
+            df.withColumn("quarter", normalize_quarter("period"))
+            .withColumn("category", canon_label("category", VENDOR_CATEGORIES))
+            .join(_known_vendors(vendors), "vendor_id", "left")
+        )
+        reason = F.coalesce(
+            _vendor_reason(F.col("_known")),
+            _first_reason((F.col("quarter").isNull(), "missing quarter")),
+        )
+        return df.withColumn("_reason", reason)
+
+    # The newest row per vendor-quarter, found by a partial aggregate over the raw rows
+    # (repeats cannot change a maximum) and joined back on the full row key, so a
+    # quarter with many restatements never skews a task.
     winners = (
-        d.filter(F.col("_reason").isNull())
+        checked(raw)
+        .filter(F.col("_reason").isNull())
         .groupBy("vendor_id", "quarter")
         .agg(F.max(F.struct("last_modified", "fin_id")).alias("_w"))
         .select("vendor_id", "quarter", F.col("_w.fin_id").alias("fin_id"), F.lit(True).alias("_winner"))
     )
-    d = d.join(winners, ["vendor_id", "quarter", "fin_id"], "left")
+    d = checked(raw.distinct()).join(winners, ["vendor_id", "quarter", "fin_id"], "left")
     fate = (
         F.when(F.col("_reason").isNotNull(), F.lit(QUARANTINED))
         .when(F.col("_winner").isNull(), F.lit(SUPERSEDED))
@@ -161,7 +172,7 @@ def annotate_financials(raw: DataFrame, vendors: DataFrame) -> DataFrame:
 def annotate_risk(raw: DataFrame, vendors: DataFrame) -> DataFrame:
     """De-duplicated risk assessments with listed levels and mitigation statuses."""
     d = (
-        raw.dropDuplicates(["risk_id"])
+        raw.distinct()
         .withColumn("risk_level", canon_label("risk_level", RISK_LEVELS))
         .withColumn("mitigation_status", canon_label("mitigation_status", MITIGATION_STATUSES))
         .join(_known_vendors(vendors), "vendor_id", "left")
@@ -179,7 +190,7 @@ def annotate_risk(raw: DataFrame, vendors: DataFrame) -> DataFrame:
 def annotate_audits(raw: DataFrame, vendors: DataFrame) -> DataFrame:
     """De-duplicated audits with listed compliance and corrective-action statuses."""
     d = (
-        raw.dropDuplicates(["compliance_id"])
+        raw.distinct()
         .withColumn("compliance_status", canon_label("compliance_status", COMPLIANCE_STATUSES))
         .withColumn(
             "corrective_action_status", canon_label("corrective_action_status", CORRECTIVE_ACTION_STATUSES)
@@ -199,7 +210,7 @@ def annotate_audits(raw: DataFrame, vendors: DataFrame) -> DataFrame:
 def annotate_outcomes(raw: DataFrame, vendors: DataFrame) -> DataFrame:
     """De-duplicated contract outcomes with quarters and listed relationship health."""
     d = (
-        raw.dropDuplicates(["outcome_id"])
+        raw.distinct()
         .withColumn("quarter", normalize_quarter("period"))
         .withColumn("relationship_health", canon_label("relationship_health", RELATIONSHIP_HEALTH))
         .join(_known_vendors(vendors), "vendor_id", "left")
