@@ -45,3 +45,21 @@ def upcoming_audits(audits: DataFrame, as_of: str = "2025-01-01", days: int = 90
         )
         .orderBy("next_audit_date", "vendor_id")
     )
+
+
+def certification_coverage(audits: DataFrame) -> DataFrame:
+    """Vendors per certification named in their latest audit, and the share of audited vendors holding it.
+
+    Certifications are comma-joined in the feed; names are split, trimmed and
+    de-duplicated per vendor before counting.
+    """
+    latest = latest_audit(audits, ["certifications"])
+    audited = latest.agg(F.count(F.lit(1)).alias("__audited"))
+    names = latest.select(
+        "vendor_id", F.explode(F.split(F.coalesce(F.col("certifications"), F.lit("")), ",")).alias("__c")
+    ).select("vendor_id", F.regexp_replace("__c", r"^\s+|\s+$", "").alias("certification"))
+    held = names.filter(F.col("certification") != "").distinct()
+    counts = held.groupBy("certification").agg(F.count(F.lit(1)).alias("vendors"))
+    return counts.crossJoin(audited).select(
+        "certification", "vendors", (F.lit(100.0) * F.col("vendors") / F.col("__audited")).alias("share_pct")
+    )

@@ -229,3 +229,15 @@ def spend_roi_correlation(spark: SparkSession, root: str) -> DataFrame:
 def hypothesis_test_battery(spark: SparkSession, root: str) -> DataFrame:
     f = feeds(spark, root)
     return stats.hypothesis_test_battery(f.outcomes, f.performance, f.financials, f.vendors)
+
+
+def review_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The review queue's KPI row: vendors, High count, weak or missing compliance, mean priority."""
+    f = feeds(spark, root)
+    card = scorecard.vendor_scorecard(f.vendors, f.performance, f.risk)
+    review = risk.risk_review_queue(scorecard.vendor_profile(card, f.audits), f.financials, f.audits, f.risk)
+    return risk.review_kpis(review)
+
+
+def certification_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return compliance.certification_coverage(feeds(spark, root).audits)

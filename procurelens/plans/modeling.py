@@ -120,3 +120,17 @@ def score_regression_model(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+
+
+def watch_list_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor count and summed mean spend of the watch-list segments."""
+    f = feeds(spark, root)
+    card = scorecard.vendor_scorecard(f.vendors, f.performance, f.risk)
+    return segments.segment_profiles(segments.category_segments(card, f.financials))[1]
+
+
+def holdout_churn_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """ROC-AUC, average precision and Brier score of the trained churn model on its held-out quarters."""
+    m = _trained(spark, root)
+    holdout = m.score(m.test).select("churn_probability", F.col("churn_next").alias("y"))
+    return churn.classifier_metrics(holdout, "churn_probability", "y")

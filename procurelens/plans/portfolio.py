@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.functions.columns import format_metric
 from procurelens.operators import scorecard as sc
 from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
 from procurelens.sources.feeds import read_table
@@ -143,3 +144,21 @@ def vendor_listing_api(
     out = job_folder(spark, "vendor_listing_api")
     page_df.write.mode("overwrite").option("ignoreNullFields", "false").json(sub(out, "page"))
     return page_df
+
+
+def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+    """The headline KPIs as display tiles: compact money, one-decimal scores and counts."""
+    kpis = kpi_summary(spark, root)
+    tiles = [
+        ("total_vendors", F.col("total_vendors").cast("double"), F.format_number("total_vendors", 0)),
+        ("active_vendors", F.col("active_vendors").cast("double"), F.format_number("active_vendors", 0)),
+        ("avg_score", F.col("avg_score"), F.coalesce(F.format_string("%.1f", "avg_score"), F.lit("-"))),
+        ("high_risk_vendors", F.col("high_risk_vendors").cast("double"), F.format_number("high_risk_vendors", 0)),
+        ("total_contract_value", F.col("total_contract_value"), format_metric("total_contract_value", "compact_money")),
+        ("total_savings", F.col("total_savings"), format_metric("total_savings", "compact_money")),
+    ]
+    return kpis.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("kpi"), value.alias("value"), text.alias("display")) for name, value, text in tiles])
+        ).alias("__t")
+    ).select("__t.*")
