@@ -59,8 +59,14 @@ def quarterly_business_review(
     cats = vendors.select("vendor_id", "category")
     grid = quarters.crossJoin(cats.select("category").distinct())
 
-    perf = performance.select("vendor_id", period_of("metric_date", "quarter").alias("quarter"), "overall_score")
-    perf = perf.join(F.broadcast(quarters), "quarter").join(cats, "vendor_id")
+    # Readings are reduced to per-vendor quarterly sums before meeting the vendor master.
+    perf = (
+        performance.select("vendor_id", period_of("metric_date", "quarter").alias("quarter"), "overall_score")
+        .join(F.broadcast(quarters), "quarter")
+        .groupBy("vendor_id", "quarter")
+        .agg(F.sum("overall_score").alias("__s"), F.count("overall_score").alias("__n"))
+        .join(cats, "vendor_id")
+    )
     fin = financials.select("vendor_id", "quarter", "total_spend", "cost_savings", "roi_score")
     fin = fin.join(F.broadcast(quarters), "quarter").join(cats, "vendor_id")
     # Each risk row qualifies for every reviewed quarter ending on or after its date.
@@ -75,7 +81,7 @@ def quarterly_business_review(
         g = g.filter(F.col("__gid") < 3)
         return g.withColumn("category", F.when(F.col("__gid") == 1, F.lit("All")).otherwise(F.col("category"))).drop("__gid")
 
-    p = grouped(perf, F.avg("overall_score").alias("mean_score"))
+    p = grouped(perf, safe_div(F.sum("__s"), F.sum("__n").cast("double")).alias("mean_score"))
     f = grouped(
         fin,
         F.sum("total_spend").alias("__spend"),

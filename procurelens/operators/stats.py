@@ -115,24 +115,30 @@ def churn_performance_test(outcomes: DataFrame, performance: DataFrame) -> DataF
 
 
 def category_anova(performance: DataFrame, vendors: DataFrame) -> DataFrame:
-    """One-way ANOVA of readings by master category: F, p, eta squared, best and worst category."""
-    rows = (
-        performance.filter(F.col("overall_score").isNotNull())
-        .select("vendor_id", "overall_score")
-        .join(vendors.select("vendor_id", "category"), "vendor_id")
-        .filter(F.col("category").isNotNull())
-    )
-    groups = rows.groupBy("category").agg(
+    """One-way ANOVA of readings by master category: F, p, eta squared, best and worst category.
+
+    Readings are first reduced to per-vendor count, mean and sum of squared
+    deviations (map-side combined, so a vendor with a third of the readings is
+    no straggler); vendors are then merged into categories with the parallel
+    variance formula.
+    """
+    readings = performance.filter(F.col("overall_score").isNotNull())
+    per_vendor = readings.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("__n"), F.avg("overall_score").alias("__m"), F.var_pop("overall_score").alias("__v")
+    ).join(vendors.select("vendor_id", "category").filter(F.col("category").isNotNull()), "vendor_id")
+    cat_mean = per_vendor.groupBy("category").agg((F.sum(F.col("__n") * F.col("__m")) / F.sum("__n")).alias("__cm"))
+    groups = per_vendor.join(F.broadcast(cat_mean), "category").groupBy("category", "__cm").agg(
+        F.sum("__n").alias("__gn"),
+        F.sum(F.col("__n") * F.col("__v") + F.col("__n") * (F.col("__m") - F.col("__cm")) ** 2).alias("__gss"),
     )
-    grand = rows.agg(F.avg("overall_score").alias("__grand"))
+    grand = groups.agg((F.sum(F.col("__gn") * F.col("__cm")) / F.sum("__gn")).alias("__grand"))
     g = groups.crossJoin(grand).agg(
         F.count(F.lit(1)).alias("groups"),
-        F.sum("__n").alias("n"),
-        F.sum(F.col("__n") * (F.col("__m") - F.col("__grand")) ** 2).alias("__ssb"),
-        F.sum(F.col("__n") * F.col("__v")).alias("__ssw"),
-        F.max_by("category", F.struct("__m", F.col("category"))).alias("best_category"),
-        F.min_by("category", F.struct("__m", F.col("category"))).alias("worst_category"),
+        F.sum("__gn").alias("n"),
+        F.sum(F.col("__gn") * (F.col("__cm") - F.col("__grand")) ** 2).alias("__ssb"),
+        F.sum("__gss").alias("__ssw"),
+        F.max_by("category", F.struct("__cm", F.col("category"))).alias("best_category"),
+        F.min_by("category", F.struct("__cm", F.col("category"))).alias("worst_category"),
     )
     ok = (F.col("groups") >= 2) & (F.col("__ssw") > 0) & (F.col("n") > F.col("groups"))
     f = F.when(ok, (F.col("__ssb") / (F.col("groups") - 1)) / (F.col("__ssw") / (F.col("n") - F.col("groups"))))

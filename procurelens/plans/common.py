@@ -30,7 +30,7 @@ def feeds(spark: SparkSession, root: str) -> VendorFeeds:
     """
     if spark.conf.get(CANONICAL_MODE, "materialize") == "lazy":
         return VendorFeeds.from_raw(spark, root)
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    key = (spark.sparkContext.applicationId, root if "://" in root else os.path.abspath(root))
     if key not in _STORES:
         out = workspace(spark, "canonical")
         write_canonical(VendorFeeds.from_raw(spark, root), out)
