@@ -97,7 +97,7 @@ def review_status_patches(workflow_log: DataFrame) -> DataFrame:
         (F.col("workflow") == "performance_review") & (F.col("step") == "approval") & F.col("status").isin("approved", "rejected")
     ).filter(F.col("vendor_id").isNotNull())
     # NULL ended_at sorts oldest: struct ordering puts NULL first.
-    latest = latest_by(decided, ["vendor_id"], ["ended_at", "run_id"], ["status"])
+    latest = latest_by(decided, ["vendor_id"], ["ended_at", "run_id"], ["status"], unique_order=True)
     return latest.select(
         "vendor_id", F.when(F.col("status") == "approved", "Active").otherwise("Under Review").alias("new_status")
     )

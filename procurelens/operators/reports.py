@@ -74,7 +74,7 @@ def quarterly_business_review(
         F.broadcast(quarters.withColumn("__end", F.last_day(F.add_months("quarter", 2)))),
         F.col("assessment_date") <= F.col("__end"),
     )
-    levels = latest_by(qualified, ["quarter", "vendor_id"], ["assessment_date", "risk_id"], ["risk_level"]).join(cats, "vendor_id")
+    levels = latest_by(qualified, ["quarter", "vendor_id"], ["assessment_date", "risk_id"], ["risk_level"], unique_order=True).join(cats, "vendor_id")
 
     def grouped(df: DataFrame, *aggs: Column) -> DataFrame:
         g = df.rollup("quarter", "category").agg(*aggs, F.grouping_id().alias("__gid"))
@@ -226,7 +226,7 @@ def vendor_detail_records(vendors: DataFrame, performance: DataFrame, financials
     fin = financials.groupBy("vendor_id").agg(
         F.array_sort(F.collect_list(F.struct("quarter", "fin_id", "total_spend", "cost_savings", "invoice_count", "payment_days"))).alias("__f")
     )
-    latest = latest_by(risk, ["vendor_id"], ["assessment_date", "risk_id"], ["assessment_date", "overall_risk", "risk_level", "mitigation_status"])
+    latest = latest_by(risk, ["vendor_id"], ["assessment_date", "risk_id"], ["assessment_date", "overall_risk", "risk_level", "mitigation_status"], unique_order=True)
     out = vendors.select("vendor_id", "vendor_name").join(perf, "vendor_id", "left").join(fin, "vendor_id", "left").join(latest, "vendor_id", "left")
     history = F.transform(
         F.coalesce(F.col("__p"), F.array()),

@@ -145,7 +145,7 @@ def risk_trend(risk: DataFrame, queue: DataFrame) -> DataFrame:
 
 def risk_components(risk: DataFrame) -> DataFrame:
     """The non-NULL components of each vendor's latest assessment, one row per component."""
-    latest = latest_by(risk, ["vendor_id"], list(RISK_ORDER), [f"{c}_risk" for c in COMPONENTS] + ["assessment_date"])
+    latest = latest_by(risk, ["vendor_id"], list(RISK_ORDER), [f"{c}_risk" for c in COMPONENTS] + ["assessment_date"], unique_order=True)
     long = latest.select(
         "vendor_id",
         "assessment_date",
@@ -174,7 +174,11 @@ def risk_review_queue(
         0.45 * _z("overall_risk") + 0.30 * (100 - _z("avg_performance")) + 0.25 * (100 - _z("compliance_score")), 1
     )
     comps = latest_by(
-        risk, ["vendor_id"], list(RISK_ORDER), ["financial_risk", "operational_risk", "compliance_risk", "mitigation_status"]
+        risk,
+        ["vendor_id"],
+        list(RISK_ORDER),
+        ["financial_risk", "operational_risk", "compliance_risk", "mitigation_status"],
+        unique_order=True,
     )
     audit = latest_audit(audits, ["compliance_status", "next_audit_date"]).select("vendor_id", "compliance_status", "next_audit_date")
     fin = financials.groupBy("vendor_id").agg(
@@ -244,6 +248,7 @@ def leadership_review_packs(risk: DataFrame, outcomes: DataFrame) -> DataFrame:
         ["vendor_id"],
         ["quarter", "outcome_id"],
         ["relationship_health", "incident_count", "escalation_flag", "sla_breach_flag"],
+        unique_order=True,
     )
     out = pair.join(outcome, "vendor_id", "left")
     delta = F.col("overall_risk") - F.col("prev_overall_risk")

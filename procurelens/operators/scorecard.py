@@ -48,14 +48,14 @@ def latest_risk(risk: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """Each vendor's newest assessment (greatest date, then risk_id)."""
     cols = list(columns) if columns else [c for c in risk.columns if c != "vendor_id"]
     cols = list(dict.fromkeys([*cols, *RISK_ORDER]))
-    return latest_by(risk, ["vendor_id"], list(RISK_ORDER), cols)
+    return latest_by(risk, ["vendor_id"], list(RISK_ORDER), cols, unique_order=True)
 
 
 def latest_audit(audits: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each vendor's newest audit (greatest date, then compliance_id)."""
     cols = list(columns) if columns else [c for c in audits.columns if c != "vendor_id"]
     cols = list(dict.fromkeys([*cols, *AUDIT_ORDER]))
-    return latest_by(audits, ["vendor_id"], list(AUDIT_ORDER), cols)
+    return latest_by(audits, ["vendor_id"], list(AUDIT_ORDER), cols, unique_order=True)
 
 
 def _has_rows(df: DataFrame, flag: str) -> DataFrame:

@@ -114,9 +114,26 @@ def with_previous(
     return null_safe_join(seq, prev, [*keys, seq_name], how="left")
 
 
-def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """The row with the greatest ``order`` per ``keys`` group, via a map-side-combined ``max_by``."""
+def latest_by(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str] | None = None,
+    unique_order: bool = False,
+) -> DataFrame:
+    """The row with the greatest ``order`` per ``keys`` group, without gathering a group in one task.
+
+    With ``unique_order`` (the order ends with a row id, so no two rows of a group
+    tie) the winning order values are found by a fixed-width hash aggregate and
+    the rows fetched by a semi-join on (keys, order).  Otherwise a map-side
+    combined ``max_by`` keeps one whole row per group, ties resolved arbitrarily.
+    """
     columns = [c for c in (columns or df.columns) if c not in keys]
+    if unique_order:
+        winners = df.groupBy(*keys).agg(F.max(F.struct(*order)).alias("__w"))
+        winners = winners.select(*keys, *[F.col(f"__w.{o}").alias(o) for o in order])
+        rows = null_safe_join(df, winners, [*keys, *order], how="left_semi")
+        return rows.select(*keys, *columns)
     picked = df.groupBy(*keys).agg(
         F.max_by(F.struct(*columns), F.struct(*order)).alias("__row")
     )
@@ -128,13 +145,14 @@ def latest_two(
 ) -> DataFrame:
     """Latest row per group plus ``prefix``-named columns of the row before it (NULL if none).
 
-    Two map-side-combined ``max_by`` passes with an anti-join on the row key in
-    between; no group is ever gathered into one task.
+    ``order`` must end with a row id (no ties within a group).  Two aggregate
+    passes with an anti-join on the row key in between; no group is ever
+    gathered into one task.
     """
     cols = list(dict.fromkeys([*columns, *order]))
-    latest = latest_by(df, keys, order, cols)
-    rest = df.join(latest.select(*keys, *order), [*keys, *order], "left_anti")
-    prev = latest_by(rest, keys, order, cols).select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    latest = latest_by(df, keys, order, cols, unique_order=True)
+    rest = null_safe_join(df, latest.select(*keys, *order), [*keys, *order], how="left_anti")
+    prev = latest_by(rest, keys, order, cols, unique_order=True).select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
     return latest.join(prev, list(keys), "left")
 
 

@@ -82,7 +82,7 @@ def onboarding_routing(workflow_log: DataFrame) -> DataFrame:
     """Route onboarding cases: reject below 70 screening; else negotiate >= 80, conditional >= 60 diligence."""
     steps = workflow_log.filter(F.col("workflow") == "vendor_onboarding")
     scored = steps.filter(F.col("step").isin("screening", "due_diligence"))
-    latest = latest_by(scored, ["case_id", "step"], ["started_at", "run_id"], ["score"])
+    latest = latest_by(scored, ["case_id", "step"], ["started_at", "run_id"], ["score"], unique_order=True)
     scores = latest.groupBy("case_id").agg(
         F.max(F.when(F.col("step") == "screening", F.col("score"))).alias("screening_score"),
         F.max(F.when(F.col("step") == "due_diligence", F.col("score"))).alias("diligence_score"),
@@ -114,7 +114,7 @@ def workflow_metrics(workflow_log: DataFrame, step_limit_hours: float = 72.0) ->
     per_case = cases.groupBy("workflow").agg(F.count(F.lit(1)).alias("cases"), F.avg(case_hours).alias("mean_case_hours"))
     approvals = w.filter(F.col("step") == "approval")
     decided = approvals.filter(F.col("status").isin("approved", "rejected")).select("workflow", "case_id").distinct()
-    last = latest_by(approvals, ["workflow", "case_id"], ["started_at", "run_id"], ["status"])
+    last = latest_by(approvals, ["workflow", "case_id"], ["started_at", "run_id"], ["status"], unique_order=True)
     rate = (
         decided.join(last, ["workflow", "case_id"])
         .groupBy("workflow")
