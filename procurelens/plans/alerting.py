@@ -17,14 +17,17 @@ def _state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every raised alert, folded from the alert action log."""
     return _state(spark, root)
 
 
 def alert_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts raised in the 30 days before the reference date, counted overall and by type, severity and status, with the share resolved."""
     return alerts.alert_statistics(_state(spark, root), AS_OF_TS, 30)
 
 
 def alert_inbox(spark: SparkSession, root: str) -> DataFrame:
+    """The alert list: active alerts of the last 30 days, newest first, the first 50, each with the count before the limit."""
     return alerts.alert_inbox(_state(spark, root), AS_OF_TS, 30, status="active", limit=50)
 
 
@@ -50,5 +53,6 @@ def system_alert_run(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def metric_change_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Latest against previous value per vendor for performance, compliance and risk, with change, gap to threshold and severity."""
     f = feeds(spark, root)
     return alerts.metric_change_alerts(f.performance, f.audits, f.risk)

@@ -48,8 +48,10 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", partition_
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
+    """A new, unique output folder for one run of a job."""
     return workspace(spark, job)
 
 
 def sub(path: str, *parts: str) -> str:
+    """Join path parts."""
     return os.path.join(path, *parts)

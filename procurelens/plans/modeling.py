@@ -17,6 +17,7 @@ def _panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_feature_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor-by-quarter churn panel: fourteen features and the next outcome row's churn flag."""
     return _panel(spark, root).drop("outcome_id")
 
 
@@ -35,6 +36,7 @@ def _trained(spark: SparkSession, root: str) -> churn.ChurnModel:
 
 
 def churn_training_run(spark: SparkSession, root: str) -> DataFrame:
+    """Train the next-quarter churn model (logistic regression or boosted trees by vendor-grouped CV AUC) and report the run."""
     m = _trained(spark, root)
     return spark.createDataFrame(
         [(m.name, m.cv_auc_mean, m.cv_auc_std, m.n_train, m.n_test, m.base_churn_rate)],
@@ -65,10 +67,12 @@ def churn_scoring_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Value at risk summed over the ten vendors most likely to churn."""
     return churn.churn_exposure(_scores(spark, root), 10)
 
 
 def churn_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of each churn feature in the chosen model, ranked."""
     m = _trained(spark, root)
     ranked = sorted(m.importance(), key=lambda kv: (-kv[1], kv[0]))
     rows = [(name, float(v), i + 1) for i, (name, v) in enumerate(ranked)]
@@ -80,14 +84,17 @@ def _series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def performance_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Six-month forecasts with an error band for every vendor's and the portfolio's monthly score."""
     return forecast.forecast_scores(_series(spark, root), 6)
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """One-step rolling-origin backtest of the forecast against a last-value forecast."""
     return forecast.forecast_backtest(_series(spark, root), 6)
 
 
 def vendor_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """K-means segments of vendors on performance, on-time, defect rate and spend, k chosen by silhouette."""
     f = feeds(spark, root)
     card = scorecard.vendor_scorecard(f.vendors, f.performance, f.risk)
     return segments.segment_vendors(card, f.financials)
@@ -104,6 +111,7 @@ def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Isolation-forest anomaly score and flag per vendor; a summary row is written beside it."""
     f = feeds(spark, root)
     card = scorecard.vendor_scorecard(f.vendors, f.performance, f.risk)
     flags, summary = anomaly.anomaly_scan(card)
@@ -115,6 +123,7 @@ def anomaly_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_regression_model(spark: SparkSession, root: str) -> DataFrame:
+    """Random forest predicting the score from on-time, defect and quality; reports hold-out R-squared and saves the model."""
     model, report = regression.train_score_model(feeds(spark, root).performance)
     model.write().overwrite().save(sub(job_folder(spark, "score_regression_model"), "model"))
     return report

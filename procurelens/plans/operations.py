@@ -83,11 +83,13 @@ def refresh_enrichment(spark: SparkSession, root: str, target: str | None = None
 
 
 def stale_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors whose newest third-party enrichment is missing or older than 30 days."""
     f = feeds(spark, root)
     return sync.stale_enrichment(f.vendors, read_table(spark, root, "enrichment_feed"), AS_OF_TS, 30)
 
 
 def changed_since_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor and financial records never synced to the ERP or modified after their latest mark."""
     f = feeds(spark, root)
     return sync.changed_since_sync(f.vendors, read_table(spark, root, "financials"), read_table(spark, root, "sync_marks"), "erp")
 
@@ -118,6 +120,7 @@ def record_sync_run(spark: SparkSession, root: str, folder: str | None = None) -
 
 
 def sync_status(spark: SparkSession, root: str) -> DataFrame:
+    """Sync health per system and per system and record type."""
     return sync.sync_status(read_table(spark, root, "sync_marks"))
 
 
@@ -125,47 +128,58 @@ VENDOR_TABLES = ALL_TABLES
 
 
 def table_snapshot(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Compressed copies of all vendor tables with a manifest of row counts and content fingerprints."""
     tables = {name: read_table(spark, root, name) for name in VENDOR_TABLES}
     return files.snapshot_tables(tables, path or job_folder(spark, "table_snapshot"))
 
 
 def snapshot_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the tables, then verify every copy against the manifest."""
     path = job_folder(spark, "snapshot_verification")
     table_snapshot(spark, root, path)
     return files.verify_snapshot(spark, path, VENDOR_TABLES)
 
 
 def data_health(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, size, location and last update per table, flagging empty tables."""
     return files.data_health(spark, {name: table_path(root, name) for name in VENDOR_TABLES})
 
 
 def describe_table(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every column of the vendor master."""
     return files.describe_table(read_table(spark, root, "vendor_master"))
 
 
 def search_rows(spark: SparkSession, root: str, text: str = "freight") -> DataFrame:
+    """Vendor master rows where any column contains the search text, ignoring case."""
     return files.search_rows(read_table(spark, root, "vendor_master"), text)
 
 
 def vendor_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors with an email as contact records keyed vendor_<id>."""
     return intake.vendor_contacts(read_table(spark, root, "vendor_master"))
 
 
 def issue_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Level, response and resolution deadlines per issue."""
     return workflow.issue_classification(read_table(spark, root, "issue_tickets"))
 
 
 def issue_escalations(spark: SparkSession, root: str) -> DataFrame:
+    """Issues to escalate with their reasons and escalation level."""
     return workflow.issue_escalations(read_table(spark, root, "issue_tickets"), AS_OF_TS)
 
 
 def onboarding_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Decision per onboarding case from its screening and due-diligence scores."""
     return workflow.onboarding_routing(read_table(spark, root, "workflow_log"))
 
 
 def workflow_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per workflow: cases, mean case duration, approval rate and share of steps within 72 hours."""
     return workflow.workflow_metrics(read_table(spark, root, "workflow_log"), 72.0)
 
 
 def recent_report_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled report runs of the last 30 days, newest first."""
     return workflow.recent_report_runs(read_table(spark, root, "workflow_log"), AS_OF_TS, 30)

@@ -12,6 +12,7 @@ from procurelens.sources.feeds import read_table
 
 
 def scorecard_of(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor scorecard as a lazy DataFrame."""
     f = feeds(spark, root)
     return sc.vendor_scorecard(f.vendors, f.performance, f.risk)
 
@@ -23,96 +24,118 @@ def vendor_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline KPIs: vendor counts, mean score over readings, vendors now High risk, contract value and savings."""
     f = feeds(spark, root)
     return sc.kpi_summary(f.vendors, f.performance, f.risk, f.financials)
 
 
 def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Overview KPIs over the scorecard, each vendor weighing once."""
     f = feeds(spark, root)
     return sc.overview_kpis(sc.vendor_scorecard(f.vendors, f.performance, f.risk), f.vendors, f.financials)
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of vendor average scores per category."""
     return sc.category_performance(scorecard_of(spark, root))
 
 
 def risk_level_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of vendors per current assessed risk level."""
     return sc.risk_level_distribution(scorecard_of(spark, root))
 
 
 def performance_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Watchlist, Stable and Top Tier thirds by average performance rank."""
     return sc.performance_tiers(scorecard_of(spark, root))
 
 
 def tier_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per tier: vendors, mean performance and mean risk points."""
     card = scorecard_of(spark, root)
     return sc.tier_statistics(sc.performance_tiers(card), card)
 
 
 def score_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact box-plot statistics of vendor average scores per category."""
     return sc.score_quartiles(scorecard_of(spark, root))
 
 
 def approx_score_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of reading scores per category from a mergeable sketch."""
     f = feeds(spark, root)
     return sc.approx_score_quartiles(f.performance, f.vendors)
 
 
 def score_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors, contract value and mean score per performance band."""
     return sc.score_bands(scorecard_of(spark, root))
 
 
 def minmax_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Min-max normalised scorecard metrics per vendor."""
     return sc.minmax_normalize(scorecard_of(spark, root))
 
 
 def low_performance_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The first five vendors by id averaging below 70."""
     return sc.low_performance_alerts(scorecard_of(spark, root))
 
 
 def weighted_risk_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based vendor risk from weak performance, defects and lateness."""
     return sc.weighted_risk_labels(scorecard_of(spark, root))
 
 
 def label_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Share of vendors whose rule-based label equals the assessed level."""
     return sc.label_agreement(sc.weighted_risk_labels(scorecard_of(spark, root)))
 
 
 def attrition_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Attrition score and level from the performance gap and risk level."""
     return sc.attrition_risk(scorecard_of(spark, root))
 
 
 def compliance_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Compliant, Needs Review or Non-Compliant per vendor from performance and risk level."""
     return sc.compliance_screen(scorecard_of(spark, root))
 
 
 def review_triggers(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors due an unscheduled review, with the reasons."""
     return sc.review_triggers(scorecard_of(spark, root))
 
 
 def vendor_action_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor report actions: urgency, mitigation, renewal and next review date."""
     f = feeds(spark, root)
     return sc.vendor_action_items(sc.vendor_scorecard(f.vendors, f.performance, f.risk), f.vendors, AS_OF)
 
 
 def top_vendors_by_value(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vendors with the largest contract value."""
     return sc.top_vendors(feeds(spark, root).vendors, k=10)
 
 
 def compare_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Side-by-side averages for chosen vendor pairs."""
     return sc.compare_vendors(scorecard_of(spark, root), [(1000000, 1000001), (1000001, 1000002)])
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """Filter options of the vendor pages."""
     return sc.facet_values(feeds(spark, root).vendors)
 
 
 def vendor_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard plus latest audit score and a composite score."""
     f = feeds(spark, root)
     return sc.vendor_profile(sc.vendor_scorecard(f.vendors, f.performance, f.risk), f.audits)
 
 
 def below_compliance(spark: SparkSession, root: str, threshold: float = 70.0) -> DataFrame:
+    """Vendors whose compliance score is below 70, lowest first."""
     prof = vendor_profile(spark, root)
     return (
         prof.filter(F.col("compliance_score") < threshold)
@@ -122,6 +145,7 @@ def below_compliance(spark: SparkSession, root: str, threshold: float = 70.0) ->
 
 
 def benchmark_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps to the industry targets of each vendor's category."""
     f = feeds(spark, root)
     card = sc.vendor_scorecard(f.vendors, f.performance, f.risk)
     return sc.benchmark_gap(card, f.financials, read_table(spark, root, "industry_targets"))

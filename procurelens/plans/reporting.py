@@ -45,6 +45,7 @@ def scheduled_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarterly_business_review(spark: SparkSession, root: str, quarter: str = "2024-Q4") -> DataFrame:
+    """A quarter against the one before, per category and overall."""
     f = feeds(spark, root)
     return reports.quarterly_business_review(f.vendors, f.performance, f.financials, f.risk, quarter)
 
@@ -56,15 +57,18 @@ def _profile_and_costs(spark: SparkSession, root: str):
 
 
 def portfolio_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Question-answering facts over the whole profile."""
     profile, costs = _profile_and_costs(spark, root)
     return reports.portfolio_extremes(profile, costs)
 
 
 def portfolio_briefs(spark: SparkSession, root: str) -> DataFrame:
+    """Executive, compliance, financial and risk briefs."""
     profile, costs = _profile_and_costs(spark, root)
     return reports.portfolio_briefs(profile, costs)
 
 
 def vendor_detail_records(spark: SparkSession, root: str) -> DataFrame:
+    """One nested detail record per vendor."""
     f = feeds(spark, root)
     return reports.vendor_detail_records(f.vendors, f.performance, f.financials, f.risk)
