@@ -301,3 +301,8 @@ def metric_change_alerts(performance: DataFrame, audits: DataFrame, risk: DataFr
         "vendor_id", "metric", "current_value", "previous_value", "threshold", "change_pct", "gap_pct",
         severity.alias("severity"), window.alias("action_window"),
     )
+
+
+def alert_by_id(state: DataFrame, alert_id: int) -> DataFrame:
+    """One alert's current state (empty when the id is unknown)."""
+    return state.filter(F.col("alert_id") == F.lit(int(alert_id)))

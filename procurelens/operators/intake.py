@@ -126,3 +126,33 @@ def vendor_contacts(vendors_raw: DataFrame) -> DataFrame:
         "phone",
         canon_label("category", VENDOR_CATEGORIES).alias("company_category"),
     )
+
+
+def overlay_sources(primary: DataFrame, fallback: DataFrame, key: str = "vendor_id") -> DataFrame:
+    """All primary rows plus fallback rows of keys absent from the primary (precedence per key, not per row).
+
+    Columns missing on either side are filled with NULL.
+    """
+    missing = fallback.join(primary.select(key).distinct(), key, "left_anti")
+    return primary.unionByName(missing, allowMissingColumns=True)
+
+
+def attach_vendor(fact: DataFrame, vendors: DataFrame, keep_orphans: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows with the vendor's name and master category (and ``extra`` vendor columns).
+
+    Inner join drops rows of unknown vendors; ``keep_orphans`` keeps them with NULL
+    vendor attributes.  The vendor side is one row per vendor, so the join is
+    many-to-one on ``vendor_id``.
+    """
+    side = vendors.select("vendor_id", "vendor_name", F.col("category").alias("vendor_category"), *extra)
+    return fact.join(side, "vendor_id", "left" if keep_orphans else "inner")
+
+
+def cost_overrun(df: DataFrame, actual: str = "actual_cost", planned: tuple[str, ...] = ("contract_value", "budget", "planned_cost")) -> DataFrame:
+    """Adds ``cost_variance``: the table's own variance column if it has one, else actual minus the first planned column present."""
+    if "cost_variance" in df.columns:
+        return df
+    for col in planned:
+        if col in df.columns and actual in df.columns:
+            return df.withColumn("cost_variance", F.col(actual) - F.col(col))
+    return df.withColumn("cost_variance", F.lit(None).cast("double"))

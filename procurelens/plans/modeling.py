@@ -143,3 +143,11 @@ def holdout_churn_metrics(spark: SparkSession, root: str) -> DataFrame:
     m = _trained(spark, root)
     holdout = m.score(m.test).select("churn_probability", F.col("churn_next").alias("y"))
     return churn.classifier_metrics(holdout, "churn_probability", "y")
+
+
+def read_prediction_log(spark: SparkSession, log_path: str, vendors: DataFrame) -> DataFrame:
+    """The dated, versioned prediction log with vendor name and category, newest first."""
+    log = spark.read.parquet(log_path).drop("vendor_name")
+    return log.join(vendors.select("vendor_id", "vendor_name", "category"), "vendor_id", "inner").orderBy(
+        F.col("prediction_date").desc(), F.col("churn_probability").desc(), "vendor_id"
+    )
