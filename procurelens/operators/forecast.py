@@ -48,15 +48,23 @@ BACKTEST_SCHEMA = T.StructType(
 )
 
 
-def _grid(seasonal: bool):
-    alphas = np.array([0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95])
-    betas = np.array([0.01, 0.05, 0.1, 0.2, 0.3, 0.5])
-    phis = np.array([0.8, 0.85, 0.9, 0.95, 0.98])
-    gammas = np.array([0.05, 0.1, 0.2, 0.3, 0.5]) if seasonal else np.array([0.0])
+def _grid(alphas, betas, phis, gammas):
     a, b, p, g = np.meshgrid(alphas, betas, phis, gammas, indexing="ij")
     return a.ravel(), b.ravel(), p.ravel(), g.ravel()
 
 
+COARSE = {
+    "alpha": np.array([0.1, 0.3, 0.5, 0.7, 0.9]),
+    "beta": np.array([0.02, 0.1, 0.3]),
+    "phi": np.array([0.8, 0.9, 0.98]),
+    "gamma": np.array([0.05, 0.2, 0.5]),
+}
+
+
+def _around(value: float, step: float, lo: float, hi: float) -> np.ndarray:
+    return np.unique(np.clip(np.array([value - step, value, value + step]), lo, hi))
+
+
 def _recurse(y: np.ndarray, alpha, beta, phi, gamma, seasonal: bool):
     """Run the damped additive (optionally seasonal) recursion for every parameter set at once.
 
@@ -91,14 +99,33 @@ def _recurse(y: np.ndarray, alpha, beta, phi, gamma, seasonal: bool):
     return preds, level, trend, season, start
 
 
+def _sse(y: np.ndarray, params, seasonal: bool):
+    preds, level, trend, season, start = _recurse(y, *params, seasonal)
+    err = y[start:] - preds[:, start:]
+    return np.nansum(err * err, axis=1), err, level, trend, season
+
+
 def fit_predict(y: np.ndarray, horizon: int):
-    """Fit on ``y`` and forecast ``horizon`` steps; returns (forecasts, residual population std, method)."""
+    """Fit on ``y`` and forecast ``horizon`` steps; returns (forecasts, residual population std, method).
+
+    Smoothing parameters minimise the one-step squared error: a coarse grid first,
+    then a finer grid around the best coarse point (both deterministic).
+    """
     seasonal = len(y) >= SEASONAL_MIN
-    alpha, beta, phi, gamma = _grid(seasonal)
-    preds, level, trend, season, start = _recurse(y, alpha, beta, phi, gamma, seasonal)
-    err = y[start:] - preds[:, start:]
-    sse = np.nansum(err * err, axis=1)
+    gammas = COARSE["gamma"] if seasonal else np.array([0.0])
+    params = _grid(COARSE["alpha"], COARSE["beta"], COARSE["phi"], gammas)
+    sse = _sse(y, params, seasonal)[0]
+    i = int(np.argmin(sse))
+    a0, b0, p0, g0 = (float(v[i]) for v in params)
+    fine = _grid(
+        _around(a0, 0.1, 0.01, 0.99),
+        _around(b0, 0.05, 0.001, 0.99),
+        _around(p0, 0.04, 0.7, 0.995),
+        _around(g0, 0.1, 0.01, 0.99) if seasonal else np.array([0.0]),
+    )
+    sse, err, level, trend, season = _sse(y, fine, seasonal)
     best = int(np.argmin(sse))
+    phi = fine[2]
     resid = err[best]
     n = len(y)
     damp = np.cumsum(phi[best] ** np.arange(1, horizon + 1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from procurelens.operators import intake, sync, workflow
 from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
 from procurelens.sources import files
-from procurelens.sources.feeds import read_table, table_path, write_canonical
+from procurelens.sources.feeds import VendorFeeds, read_table, table_path, write_canonical
 from procurelens.sources.schemas import ALL_TABLES
 from procurelens.sources.versioned import VersionedTable
 
@@ -17,8 +17,15 @@ AS_OF_TS = "2025-01-01 00:00:00"
 
 
 def conform_vendor_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write canonical and quarantined tables of the six feeds; returns the row accounting."""
-    return write_canonical(feeds(spark, root), out or job_folder(spark, "conform_vendor_feeds"))
+    """Write canonical and quarantined rows of the six feeds; returns the row accounting.
+
+    Without ``out`` this is the session's canonical store for ``root`` (written once
+    per session and read by every other job); with ``out`` the rows are written there.
+    """
+    store = feeds(spark, root).canonical_root if out is None else None
+    if store is None:
+        return write_canonical(VendorFeeds.from_raw(spark, root), out or job_folder(spark, "conform_vendor_feeds"))
+    return spark.read.parquet(sub(store, "conform_stats"))
 
 
 def import_replace_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

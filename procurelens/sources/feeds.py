@@ -19,6 +19,7 @@ Every other job reads the canonical rows, either lazily from the raw feeds
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -353,8 +354,7 @@ def write_canonical(feeds: VendorFeeds, out_root: str) -> DataFrame:
     ``fate=superseded`` the replaced ones.  Outputs are replaced on every run, so
     a rerun gives the same tables.
     """
-    frames = []
-    for name in FEED_KEYS:
+    def conform(name: str) -> DataFrame:
         path = os.path.join(out_root, "rows", name)
         annotated = feeds.annotated(name)
         rows = annotated.withColumnRenamed("_fate", "fate").withColumnRenamed("_reason", "reason")
@@ -368,16 +368,18 @@ def write_canonical(feeds: VendorFeeds, out_root: str) -> DataFrame:
             F.count_if(F.col("fate") == SUPERSEDED).alias("superseded"),
             F.count_if(F.col("fate") == KEPT).alias("rows_kept"),
         )
-        frames.append(
-            read.crossJoin(fates).select(
-                F.lit(name).alias("table_name"),
-                "rows_read",
-                (F.col("rows_read") - F.col("_distinct")).alias("repeats_dropped"),
-                "quarantined",
-                "superseded",
-                "rows_kept",
-            )
+        return read.crossJoin(fates).select(
+            F.lit(name).alias("table_name"),
+            "rows_read",
+            (F.col("rows_read") - F.col("_distinct")).alias("repeats_dropped"),
+            "quarantined",
+            "superseded",
+            "rows_kept",
         )
+
+    # The six feeds are independent jobs; submitting them together keeps every core busy.
+    with ThreadPoolExecutor(max_workers=len(FEED_KEYS)) as pool:
+        frames = list(pool.map(conform, FEED_KEYS))
     stats = frames[0]
     for f in frames[1:]:
         stats = stats.unionByName(f)
