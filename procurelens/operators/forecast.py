@@ -9,6 +9,8 @@ the least squared one-step error.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -135,15 +137,21 @@ def fit_predict(y: np.ndarray, horizon: int):
     return out, float(np.std(resid)), "seasonal" if seasonal else "trend"
 
 
-def series_points(pdf: pd.DataFrame) -> tuple[np.ndarray, pd.Timestamp]:
-    """Monthly points from first to last month, missing months linearly interpolated."""
-    months = pd.to_datetime(pdf["month"])
-    idx = (months.dt.year * 12 + months.dt.month).to_numpy()
+def series_points(pdf: pd.DataFrame) -> tuple[np.ndarray, int]:
+    """Monthly points from first to last month, missing months linearly interpolated.
+
+    Returns the points and the last month as a month index (year * 12 + month - 1).
+    """
+    idx = np.array([d.year * 12 + d.month - 1 for d in pdf["month"]], dtype=np.int64)
+    vals = pdf["mean_score"].to_numpy(dtype=float)
     order = np.argsort(idx)
-    idx, vals = idx[order], pdf["mean_score"].to_numpy(dtype=float)[order]
+    idx, vals = idx[order], vals[order]
     full = np.arange(idx[0], idx[-1] + 1)
-    y = np.interp(full, idx, vals)
-    return y, months.iloc[order[-1]]
+    return np.interp(full, idx, vals), int(idx[-1])
+
+
+def _month(index: int) -> dt.date:
+    return dt.date(index // 12, index % 12 + 1, 1)
 
 
 def _round2(x):
@@ -160,12 +168,18 @@ def forecast_series(pdf: pd.DataFrame, horizon: int = 6) -> pd.DataFrame:
         )
     fc, sd, method = fit_predict(y, horizon)
     lower, upper = fc - 1.96 * sd, fc + 1.96 * sd
-    rows = []
-    for h in range(horizon):
-        month = (pd.Timestamp(last) + pd.DateOffset(months=h + 1)).date()
-        f, lo, hi = (float(_round2(np.clip(v, 0, 100))) for v in (fc[h], lower[h], upper[h]))
-        rows.append({"vendor_id": key, "step": h + 1, "month": month, "forecast": f, "lower": lo, "upper": hi, "method": method, "status": "ok"})
-    return pd.DataFrame(rows)
+    return pd.DataFrame(
+        {
+            "vendor_id": [key] * horizon,
+            "step": list(range(1, horizon + 1)),
+            "month": [_month(last + h + 1) for h in range(horizon)],
+            "forecast": _round2(np.clip(fc, 0, 100)),
+            "lower": _round2(np.clip(lower, 0, 100)),
+            "upper": _round2(np.clip(upper, 0, 100)),
+            "method": [method] * horizon,
+            "status": ["ok"] * horizon,
+        }
+    )
 
 
 def backtest_series(pdf: pd.DataFrame, folds: int = 6) -> pd.DataFrame:
