@@ -251,3 +251,25 @@ def search_rows(df: DataFrame, text: str) -> DataFrame:
     for h in hits[1:]:
         cond = cond | h
     return df.filter(cond)
+
+
+def read_relational(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Scan a relational table (or a parenthesised query with an alias) over JDBC.
+
+    With a numeric ``partition_column``, ``bounds`` and ``partitions`` the scan is
+    split into that many parallel range reads instead of one connection.
+    """
+    props = dict(properties or {})
+    if partition_column and bounds and partitions:
+        return spark.read.jdbc(
+            url, table, column=partition_column, lowerBound=bounds[0], upperBound=bounds[1], numPartitions=partitions, properties=props
+        )
+    return spark.read.jdbc(url, table, properties=props)
