@@ -38,6 +38,8 @@ def train_score_model(performance: DataFrame, trees: int = 100) -> tuple[Pipelin
     """Fit on ~80% of eligible readings; returns the model and a one-row report with hold-out R-squared."""
     rows = eligible_readings(performance)
     train, test = split_by_hash(rows)
+    if train.isEmpty():
+        raise ValueError("no complete readings to train the score model on")
     model = score_pipeline(trees).fit(train)
     r2 = RegressionEvaluator(labelCol="overall_score", predictionCol="prediction", metricName="r2").evaluate(model.transform(test))
     report = rows.agg(

@@ -47,7 +47,7 @@ def system_alert_run(spark: SparkSession, root: str, store: str | None = None) -
     # The store is partitioned by run date; re-running a day overwrites only that day.
     staged = raised.withColumn("run_date", F.to_date(F.lit(AS_OF)))
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(store)
-    stored = spark.read.parquet(store).filter(F.col("run_date") == F.to_date(F.lit(AS_OF))).drop("run_date")
+    stored = spark.read.schema(staged.schema).parquet(store).filter(F.col("run_date") == F.to_date(F.lit(AS_OF))).drop("run_date")
     alerts.alert_digests(alerts.route_alerts(stored)).write.mode("overwrite").parquet(sub(folder, "digests"))
     return stored.select("alert_id", "alert_type", "vendor_id", "severity", "metric_value", "due_date", "created_at")
 

@@ -112,15 +112,18 @@ def record_sync_run(spark: SparkSession, root: str, folder: str | None = None) -
     marks = read_table(spark, root, "sync_marks")
     plan = sync.plan_sync_batches(f.vendors, marks, ["erp", "crm"], AS_OF_TS, 100)
     new_marks_path = sub(folder, "new_marks")
+    marks_schema = plan.select("record_id", "record_type", "last_sync_time", "sync_status", "system", "batch").schema
     try:
-        done = spark.read.parquet(new_marks_path).select("system", "batch").distinct()
+        done = spark.read.schema(marks_schema).parquet(new_marks_path).select("system", "batch").distinct()
         plan = plan.join(done, ["system", "batch"], "left_anti")
     except AnalysisException:
         pass
     payload = plan.join(f.vendors.withColumnRenamed("vendor_id", "record_id"), "record_id")
     payload.write.mode("append").partitionBy("system", "batch").parquet(sub(folder, "outbox"))
     plan.write.mode("append").partitionBy("system", "batch").parquet(new_marks_path)
-    new_marks = spark.read.parquet(new_marks_path).select("record_id", "record_type", "system", "last_sync_time", "sync_status")
+    new_marks = spark.read.schema(marks_schema).parquet(new_marks_path).select(
+        "record_id", "record_type", "system", "last_sync_time", "sync_status"
+    )
     table = VersionedTable(spark, sub(folder, "sync_marks"))
     table.commit(marks.unionByName(new_marks.withColumn("message", F.lit(None).cast("string"))), note="sync run")
     return new_marks

@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from procurelens.functions.columns import (
     COMPLIANCE_STATUSES,
@@ -229,6 +230,12 @@ def _fate_from_reason(d: DataFrame) -> DataFrame:
     )
 
 
+def fate_rows(annotated: DataFrame) -> DataFrame:
+    """Annotated rows with public ``fate`` and ``reason`` columns and no other helper column."""
+    rows = annotated.withColumnRenamed("_fate", "fate").withColumnRenamed("_reason", "reason")
+    return rows.drop(*[c for c in _INTERNAL if c in rows.columns])
+
+
 def _strip(d: DataFrame) -> DataFrame:
     return d.drop(*[c for c in _INTERNAL if c in d.columns])
 
@@ -283,11 +290,18 @@ class VendorFeeds:
     def _canonical_vendor_rows(self) -> DataFrame:
         return self.canonical("vendor_master")
 
+    def rows_schema(self, name: str) -> T.StructType:
+        """Schema of a feed's written rows: the feed's columns, ``reason``, then the ``fate`` partition."""
+        schema = fate_rows(self.annotated(name)).schema
+        fields = [f for f in schema.fields if f.name != "fate"] + [schema["fate"]]
+        return T.StructType(fields)
+
     def canonical(self, name: str) -> DataFrame:
         key = f"canonical:{name}"
         if key not in self._cache:
             if self.canonical_root:
-                rows = self.spark.read.parquet(os.path.join(self.canonical_root, "rows", name))
+                path = os.path.join(self.canonical_root, "rows", name)
+                rows = self.spark.read.schema(VendorFeeds(self.spark, self.root).rows_schema(name)).parquet(path)
                 df = rows.filter(F.col("fate") == KEPT).drop("fate", "reason")
             else:
                 df = _strip(self.annotated(name).filter(F.col("_fate") == KEPT))
@@ -356,11 +370,8 @@ def write_canonical(feeds: VendorFeeds, out_root: str) -> DataFrame:
     """
     def conform(name: str) -> DataFrame:
         path = os.path.join(out_root, "rows", name)
-        annotated = feeds.annotated(name)
-        rows = annotated.withColumnRenamed("_fate", "fate").withColumnRenamed("_reason", "reason")
-        rows = rows.drop(*[c for c in _INTERNAL if c in rows.columns])
-        rows.write.mode("overwrite").partitionBy("fate").parquet(path)
-        written = feeds.spark.read.parquet(path)
+        fate_rows(feeds.annotated(name)).write.mode("overwrite").partitionBy("fate").parquet(path)
+        written = feeds.spark.read.schema(feeds.rows_schema(name)).parquet(path)
         read = feeds.raw(name).agg(F.count(F.lit(1)).alias("rows_read"))
         fates = written.agg(
             F.count(F.lit(1)).alias("_distinct"),
