@@ -44,13 +44,20 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set to a fresh local one only if unset."""
+    """The shared checkpoint folder of this session.
+
+    Read from the session (``spark.checkpoint.dir``).  Only a local-mode session
+    without one gets a fresh local folder; a cluster session must name shared
+    storage, since executors on other machines write there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="procurelens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
