@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from procurelens.operators import intake, sync, workflow
 from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
 from procurelens.sources import files
-from procurelens.sources.feeds import VendorFeeds, read_table, table_path, write_canonical
+from procurelens.sources.feeds import VendorFeeds, read_table, table_path, write_canonical, written_stats
 from procurelens.sources.schemas import ALL_TABLES
 from procurelens.sources.versioned import VersionedTable
 
@@ -25,7 +25,7 @@ def conform_vendor_feeds(spark: SparkSession, root: str, out: str | None = None)
     store = feeds(spark, root).canonical_root if out is None else None
     if store is None:
         return write_canonical(VendorFeeds.from_raw(spark, root), out or job_folder(spark, "conform_vendor_feeds"))
-    return spark.read.parquet(sub(store, "conform_stats"))
+    return written_stats(VendorFeeds.from_raw(spark, root), store)
 
 
 def import_replace_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -368,10 +368,22 @@ def write_canonical(feeds: VendorFeeds, out_root: str) -> DataFrame:
     ``fate=superseded`` the replaced ones.  Outputs are replaced on every run, so
     a rerun gives the same tables.
     """
-    def conform(name: str) -> DataFrame:
+
+    def conform(name: str) -> None:
         path = os.path.join(out_root, "rows", name)
         fate_rows(feeds.annotated(name)).write.mode("overwrite").partitionBy("fate").parquet(path)
-        written = feeds.spark.read.schema(feeds.rows_schema(name)).parquet(path)
+
+    # The six feeds are independent jobs; submitting them together keeps every core busy.
+    with ThreadPoolExecutor(max_workers=len(FEED_KEYS)) as pool:
+        list(pool.map(conform, FEED_KEYS))
+    return written_stats(feeds, out_root)
+
+
+def written_stats(feeds: VendorFeeds, out_root: str) -> DataFrame:
+    """Row accounting of feeds written by ``write_canonical`` (raw counts against the written fates)."""
+    frames = []
+    for name in FEED_KEYS:
+        written = feeds.spark.read.schema(feeds.rows_schema(name)).parquet(os.path.join(out_root, "rows", name))
         read = feeds.raw(name).agg(F.count(F.lit(1)).alias("rows_read"))
         fates = written.agg(
             F.count(F.lit(1)).alias("_distinct"),
@@ -379,20 +391,17 @@ def write_canonical(feeds: VendorFeeds, out_root: str) -> DataFrame:
             F.count_if(F.col("fate") == SUPERSEDED).alias("superseded"),
             F.count_if(F.col("fate") == KEPT).alias("rows_kept"),
         )
-        return read.crossJoin(fates).select(
-            F.lit(name).alias("table_name"),
-            "rows_read",
-            (F.col("rows_read") - F.col("_distinct")).alias("repeats_dropped"),
-            "quarantined",
-            "superseded",
-            "rows_kept",
+        frames.append(
+            read.crossJoin(fates).select(
+                F.lit(name).alias("table_name"),
+                "rows_read",
+                (F.col("rows_read") - F.col("_distinct")).alias("repeats_dropped"),
+                "quarantined",
+                "superseded",
+                "rows_kept",
+            )
         )
-
-    # The six feeds are independent jobs; submitting them together keeps every core busy.
-    with ThreadPoolExecutor(max_workers=len(FEED_KEYS)) as pool:
-        frames = list(pool.map(conform, FEED_KEYS))
     stats = frames[0]
     for f in frames[1:]:
         stats = stats.unionByName(f)
-    stats.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_root, "conform_stats"))
-    return feeds.spark.read.parquet(os.path.join(out_root, "conform_stats"))
+    return stats
