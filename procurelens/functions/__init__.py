@@ -2,6 +2,7 @@
 
 from procurelens.functions.columns import (
     canon_label,
+    coerce_date,
     coerce_number,
     format_metric,
     money,

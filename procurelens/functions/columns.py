@@ -90,6 +90,12 @@ def coerce_number(c: Column | str, default: float | None = None) -> Column:
     return v if default is None else F.coalesce(v, F.lit(float(default)))
 
 
+def coerce_date(c: Column | str, formats: Sequence[str] = ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy")) -> Column:
+    """Lenient date parsing: the first of ``formats`` that parses the trimmed text, else NULL."""
+    text = trim_ws(_col(c).cast("string"))
+    return F.coalesce(*[F.to_date(F.try_to_timestamp(text, F.lit(fmt))) for fmt in formats])
+
+
 def _sql(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -165,16 +165,21 @@ def category_performance(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def risk_level_distribution(scorecard: DataFrame) -> DataFrame:
-    """Count and share of vendors per current assessed risk level."""
-    levels = scorecard.filter(F.col("risk_level").isNotNull())
-    counts = levels.groupBy("risk_level").agg(F.count(F.lit(1)).alias("vendors"))
-    total = levels.agg(F.count(F.lit(1)).alias("__total"))
+def label_distribution(df: DataFrame, column: str) -> DataFrame:
+    """Count and percentage share of rows per non-NULL value of ``column`` (shares sum to 100)."""
+    labelled = df.filter(F.col(column).isNotNull())
+    counts = labelled.groupBy(column).agg(F.count(F.lit(1)).alias("vendors"))
+    total = labelled.agg(F.count(F.lit(1)).alias("__total"))
     return counts.crossJoin(total).select(
-        "risk_level", "vendors", (F.lit(100.0) * F.col("vendors") / F.col("__total")).alias("share_pct")
+        column, "vendors", (F.lit(100.0) * F.col("vendors") / F.col("__total")).alias("share_pct")
     )
 
 
+def risk_level_distribution(scorecard: DataFrame) -> DataFrame:
+    """Count and share of vendors per current assessed risk level."""
+    return label_distribution(scorecard, "risk_level")
+
+
 def performance_tiers(scorecard: DataFrame) -> DataFrame:
     """Watchlist / Stable / Top Tier thirds of the ordinal rank by average performance.
 

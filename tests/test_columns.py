@@ -40,3 +40,21 @@ def test_null_safe_join_matches_null_keys(spark):
     assert [(r.k, r.a, r.b) for r in inner] == [(None, 1, 10)]
     full = null_safe_join(a, b, ["k"], "full").orderBy(F.col("k").asc_nulls_first()).collect()
     assert [r.k for r in full] == [None, "x", "y"]
+
+
+def test_lenient_dates(spark):
+    import datetime as dt
+
+    from procurelens.functions.columns import coerce_date
+
+    df = spark.createDataFrame([("2024-03-01",), (" 03/15/2024 ",), ("31.12.2023",), ("not a date",), (None,)], "s string")
+    got = [r[0] for r in df.select(coerce_date("s")).collect()]
+    assert got == [dt.date(2024, 3, 1), dt.date(2024, 3, 15), dt.date(2023, 12, 31), None, None]
+
+
+def test_label_distribution_shares_sum_to_100(spark):
+    from procurelens.operators.scorecard import label_distribution
+
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "status string")
+    out = {r.status: (r.vendors, r.share_pct) for r in label_distribution(df, "status").collect()}
+    assert out["a"][0] == 2 and abs(sum(v[1] for v in out.values()) - 100.0) < 1e-9
