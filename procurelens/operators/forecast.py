@@ -1,10 +1,11 @@
 """Monthly score forecasting with damped-trend Holt-Winters, every series in one Spark job.
 
-Spark first reduces readings to one point per series and month, so each
-series handed to ``applyInPandas`` has at most one value per calendar month;
-the per-series fit is a small NumPy routine that evaluates a whole grid of
-smoothing parameters at once (vectorised over the grid) and keeps the one with
-the least squared one-step error.
+Spark first reduces readings to one point per series and month and
+hash-partitions the points by series, so every series lies whole in one task.
+Each task then fits all of its series together: series of equal length are
+stacked and the smoothing recursion runs over (series x parameter grid) arrays
+at once, keeping per series the parameters with the least one-step squared
+error (a coarse grid, then a finer grid around each series' best point).
 """
 
 from __future__ import annotations
@@ -55,86 +56,97 @@ def _grid(alphas, betas, phis, gammas):
     return a.ravel(), b.ravel(), p.ravel(), g.ravel()
 
 
+# Coarse smoothing grid (level, trend, damping, season); a finer grid follows around the best point.
 COARSE = {
     "alpha": np.array([0.1, 0.3, 0.5, 0.7, 0.9]),
     "beta": np.array([0.02, 0.1, 0.3]),
     "phi": np.array([0.8, 0.9, 0.98]),
     "gamma": np.array([0.05, 0.2, 0.5]),
 }
-
-
-def _around(value: float, step: float, lo: float, hi: float) -> np.ndarray:
-    return np.unique(np.clip(np.array([value - step, value, value + step]), lo, hi))
+FINE_STEP = {"alpha": (0.1, 0.01, 0.99), "beta": (0.05, 0.001, 0.99), "phi": (0.04, 0.7, 0.995), "gamma": (0.1, 0.01, 0.99)}
 
 
 def _recurse(y: np.ndarray, alpha, beta, phi, gamma, seasonal: bool):
-    """Run the damped additive (optionally seasonal) recursion for every parameter set at once.
+    """Damped additive (optionally seasonal) recursion for S series and P parameter sets at once.
 
-    Returns one-step predictions (params x time), final level, trend and seasonal states,
-    and the first time index that counts as in-sample error.
+    ``y`` is (S, n); parameters are (S, P) or broadcastable.  Returns one-step
+    predictions (S, P, n), final level and trend (S, P), seasonal state (S, P, m)
+    and the first time index counted as in-sample error.
     """
-    n = len(y)
-    p = len(alpha)
+    s_count, n = y.shape
+    shape = np.broadcast(alpha, beta, phi, gamma, np.empty((s_count, 1))).shape
     if seasonal:
         m = SEASON
-        level = np.full(p, y[:m].mean())
-        trend = np.full(p, (y[m : 2 * m].mean() - y[:m].mean()) / m)
-        season = np.tile(y[:m] - y[:m].mean(), (p, 1))
+        first = y[:, :m].mean(axis=1, keepdims=True)
+        level = np.broadcast_to(first, shape).copy()
+        trend = np.broadcast_to((y[:, m : 2 * m].mean(axis=1, keepdims=True) - first) / m, shape).copy()
+        season = np.broadcast_to((y[:, :m] - first)[:, None, :], shape + (m,)).copy()
         start = 0
     else:
         m = 1
-        level = np.full(p, y[0])
-        trend = np.full(p, y[1] - y[0])
-        season = np.zeros((p, 1))
+        level = np.broadcast_to(y[:, :1], shape).copy()
+        trend = np.broadcast_to(y[:, 1:2] - y[:, :1], shape).copy()
+        season = np.zeros(shape + (1,))
         start = 1
-    preds = np.full((p, n), np.nan)
+    preds = np.full(shape + (n,), np.nan)
     for t in range(start, n):
         idx = t % m
-        s_old = season[:, idx] if seasonal else 0.0
+        yt = y[:, t : t + 1]
+        s_old = season[:, :, idx] if seasonal else 0.0
         pred = level + phi * trend + s_old
-        preds[:, t] = pred
-        new_level = alpha * (y[t] - s_old) + (1 - alpha) * (level + phi * trend)
+        preds[:, :, t] = pred
+        new_level = alpha * (yt - s_old) + (1 - alpha) * (level + phi * trend)
         trend = beta * (new_level - level) + (1 - beta) * phi * trend
         if seasonal:
-            season[:, idx] = gamma * (y[t] - new_level) + (1 - gamma) * s_old
+            season[:, :, idx] = gamma * (yt - new_level) + (1 - gamma) * s_old
         level = new_level
     return preds, level, trend, season, start
 
 
-def _sse(y: np.ndarray, params, seasonal: bool):
+def _fit(y: np.ndarray, params, seasonal: bool):
     preds, level, trend, season, start = _recurse(y, *params, seasonal)
-    err = y[start:] - preds[:, start:]
-    return np.nansum(err * err, axis=1), err, level, trend, season
+    err = y[:, None, start:] - preds[:, :, start:]
+    return np.nansum(err * err, axis=2), err, level, trend, season
 
 
-def fit_predict(y: np.ndarray, horizon: int):
-    """Fit on ``y`` and forecast ``horizon`` steps; returns (forecasts, residual population std, method).
+def fit_batch(y: np.ndarray, horizon: int):
+    """Fit every row of ``y`` (S series of equal length) and forecast ``horizon`` steps.
 
-    Smoothing parameters minimise the one-step squared error: a coarse grid first,
-    then a finer grid around the best coarse point (both deterministic).
+    Returns forecasts (S, horizon), residual population standard deviations (S,)
+    and the method name.
     """
-    seasonal = len(y) >= SEASONAL_MIN
+    s_count, n = y.shape
+    seasonal = n >= SEASONAL_MIN
     gammas = COARSE["gamma"] if seasonal else np.array([0.0])
-    params = _grid(COARSE["alpha"], COARSE["beta"], COARSE["phi"], gammas)
-    sse = _sse(y, params, seasonal)[0]
-    i = int(np.argmin(sse))
-    a0, b0, p0, g0 = (float(v[i]) for v in params)
-    fine = _grid(
-        _around(a0, 0.1, 0.01, 0.99),
-        _around(b0, 0.05, 0.001, 0.99),
-        _around(p0, 0.04, 0.7, 0.995),
-        _around(g0, 0.1, 0.01, 0.99) if seasonal else np.array([0.0]),
-    )
-    sse, err, level, trend, season = _sse(y, fine, seasonal)
-    best = int(np.argmin(sse))
-    phi = fine[2]
-    resid = err[best]
-    n = len(y)
-    damp = np.cumsum(phi[best] ** np.arange(1, horizon + 1))
-    out = level[best] + damp * trend[best]
+    coarse = [v[None, :] for v in _grid(COARSE["alpha"], COARSE["beta"], COARSE["phi"], gammas)]
+    sse = _fit(y, coarse, seasonal)[0]
+    best = np.argmin(sse, axis=1)
+    offsets = _grid(np.array([-1.0, 0.0, 1.0]), np.array([-1.0, 0.0, 1.0]), np.array([-1.0, 0.0, 1.0]),
+                    np.array([-1.0, 0.0, 1.0]) if seasonal else np.array([0.0]))
+    fine = []
+    for name, base, off in zip(("alpha", "beta", "phi", "gamma"), coarse, offsets):
+        step, lo, hi = FINE_STEP[name]
+        centre = base[0, best][:, None]
+        values = centre + off[None, :] * step
+        fine.append(np.clip(values, lo, hi) if name != "gamma" or seasonal else np.zeros_like(values))
+    sse, err, level, trend, season = _fit(y, fine, seasonal)
+    pick = np.argmin(sse, axis=1)
+    rows = np.arange(s_count)
+    phi = fine[2][rows, pick]
+    steps = np.arange(1, horizon + 1)
+    damp = np.cumsum(phi[:, None] ** steps[None, :], axis=1)
+    out = level[rows, pick][:, None] + damp * trend[rows, pick][:, None]
     if seasonal:
-        out = out + np.array([season[best, (n + h) % SEASON] for h in range(horizon)])
-    return out, float(np.std(resid)), "seasonal" if seasonal else "trend"
+        idx = (n + np.arange(horizon)) % SEASON
+        out = out + season[rows, pick][:, idx]
+    resid = err[rows, pick]
+    return out, np.nanstd(resid, axis=1), "seasonal" if seasonal else "trend"
+
+
+def fit_predict(y: np.ndarray, horizon: int):
+    """Fit one series and forecast ``horizon`` steps; returns (forecasts, residual std, method)."""
+    out, sd, method = fit_batch(np.asarray(y, dtype=float)[None, :], horizon)
+    return out[0], float(sd[0]), method
 
 
 def series_points(pdf: pd.DataFrame) -> tuple[np.ndarray, int]:
@@ -158,81 +170,122 @@ def _round2(x):
     return np.floor(np.asarray(x) * 100 + 0.5) / 100
 
 
+def _key(value):
+    return None if pd.isna(value) else int(value)
+
+
+def _by_length(items):
+    """Group (key, points) pairs by series length so equal lengths are fitted together."""
+    groups: dict[int, list] = {}
+    for key, y in items:
+        groups.setdefault(len(y), []).append((key, y))
+    return groups
+
+
+def forecast_frame(pdf: pd.DataFrame, horizon: int = 6) -> pd.DataFrame:
+    """Forecast rows for every series in ``pdf`` (columns vendor_id, month, mean_score)."""
+    series = []
+    for key, part in pdf.groupby("vendor_id", dropna=False, sort=False):
+        y, last = series_points(part)
+        series.append((_key(key), y, last))
+    out = {f.name: [] for f in FORECAST_SCHEMA.fields}
+    short = [(k, y, last) for k, y, last in series if len(y) < MIN_POINTS]
+    for k, _, _ in short:
+        for name, value in (("vendor_id", k), ("step", 0), ("month", None), ("forecast", None), ("lower", None),
+                            ("upper", None), ("method", None), ("status", "too_short")):
+            out[name].append(value)
+    lasts = {k: last for k, _, last in series}
+    fit = [(k, y) for k, y, _ in series if len(y) >= MIN_POINTS]
+    for _, group in _by_length(fit).items():
+        keys = [k for k, _ in group]
+        fc, sd, method = fit_batch(np.stack([y for _, y in group]), horizon)
+        lower, upper = fc - 1.96 * sd[:, None], fc + 1.96 * sd[:, None]
+        fc, lower, upper = (_round2(np.clip(v, 0, 100)) for v in (fc, lower, upper))
+        for i, k in enumerate(keys):
+            for h in range(horizon):
+                out["vendor_id"].append(k)
+                out["step"].append(h + 1)
+                out["month"].append(_month(lasts[k] + h + 1))
+                out["forecast"].append(float(fc[i, h]))
+                out["lower"].append(float(lower[i, h]))
+                out["upper"].append(float(upper[i, h]))
+                out["method"].append(method)
+                out["status"].append("ok")
+    return pd.DataFrame(out)
+
+
+def backtest_frame(pdf: pd.DataFrame, folds: int = 6) -> pd.DataFrame:
+    """One-step rolling-origin backtest rows for every series in ``pdf``."""
+    jobs = []
+    for key, part in pdf.groupby("vendor_id", dropna=False, sort=False):
+        y, _ = series_points(part)
+        for i in range(max(0, len(y) - folds), len(y)):
+            if i >= MIN_POINTS:
+                jobs.append((_key(key), i, y))
+    preds: dict[tuple, float] = {}
+    for length, group in _by_length([((k, i, y), y[:i]) for k, i, y in jobs]).items():
+        train = np.stack([t for _, t in group])
+        try:
+            fc = fit_batch(train, 1)[0][:, 0]
+        except (ValueError, FloatingPointError):
+            fc = np.full(len(group), np.nan)
+        for (job, t), value in zip(group, fc):
+            key, i, _ = job
+            # A fit that fails predicts the previous point.
+            preds[(key, i)] = float(value) if np.isfinite(value) else float(t[-1])
+    stats: dict = {}
+    for key, i, y in jobs:
+        st = stats.setdefault(key, {"folds": 0, "seasonal": 0, "model": [], "naive": []})
+        st["folds"] += 1
+        st["seasonal"] += int(i >= SEASONAL_MIN)
+        actual = y[i]
+        if actual != 0:
+            st["model"].append(abs(actual - preds[(key, i)]) / abs(actual) * 100)
+            st["naive"].append(abs(actual - y[i - 1]) / abs(actual) * 100)
+    rows = []
+    for key, st in stats.items():
+        mm = float(_round2(np.mean(st["model"]))) if st["model"] else None
+        nm = float(_round2(np.mean(st["naive"]))) if st["naive"] else None
+        beats = None if mm is None or nm is None else bool(mm < nm)
+        rows.append({"vendor_id": key, "folds": st["folds"], "seasonal_folds": st["seasonal"], "model_mape": mm,
+                     "naive_mape": nm, "beats_naive": beats})
+    return pd.DataFrame(rows, columns=[f.name for f in BACKTEST_SCHEMA.fields])
+
+
 def forecast_series(pdf: pd.DataFrame, horizon: int = 6) -> pd.DataFrame:
-    key = pdf["vendor_id"].iloc[0]
-    key = None if pd.isna(key) else int(key)
-    y, last = series_points(pdf)
-    if len(y) < MIN_POINTS:
-        return pd.DataFrame(
-            [{"vendor_id": key, "step": 0, "month": None, "forecast": None, "lower": None, "upper": None, "method": None, "status": "too_short"}]
-        )
-    fc, sd, method = fit_predict(y, horizon)
-    lower, upper = fc - 1.96 * sd, fc + 1.96 * sd
-    return pd.DataFrame(
-        {
-            "vendor_id": [key] * horizon,
-            "step": list(range(1, horizon + 1)),
-            "month": [_month(last + h + 1) for h in range(horizon)],
-            "forecast": _round2(np.clip(fc, 0, 100)),
-            "lower": _round2(np.clip(lower, 0, 100)),
-            "upper": _round2(np.clip(upper, 0, 100)),
-            "method": [method] * horizon,
-            "status": ["ok"] * horizon,
-        }
-    )
+    """Forecast rows of a single series (kept for callers working one series at a time)."""
+    return forecast_frame(pdf, horizon)
 
 
 def backtest_series(pdf: pd.DataFrame, folds: int = 6) -> pd.DataFrame:
-    key = pdf["vendor_id"].iloc[0]
-    key = None if pd.isna(key) else int(key)
-    y, _ = series_points(pdf)
-    n = len(y)
-    model_err, naive_err, used, seasonal_used = [], [], 0, 0
-    for i in range(max(0, n - folds), n):
-        if i < MIN_POINTS:
-            continue
-        train = y[:i]
-        try:
-            pred = float(fit_predict(train, 1)[0][0])
-            if not np.isfinite(pred):
-                raise ValueError("non-finite forecast")
-        except Exception:
-            pred = float(train[-1])
-        used += 1
-        seasonal_used += int(len(train) >= SEASONAL_MIN)
-        actual = y[i]
-        if actual != 0:
-            model_err.append(abs(actual - pred) / abs(actual) * 100)
-            naive_err.append(abs(actual - train[-1]) / abs(actual) * 100)
-    if used == 0:
-        return pd.DataFrame(columns=[f.name for f in BACKTEST_SCHEMA.fields])
-    mm = float(_round2(np.mean(model_err))) if model_err else None
-    nm = float(_round2(np.mean(naive_err))) if naive_err else None
-    beats = None if mm is None or nm is None else bool(mm < nm)
-    return pd.DataFrame(
-        [{"vendor_id": key, "folds": used, "seasonal_folds": seasonal_used, "model_mape": mm, "naive_mape": nm, "beats_naive": beats}]
-    )
+    """Backtest row of a single series."""
+    return backtest_frame(pdf, folds)
 
 
 def _spread(series: DataFrame) -> DataFrame:
-    """Hash-partition the monthly points by series so the per-series fits run on every core.
+    """Hash-partition the monthly points by series so every series lies whole in one task.
 
-    The points are tiny after aggregation, and adaptive execution would otherwise
+    The points are tiny after aggregation and adaptive execution would otherwise
     coalesce them into one task; an explicit partition count is kept as is.
     """
     parts = max(int(series.sparkSession.sparkContext.defaultParallelism), 1) * 2
     return series.select("vendor_id", "month", "mean_score").repartition(parts, "vendor_id")
 
 
+def _per_task(fn, arg):
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        if frames:
+            yield fn(pd.concat(frames, ignore_index=True), arg)
+
+    return run
+
+
 def forecast_scores(series: DataFrame, horizon: int = 6) -> DataFrame:
     """Six-month forecasts with an error band for every series of ``(vendor_id, month, mean_score)``."""
-    return _spread(series).groupBy("vendor_id").applyInPandas(
-        lambda pdf: forecast_series(pdf, horizon), schema=FORECAST_SCHEMA
-    )
+    return _spread(series).mapInPandas(_per_task(forecast_frame, horizon), schema=FORECAST_SCHEMA)
 
 
 def forecast_backtest(series: DataFrame, folds: int = 6) -> DataFrame:
     """One-step rolling-origin backtest over each series' last ``folds`` points against last value."""
-    return _spread(series).groupBy("vendor_id").applyInPandas(
-        lambda pdf: backtest_series(pdf, folds), schema=BACKTEST_SCHEMA
-    )
+    return _spread(series).mapInPandas(_per_task(backtest_frame, folds), schema=BACKTEST_SCHEMA)
