@@ -128,14 +128,24 @@ def latest_two(
 ) -> DataFrame:
     """Latest row per group plus ``prefix``-named columns of the row before it (NULL if none).
 
-    Two map-side-combined ``max_by`` passes with an anti-join on the row key in
-    between; no group is ever gathered into one task.
+    ``order`` must end with a row id (no ties within a group).  A row-number
+    filter over the group is planned with a partial group limit before the
+    shuffle, so each map task sends at most two rows per group; the two rows are
+    then folded into one per group.
     """
     cols = list(dict.fromkeys([*columns, *order]))
-    latest = latest_by(df, keys, order, cols)
-    rest = df.join(latest.select(*keys, *order), [*keys, *order], "left_anti")
-    prev = latest_by(rest, keys, order, cols).select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in cols])
-    return latest.join(prev, list(keys), "left")
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    top = df.select(*keys, *cols).withColumn("__rn", F.row_number().over(newest_first)).filter(F.col("__rn") <= 2)
+    row = F.struct(*[F.col(c) for c in cols])
+    folded = top.groupBy(*keys).agg(
+        F.max(F.when(F.col("__rn") == 1, row)).alias("__latest"),
+        F.max(F.when(F.col("__rn") == 2, row)).alias("__prev"),
+    )
+    return folded.select(
+        *keys,
+        *[F.col(f"__latest.{c}").alias(c) for c in cols],
+        *[F.col(f"__prev.{c}").alias(f"{prefix}{c}") for c in cols],
+    )
 
 
 def exact_quantiles(
