@@ -43,6 +43,12 @@ def build_session(
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Feed timestamps are UTC instants and all date cuts are defined in UTC; make the session agree."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

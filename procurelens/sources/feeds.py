@@ -38,6 +38,7 @@ from procurelens.functions.columns import (
     normalize_quarter,
     trim_ws,
 )
+from procurelens.session import pin_utc
 from procurelens.sources.schemas import FEED_KEYS, RAW_SCHEMAS
 
 KEPT, QUARANTINED, SUPERSEDED = "kept", "quarantined", "superseded"
@@ -52,7 +53,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
+    """Scan one raw table with its declared schema.
+
+    Feed timestamps are UTC instants and every date cut (months, days, the
+    reference date) is defined in UTC, so the session time zone is pinned to UTC.
+    """
+    pin_utc(spark)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 

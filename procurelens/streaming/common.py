@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from procurelens.session import pin_utc
 from procurelens.sources.schemas import RAW_SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` arriving in ``folder`` (``<table>.parquet`` or ``<table>/*``)."""
+    pin_utc(spark)
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
