@@ -1,0 +1,35 @@
+pq AS (SELECT vendor_id, CAST(date_trunc('quarter', metric_date) AS DATE) AS quarter, avg(overall_score) AS avg_score,
+              avg(on_time_pct) AS avg_on_time, avg(defect_rate_pct) AS avg_defect, avg(quality_score) AS avg_quality
+       FROM c_perf GROUP BY ALL),
+pq2 AS (SELECT *, avg_score - lag(avg_score) OVER (PARTITION BY vendor_id ORDER BY quarter) AS score_delta FROM pq),
+rq AS (SELECT vendor_id, CAST(date_trunc('quarter', assessment_date) AS DATE) AS quarter, avg(overall_risk) AS risk FROM c_risk GROUP BY ALL),
+base AS (
+  SELECT o.vendor_id, o.quarter, o.outcome_id, p.avg_score, p.avg_on_time, p.avg_defect, p.avg_quality,
+         coalesce(p.score_delta, 0.0) AS score_delta, o.escalation_flag, o.incident_count, o.sla_breach_flag, o.payment_dispute_flag,
+         CAST(f.total_spend AS DOUBLE) AS total_spend, f.roi_score, f.overdue_invoices, f.invoice_accuracy, r.risk, o.churned
+  FROM c_outcomes o LEFT JOIN pq2 p USING (vendor_id, quarter) LEFT JOIN c_fin f USING (vendor_id, quarter) LEFT JOIN rq r USING (vendor_id, quarter)),
+panel AS (
+SELECT vendor_id, quarter, avg_score, avg_on_time, avg_defect, avg_quality, score_delta, escalation_flag, incident_count,
+       sla_breach_flag, payment_dispute_flag, total_spend, roi_score, overdue_invoices, invoice_accuracy,
+       last_value(risk IGNORE NULLS) OVER (PARTITION BY vendor_id ORDER BY quarter, outcome_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS overall_risk,
+       churned, lead(churned) OVER (PARTITION BY vendor_id ORDER BY quarter, outcome_id) AS churn_next
+FROM base
+),
+scored AS (
+  SELECT (100 - least(100.0, greatest(0.0, avg_score))) / 100 AS p, churn_next AS y
+  FROM panel WHERE churn_next IS NOT NULL AND avg_score IS NOT NULL),
+tot AS (SELECT count(*) AS n_rows, coalesce(sum(y), 0) AS n_pos, avg((p - y) * (p - y)) AS brier FROM scored),
+per_p AS (SELECT p, sum(y) AS pos, count(*) AS cnt, count(*) - sum(y) AS neg FROM scored GROUP BY p),
+cum AS (
+  SELECT *, sum(pos) OVER (ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos,
+            sum(cnt) OVER (ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_cnt,
+            sum(neg) OVER (ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg
+  FROM per_p),
+agg AS (
+  SELECT sum(pos * ((SELECT n_rows - n_pos FROM tot) - cum_neg + 0.5 * neg)) AS auc_num,
+         sum(pos * (cum_pos / cum_cnt)) AS ap_num
+  FROM cum)
+SELECT CASE WHEN n_pos > 0 AND n_rows - n_pos > 0 THEN auc_num / (n_pos * (n_rows - n_pos)) END AS roc_auc,
+       CASE WHEN n_pos > 0 AND n_rows - n_pos > 0 THEN ap_num / n_pos END AS average_precision,
+       brier, n_rows, n_pos AS n_positive
+FROM tot, agg
