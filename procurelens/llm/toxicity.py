@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from math import exp
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,18 +72,18 @@ class ToxicityModel:
 def telling_features(rows: DataFrame, most: int) -> list[str]:
     """Words and word beginnings clearly more frequent among toxic documents, strongest first."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"], strict=True):
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 (toxic if label else clean).update({f for w in set(WORD.findall((text or "").lower())) for f in features(w)})
-        names = list(toxic)
-        yield pd.DataFrame({"feature": names, "toxic": [toxic[f] for f in names], "clean": [clean[f] for f in names]})
-        rest = [f for f in clean if f not in toxic]
-        yield pd.DataFrame({"feature": rest, "toxic": 0, "clean": [clean[f] for f in rest]})
+        names = list(toxic.keys() | clean.keys())
+        for at in range(0, len(names), 10_000):
+            part = names[at : at + 10_000]
+            yield pa.RecordBatch.from_pydict({"feature": part, "toxic": [toxic[f] for f in part], "clean": [clean[f] for f in part]})
 
     ship_with_tasks(__name__)
-    counted = rows.select("text", "toxic").mapInPandas(run, "feature string, toxic long, clean long")
+    counted = rows.select("text", "toxic").mapInArrow(run, "feature string, toxic long, clean long")
     counted = counted.groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).where("t >= 4")
     labels = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     odds = f"ln((t + 0.5) / ({labels.get(1, 0)} - t + 0.5)) - ln((c + 0.5) / ({labels.get(0, 0)} - c + 0.5))"
