@@ -4,15 +4,15 @@ Spark has no distribution functions, and the tests only need a p-value per test
 row, so these are small numeric helpers evaluated over the already-aggregated
 one-row statistics (vectorised through Arrow), never per input reading.
 
-Regularised incomplete gamma and beta functions follow the classic series and
-continued-fraction expansions (Abramowitz & Stegun 6.5 and 26.5; the modified
-Lentz algorithm for the continued fractions).
+The densities are integrated numerically after a change of variable that makes
+them smooth at their ends.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
@@ -22,113 +22,50 @@ from procurelens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _gamma_series(a: float, x: float) -> float:
-    """Lower regularised incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cont_fraction(a: float, x: float) -> float:
-    """Upper regularised incomplete gamma Q(a, x) by its continued fraction (x >= a + 1)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Upper regularised incomplete gamma function Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cont_fraction(a, x)
-
-
-def _beta_cont_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_i(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cont_fraction(a, b, x) / a
-    return 1.0 - front * _beta_cont_fraction(b, a, 1.0 - x) / b
+#: Points and weights of the 24-point Gauss-Legendre rule on (-1, 1).
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 
 
-def chi2_sf(x: float, dof: float) -> float:
-    """P(X > x) for X ~ chi-squared(dof)."""
-    return gamma_q(dof / 2.0, x / 2.0)
+def _area(log_density, low: float, high: float, peak: float) -> float:
+    """The integral of exp(log_density) over (low, high).
 
+    The panels halve in width towards ``peak``, so a narrow peak is resolved
+    wherever it lies; the logarithm keeps far tails exact.
+    """
+    centre = min(max(peak, low), high)
+    widths = 0.5 ** np.arange(50)
+    edges = np.concatenate([centre - (centre - low) * widths, [centre], centre + (high - centre) * widths[::-1]])
+    half = np.diff(edges)[:, None] / 2
+    x = edges[:-1, None] + half * (1 + _POINTS)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        values = np.where(half > 0, np.exp(log_density(x)), 0.0)
+    return float((values * half * _WEIGHTS).sum())
 
-def t_two_sided(t: float, dof: float) -> float:
-    """P(|T| > |t|) for T ~ Student t(dof)."""
-    if math.isinf(t):
-        return 0.0
-    return beta_i(dof / 2.0, 0.5, dof / (dof + t * t))
+
+def chi2_sf(x: float, dof: float) -> float:
+    """P(X > x) for X ~ chi-squared(dof), integrated over s = sqrt(X / 2)."""
+    if x <= 0:
+        return 1.0
+    low, peak = math.sqrt(x / 2), math.sqrt(max(dof - 1, 0) / 2)
+    scale = math.log(2) - math.lgamma(dof / 2)
+    return min(1.0, _area(lambda s: scale + (dof - 1) * np.log(s) - s * s, low, max(low, peak) + 12, peak))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
-    """P(X > f) for X ~ F(d1, d2)."""
+    """P(X > f) for X ~ F(d1, d2), integrated over the angle whose squared tangent is d2 / (d1 X)."""
     if f <= 0:
         return 1.0
-    return beta_i(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    if math.isinf(f):
+        return 0.0
+    high = math.atan(math.sqrt(d2 / (d1 * f)))
+    peak = math.atan2(math.sqrt(max(d2 - 1, 0)), math.sqrt(max(d1 - 1, 0)))
+    scale = math.log(2) + math.lgamma((d1 + d2) / 2) - math.lgamma(d1 / 2) - math.lgamma(d2 / 2)
+    return min(1.0, _area(lambda a: scale + (d2 - 1) * np.log(np.sin(a)) + (d1 - 1) * np.log(np.cos(a)), 0.0, high, peak))
+
+
+def t_two_sided(t: float, dof: float) -> float:
+    """P(|T| > |t|) for T ~ Student t(dof): T squared follows F(1, dof)."""
+    return f_sf(t * t, 1, dof)
 
 
 def _apply(fn, *series: pd.Series) -> pd.Series:

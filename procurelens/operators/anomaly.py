@@ -148,8 +148,10 @@ def anomaly_scan(scorecard: DataFrame, contamination: float = 0.1, trees: int =
     flags = scores.crossJoin(F.broadcast(cut.select("__cut"))).select(
         "vendor_id", "anomaly_score", (F.col("anomaly_score") >= F.col("__cut")).alias("is_anomaly")
     )
-    summary = flags.agg(
-        F.count_if("is_anomaly").alias("anomalies"),
-        F.count(F.lit(1)).alias("vendors"),
-    ).withColumn("anomaly_rate", F.try_divide(F.col("anomalies").cast("double"), F.col("vendors").cast("double")))
-    return flags, summary
+    return flags, anomaly_summary(flags)
+
+
+def anomaly_summary(flags: DataFrame) -> DataFrame:
+    """Flagged vendors, all vendors and the rate."""
+    counts = flags.agg(F.count_if("is_anomaly").alias("anomalies"), F.count(F.lit(1)).alias("vendors"))
+    return counts.withColumn("anomaly_rate", F.try_divide(F.col("anomalies").cast("double"), F.col("vendors").cast("double")))

@@ -252,40 +252,45 @@ def backtest_frame(pdf: pd.DataFrame, folds: int = 6) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in BACKTEST_SCHEMA.fields])
 
 
-def forecast_series(pdf: pd.DataFrame, horizon: int = 6) -> pd.DataFrame:
-    """Forecast rows of a single series (kept for callers working one series at a time)."""
-    return forecast_frame(pdf, horizon)
-
-
-def backtest_series(pdf: pd.DataFrame, folds: int = 6) -> pd.DataFrame:
-    """Backtest row of a single series."""
-    return backtest_frame(pdf, folds)
+#: Series fitted together; bounds the arrays of a task.
+SERIES_PER_FIT = 512
 
 
 def _spread(series: DataFrame) -> DataFrame:
-    """Hash-partition the monthly points by series so every series lies whole in one task.
+    """Hash-partition the monthly points by series, each series whole and in one piece.
 
     The points are tiny after aggregation and adaptive execution would otherwise
     coalesce them into one task; an explicit partition count is kept as is.
     """
     parts = max(int(series.sparkSession.sparkContext.defaultParallelism), 1) * 2
-    return series.select("vendor_id", "month", "mean_score").repartition(parts, "vendor_id")
+    points = series.select("vendor_id", "month", "mean_score").repartition(parts, "vendor_id")
+    return points.sortWithinPartitions("vendor_id")
+
 
+def _in_groups(fn, arg, size: int = SERIES_PER_FIT):
+    """Apply ``fn`` to ``size`` whole series at a time; the rows arrive sorted by series."""
 
-def _per_task(fn, arg):
     def run(batches):
-        frames = [b for b in batches if len(b)]
-        if frames:
-            yield fn(pd.concat(frames, ignore_index=True), arg)
+        held = pd.DataFrame()
+        for batch in batches:
+            held = pd.concat([held, batch], ignore_index=True) if len(held) else batch
+            number = pd.factorize(held["vendor_id"], use_na_sentinel=False)[0]
+            # The last series may go on in the next batch.
+            ready = int(number[-1]) // size * size if len(held) else 0
+            for first in range(0, ready, size):
+                yield fn(held[(number >= first) & (number < first + size)].reset_index(drop=True), arg)
+            held = held[number >= ready].reset_index(drop=True) if len(held) else held
+        if len(held):
+            yield fn(held, arg)
 
     return run
 
 
 def forecast_scores(series: DataFrame, horizon: int = 6) -> DataFrame:
     """Six-month forecasts with an error band for every series of ``(vendor_id, month, mean_score)``."""
-    return _spread(series).mapInPandas(_per_task(forecast_frame, horizon), schema=FORECAST_SCHEMA)
+    return _spread(series).mapInPandas(_in_groups(forecast_frame, horizon), schema=FORECAST_SCHEMA)
 
 
 def forecast_backtest(series: DataFrame, folds: int = 6) -> DataFrame:
     """One-step rolling-origin backtest over each series' last ``folds`` points against last value."""
-    return _spread(series).mapInPandas(_per_task(backtest_frame, folds), schema=BACKTEST_SCHEMA)
+    return _spread(series).mapInPandas(_in_groups(backtest_frame, folds), schema=BACKTEST_SCHEMA)

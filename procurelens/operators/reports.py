@@ -253,3 +253,8 @@ def vendor_detail_records(vendors: DataFrame, performance: DataFrame, financials
         F.struct("assessment_date", "overall_risk", "risk_level", "mitigation_status"),
     )
     return out.select("vendor_id", "vendor_name", history.alias("performance_history"), rows.alias("financial_rows"), latest_risk.alias("latest_risk"))
+
+
+def below_threshold_names(profile: DataFrame, threshold: float = 70.0) -> DataFrame:
+    """Every vendor that the compliance brief counts: (vendor_id, vendor_name, compliance_score) below ``threshold``."""
+    return profile.filter(F.col("compliance_score") < threshold).select("vendor_id", "vendor_name", "compliance_score")

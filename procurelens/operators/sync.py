@@ -41,7 +41,12 @@ def plan_sync_batches(
 ) -> DataFrame:
     """New sync marks for changed vendor records of each system, numbered into delivery batches."""
     records = vendors.select(F.col("vendor_id").alias("record_id"), "last_modified")
-    frames = [changed_records(records, marks, s, "vendor").withColumn("system", F.lit(s)) for s in systems]
+    # A record marked at exactly this run's time was done by it before a stop.
+    at = F.to_timestamp(F.lit(run_time))
+    frames = []
+    for s in systems:
+        done = marks.filter((F.col("system") == s) & (F.col("record_type") == "vendor") & (F.col("last_sync_time") == at)).select("record_id").distinct()
+        frames.append(changed_records(records, marks, s, "vendor").join(done, "record_id", "left_anti").withColumn("system", F.lit(s)))
     changed = frames[0]
     for f in frames[1:]:
         changed = changed.unionByName(f)

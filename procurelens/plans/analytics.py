@@ -162,7 +162,9 @@ def quarterly_retention(spark: SparkSession, root: str) -> DataFrame:
 def renewal_funnel(spark: SparkSession, root: str) -> DataFrame:
     """The funnel; the stage with the largest drop-off is written beside it."""
     f = feeds(spark, root)
-    funnel = write_and_read(cohorts.renewal_funnel(f.vendors, f.outcomes), sub(job_folder(spark, "renewal_funnel"), "funnel"))
+    folder = job_folder(spark, "renewal_funnel")
+    funnel = write_and_read(cohorts.renewal_funnel(f.vendors, f.outcomes), sub(folder, "funnel"))
+    cohorts.largest_drop_off(funnel).write.parquet(sub(folder, "largest_drop_off"))
     return funnel.orderBy("stage_order")
 
 
@@ -172,9 +174,12 @@ def performance_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Per cohort and quarter, the share of outcome rows that precede the vendor's first churn."""
+    """Per cohort and quarter, the share of outcome rows that precede the vendor's first churn; the best and worst cohort are written beside it."""
     f = feeds(spark, root)
-    return cohorts.cohort_retention(f.outcomes, cohorts.performance_cohorts(f.performance)).orderBy("cohort", "quarter")
+    folder = job_folder(spark, "cohort_retention")
+    retention = write_and_read(cohorts.cohort_retention(f.outcomes, cohorts.performance_cohorts(f.performance)), sub(folder, "retention"))
+    cohorts.cohort_extremes(retention).write.parquet(sub(folder, "extremes"))
+    return retention.orderBy("cohort", "quarter")
 
 
 # Performance readings --------------------------------------------------------------------

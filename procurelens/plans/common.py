@@ -2,40 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.session import workspace
-from procurelens.sources.feeds import VendorFeeds, write_canonical
+from procurelens.session import workspace, workspace_root
+from procurelens.sources.feeds import StoredFeeds, VendorFeeds
 
 AS_OF = "2025-01-01"
 
 
-_STORES: dict[tuple[str, str], str] = {}
-
-# ``procurelens.canonical``: "materialize" (default) writes the canonical tables once
-# per session and folder and lets every job read them; "lazy" recomputes them inside
-# each job's plan.
+# ``procurelens.canonical``: "materialize" (default) stores each feed's canonical rows
+# when a job first reads it; "lazy" recomputes them inside each job's plan.
 CANONICAL_MODE = "procurelens.canonical"
 
 
 def feeds(spark: SparkSession, root: str) -> VendorFeeds:
-    """Canonical views of the raw feeds under ``root``.
+    """Canonical views of the raw feeds under ``root``, always of the files that are there now.
 
-    By default the conform step runs once per session and folder: its canonical
-    tables are written under the session's shared workspace and every later job
-    reads them, as a scheduled pipeline would.  Raw folders are treated as
-    immutable for the life of the session.
+    By default a feed is conformed when a job first reads it, and again only
+    after its files or the vendor master's have changed.
     """
     if spark.conf.get(CANONICAL_MODE, "materialize") == "lazy":
         return VendorFeeds.from_raw(spark, root)
-    key = (spark.sparkContext.applicationId, root if "://" in root else os.path.abspath(root))
-    if key not in _STORES:
-        out = workspace(spark, "canonical")
-        write_canonical(VendorFeeds.from_raw(spark, root), out)
-        _STORES[key] = out
-    return VendorFeeds.from_canonical(spark, root, _STORES[key])
+    return StoredFeeds(spark, root)
 
 
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
@@ -52,6 +43,11 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return workspace(spark, job)
 
 
+def lasting_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which all runs of ``job`` over the feeds in ``root`` keep what must outlive them."""
+    return os.path.join(workspace_root(spark), job, "of-" + hashlib.sha256(root.encode()).hexdigest()[:12])
+
+
 def sub(path: str, *parts: str) -> str:
     """Join path parts."""
     return os.path.join(path, *parts)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.operators import anomaly, churn, forecast, performance, regression, scorecard, segments
-from procurelens.plans.common import feeds, job_folder, sub, write_and_read
+from procurelens.plans.common import AS_OF, feeds, job_folder, lasting_folder, sub, write_and_read
+from procurelens.session import stored_files
+from procurelens.sources.feeds import read_table, table_path
+from procurelens.sources.versioned import VersionedTable
 
-_MODELS: dict[tuple[str, str], churn.ChurnModel] = {}
+_MODELS: dict[tuple, churn.ChurnModel] = {}
 
 
 def _panel(spark: SparkSession, root: str) -> DataFrame:
@@ -22,8 +25,9 @@ def churn_feature_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, root: str) -> churn.ChurnModel:
-    """Train (once per session and folder) and save the churn model with its training medians."""
-    key = (spark.sparkContext.applicationId, root)
+    """Train and save the churn model with its training medians; again only after its feeds' files have changed."""
+    tables = ("vendor_master", "vendor_outcomes", "performance_metrics", "financials", "risk_assessments")
+    key = (spark.sparkContext.applicationId, *(tuple(stored_files(spark, table_path(root, t))) for t in tables))
     if key not in _MODELS:
         model = churn.train_churn_model(_panel(spark, root))
         folder = job_folder(spark, "churn_model")
@@ -56,16 +60,33 @@ def _scores(spark: SparkSession, root: str) -> DataFrame:
     return churn.churn_scores(_trained(spark, root), _panel(spark, root), f.vendors)
 
 
-def churn_scoring_run(spark: SparkSession, root: str) -> DataFrame:
-    """Score the latest quarter, append the dated, versioned predictions and read the log back."""
+def churn_scoring_run(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Score the latest quarter and log the dated, versioned predictions.
+
+    ``log`` is a lasting folder, by default in the shared workspace; a run
+    for the same date replaces its own entries.  See ``read_prediction_log``.
+    """
     m = _trained(spark, root)
-    folder = job_folder(spark, "churn_predictions")
-    scores = write_and_read(_scores(spark, root), sub(folder, "latest"))
-    log = scores.withColumn("prediction_date", F.current_date()).withColumn("model_version", F.lit(m.name))
-    log.write.mode("append").partitionBy("prediction_date").parquet(sub(folder, "log"))
+    scores = write_and_read(_scores(spark, root), sub(job_folder(spark, "churn_predictions"), "latest"))
+    dated = scores.withColumn("model_version", F.lit(m.name)).withColumn("prediction_date", F.lit(AS_OF).cast("date"))
+    log = log or lasting_folder(spark, "churn_prediction_log", root)
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("prediction_date").parquet(log)
+    read_prediction_log(spark, log, feeds(spark, root).vendors).write.parquet(sub(job_folder(spark, "churn_predictions"), "log_view"))
     return scores
 
 
+def prediction_log(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Log delivered predictions once each, and read the log back with vendor attributes, newest first."""
+    columns = ["prediction_id", "vendor_id", "prediction_date", "model_version", "churn_prob", "risk_score", "performance_forecast"]
+    delivered = read_table(spark, root, "ml_predictions").select(columns).dropDuplicates(["prediction_id"])
+    table = VersionedTable(spark, log or lasting_folder(spark, "prediction_log", root))
+    logged = table.read()
+    table.commit(delivered if logged is None else logged.unionByName(delivered.join(logged.select("prediction_id"), "prediction_id", "left_anti")), note="predictions")
+    vendors = feeds(spark, root).vendors.select("vendor_id", "vendor_name", "category", "risk_level").dropDuplicates(["vendor_id"])
+    out = table.read().join(vendors, "vendor_id")
+    return out.select("prediction_id", "vendor_id", "vendor_name", "category", "risk_level", *columns[2:]).orderBy(F.desc("prediction_date"), "prediction_id")
+
+
 def churn_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Value at risk summed over the ten vendors most likely to churn."""
     return churn.churn_exposure(_scores(spark, root), 10)
@@ -114,11 +135,9 @@ def anomaly_scan(spark: SparkSession, root: str) -> DataFrame:
     """Isolation-forest anomaly score and flag per vendor; a summary row is written beside it."""
     f = feeds(spark, root)
     card = scorecard.vendor_scorecard(f.vendors, f.performance, f.risk)
-    flags, summary = anomaly.anomaly_scan(card)
     folder = job_folder(spark, "anomaly_scan")
-    flags = write_and_read(flags, sub(folder, "flags"))
-    anomaly_summary = flags.agg(F.count_if("is_anomaly").alias("anomalies"), F.count(F.lit(1)).alias("vendors"))
-    anomaly_summary.write.mode("overwrite").parquet(sub(folder, "summary"))
+    flags = write_and_read(anomaly.anomaly_scan(card)[0], sub(folder, "flags"))
+    anomaly.anomaly_summary(flags).write.parquet(sub(folder, "summary"))
     return flags
 
 
@@ -129,10 +148,8 @@ def score_regression_model(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-
-
 def watch_list_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Vendor count and summed mean spend of the watch-list segments."""
+    """Vendor count and summed spend of the watch-list segments."""
     f = feeds(spark, root)
     card = scorecard.vendor_scorecard(f.vendors, f.performance, f.risk)
     return segments.segment_profiles(segments.category_segments(card, f.financials))[1]

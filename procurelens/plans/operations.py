@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.operators import intake, sync, workflow
 from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
+from procurelens.session import stored_files
 from procurelens.sources import files
-from procurelens.sources.feeds import VendorFeeds, read_table, table_path, write_canonical, written_stats
+from procurelens.sources.feeds import StoredFeeds, VendorFeeds, read_table, table_path, write_canonical, written_stats
 from procurelens.sources.schemas import ALL_TABLES
 from procurelens.sources.versioned import VersionedTable
 
@@ -19,13 +19,14 @@ AS_OF_TS = "2025-01-01 00:00:00"
 def conform_vendor_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write canonical and quarantined rows of the six feeds; returns the row accounting.
 
-    Without ``out`` this is the session's canonical store for ``root`` (written once
-    per session and read by every other job); with ``out`` the rows are written there.
+    Without ``out`` this fills the canonical store that every other job reads;
+    with ``out`` the rows are written there.
     """
-    store = feeds(spark, root).canonical_root if out is None else None
-    if store is None:
-        return write_canonical(VendorFeeds.from_raw(spark, root), out or job_folder(spark, "conform_vendor_feeds"))
-    return written_stats(VendorFeeds.from_raw(spark, root), store)
+    store = feeds(spark, root)
+    if out is None and isinstance(store, StoredFeeds):
+        store.store_all()
+        return written_stats(store)
+    return write_canonical(VendorFeeds.from_raw(spark, root), out or job_folder(spark, "conform_vendor_feeds"))
 
 
 def import_replace_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -40,10 +41,12 @@ def append_new_vendors(spark: SparkSession, root: str, target: str | None = None
     """Re-submit every vendor as a new request; append accepted ones and write rejects with reasons."""
     existing = read_table(spark, root, "vendor_master")
     requests = existing.withColumnRenamed("vendor_id", "request_id")
-    checked = write_and_read(intake.validate_new_vendors(requests, existing, AS_OF), sub(job_folder(spark, "append_new_vendors"), "requests"))
     folder = target or job_folder(spark, "vendor_table")
     table = VersionedTable(spark, sub(folder, "vendors"))
-    current = table.read() or existing
+    stored = table.read()
+    current = existing if stored is None else stored
+    # New ids start above those of the table that the vendors go to, so a later run repeats none.
+    checked = write_and_read(intake.validate_new_vendors(requests, current, AS_OF), sub(job_folder(spark, "append_new_vendors"), "requests"))
     accepted = checked.filter(F.col("accepted")).select(
         F.col("new_vendor_id").alias("vendor_id"),
         *[c for c in existing.columns if c not in ("vendor_id", "last_modified")],
@@ -58,13 +61,18 @@ def append_new_vendors(spark: SparkSession, root: str, target: str | None = None
 
 
 def append_performance_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Validate submitted readings; append accepted ones (derived score) and report rejected ones."""
+    """Validate submitted readings; append accepted ones (derived score) and report rejected ones.
+
+    A reading that the target already holds is not appended again.
+    """
     f = feeds(spark, root)
     checked = intake.validate_readings(read_table(spark, root, "performance_metrics"), f.vendors)
     folder = target or job_folder(spark, "append_performance_rows")
-    checked = write_and_read(checked, sub(folder, "submissions"))
+    checked = write_and_read(checked, sub(job_folder(spark, "append_performance_rows"), "submissions"))
     accepted = checked.filter(F.col("reason").isNull()).drop("reason")
-    accepted.write.mode("append").parquet(sub(folder, "performance"))
+    table = VersionedTable(spark, sub(folder, "performance"))
+    stored = table.read()
+    table.commit(accepted if stored is None else stored.unionByName(accepted.join(stored.select("metric_id"), "metric_id", "left_anti")), note="submitted readings")
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(sub(folder, "rejected"))
     return accepted
 
@@ -101,32 +109,37 @@ def changed_since_sync(spark: SparkSession, root: str) -> DataFrame:
     return sync.changed_since_sync(f.vendors, read_table(spark, root, "financials"), read_table(spark, root, "sync_marks"), "erp")
 
 
-def record_sync_run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Push changed vendors to erp and crm in batches of 100 and record sync marks.
+def record_sync_run(
+    spark: SparkSession, root: str, folder: str | None = None, run_time: str = AS_OF_TS, batches_per_commit: int = 1000
+) -> DataFrame:
+    """Push changed vendors to erp and crm in batches of 100 and record sync marks; returns this run's marks.
 
-    Each (system, batch) is written as its own partition of the outbox and of the
-    new marks; a rerun in the same folder skips batches already committed.
+    Batches are delivered in groups.  A group goes to its own partition of the
+    outbox and then to the same partition of the marks, which commits it.  After
+    a stop the first uncommitted group is planned again and replaces what it had
+    delivered; a later run selects against all marks, old and new.
     """
     folder = folder or job_folder(spark, "record_sync_run")
-    f = feeds(spark, root)
-    marks = read_table(spark, root, "sync_marks")
-    plan = sync.plan_sync_batches(f.vendors, marks, ["erp", "crm"], AS_OF_TS, 100)
-    new_marks_path = sub(folder, "new_marks")
-    marks_schema = plan.select("record_id", "record_type", "last_sync_time", "sync_status", "system", "batch").schema
-    try:
-        done = spark.read.schema(marks_schema).parquet(new_marks_path).select("system", "batch").distinct()
-        plan = plan.join(done, ["system", "batch"], "left_anti")
-    except AnalysisException:
-        pass
-    payload = plan.join(f.vendors.withColumnRenamed("vendor_id", "record_id"), "record_id")
-    payload.write.mode("append").partitionBy("system", "batch").parquet(sub(folder, "outbox"))
-    plan.write.mode("append").partitionBy("system", "batch").parquet(new_marks_path)
-    new_marks = spark.read.schema(marks_schema).parquet(new_marks_path).select(
-        "record_id", "record_type", "system", "last_sync_time", "sync_status"
-    )
-    table = VersionedTable(spark, sub(folder, "sync_marks"))
-    table.commit(marks.unionByName(new_marks.withColumn("message", F.lit(None).cast("string"))), note="sync run")
-    return new_marks
+    outbox, new_marks = sub(folder, "outbox"), sub(folder, "new_marks")
+    schema = "record_id long, record_type string, system string, last_sync_time timestamp, sync_status string, batch long, run string, part int"
+
+    def committed() -> DataFrame:
+        return spark.read.schema(schema).parquet(new_marks) if stored_files(spark, new_marks) else spark.createDataFrame([], schema)
+
+    run = run_time.replace(" ", "T").replace(":", "")
+    vendors, old = feeds(spark, root).vendors, read_table(spark, root, "sync_marks")
+    marks = old.unionByName(committed().drop("batch", "run", "part"), allowMissingColumns=True)
+    plan = write_and_read(sync.plan_sync_batches(vendors, marks, ["erp", "crm"], run_time, 100), sub(job_folder(spark, "sync_plan"), "plan"))
+    first = (committed().filter(F.col("run") == run).agg(F.max("part")).first()[0] or 0) + 1
+    last_batch = plan.agg(F.max("batch")).first()[0]
+    for group in range(0 if last_batch is None else last_batch // batches_per_commit + 1):
+        low = group * batches_per_commit
+        rows = plan.filter(F.col("batch").between(low, low + batches_per_commit - 1))
+        rows = rows.withColumn("run", F.lit(run)).withColumn("part", F.lit(first + group))
+        for path, out in ((outbox, rows.join(vendors.withColumnRenamed("vendor_id", "record_id"), "record_id")), (new_marks, rows)):
+            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "part").parquet(path)
+    VersionedTable(spark, sub(folder, "sync_marks")).commit(old.unionByName(committed().drop("batch", "run", "part"), allowMissingColumns=True), note="sync run")
+    return committed().filter(F.col("run") == run).select("record_id", "record_type", "system", "last_sync_time", "sync_status")
 
 
 def sync_status(spark: SparkSession, root: str) -> DataFrame:
@@ -193,3 +206,11 @@ def workflow_metrics(spark: SparkSession, root: str) -> DataFrame:
 def recent_report_runs(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled report runs of the last 30 days, newest first."""
     return workflow.recent_report_runs(read_table(spark, root, "workflow_log"), AS_OF_TS, 30)
+
+
+def vendor_overlay(spark: SparkSession, root: str) -> DataFrame:
+    """Every vendor of the delivered master, and the stored vendors that it lacks, each as its source has it."""
+    columns = ["vendor_id", "vendor_name", "email", "phone", "category", "status", "risk_level", "contract_value", "rating", "join_date", "country", "source"]
+    primary = read_table(spark, root, "vendor_master").withColumnRenamed("start_date", "join_date").withColumn("source", F.lit("primary"))
+    fallback = read_table(spark, root, "stored_vendors").withColumnRenamed("name", "vendor_name").withColumn("source", F.lit("fallback"))
+    return intake.overlay_sources(primary.select(columns), fallback.select(columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.operators import reports, scorecard, spend
-from procurelens.plans.common import feeds, job_folder, sub
+from procurelens.plans.common import feeds, job_folder, sub, write_and_read
 from procurelens.sources.feeds import read_table
 
 # Report types with their source table, value column, id column and date column.
@@ -24,24 +24,31 @@ def monthly_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_totals(read_table(spark, root, "issue_tickets"), "opened_at", "financial_impact")
 
 
-def scheduled_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Summary per report type; top-ten and monthly-trend tables and a run log are written beside it."""
-    f = feeds(spark, root)
-    folder = job_folder(spark, "scheduled_report_tables")
-    summaries = []
-    for report_type, table, value, ident, date_col in REPORT_SOURCES:
-        source = f.canonical(table)
-        reports.top_rows(source, value, ident, 10).write.mode("overwrite").parquet(sub(folder, "top10", report_type))
-        reports.monthly_totals(source, date_col, value).write.mode("overwrite").parquet(sub(folder, "trend", report_type))
-        summaries.append(reports.report_summary(source, report_type, value))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    out.write.mode("overwrite").parquet(sub(folder, "summary"))
-    spark.range(1).select(
-        F.current_timestamp().alias("run_at"), F.lit("success").alias("status"), F.lit(len(REPORT_SOURCES)).alias("reports")
-    ).write.mode("append").parquet(sub(folder, "run_log"))
-    return spark.read.parquet(sub(folder, "summary"))
+def scheduled_report_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Summary per report type; top-ten and monthly-trend tables and a log of runs, failed ones too, are written beside it."""
+    folder = folder or job_folder(spark, "scheduled_report_tables")
+
+    def log(status: str, detail: str | None = None) -> None:
+        run = spark.range(1).select(F.current_timestamp().alias("run_at"), F.lit(status).alias("status"), F.lit(len(REPORT_SOURCES)).alias("reports"), F.lit(detail).cast("string").alias("detail"))
+        run.write.mode("append").parquet(sub(folder, "run_log"))
+
+    try:
+        f = feeds(spark, root)
+        summaries = []
+        for report_type, table, value, ident, date_col in REPORT_SOURCES:
+            source = f.canonical(table)
+            reports.top_rows(source, value, ident, 10).write.mode("overwrite").parquet(sub(folder, "top10", report_type))
+            reports.monthly_totals(source, date_col, value).write.mode("overwrite").parquet(sub(folder, "trend", report_type))
+            summaries.append(reports.report_summary(source, report_type, value))
+        out = summaries[0]
+        for s in summaries[1:]:
+            out = out.unionByName(s)
+        out = write_and_read(out, sub(folder, "summary"))
+    except Exception as error:
+        log("failed", str(error)[:500])
+        raise
+    log("success")
+    return out
 
 
 def quarterly_business_review(spark: SparkSession, root: str, quarter: str = "2024-Q4") -> DataFrame:
@@ -63,8 +70,10 @@ def portfolio_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def portfolio_briefs(spark: SparkSession, root: str) -> DataFrame:
-    """Executive, compliance, financial and risk briefs."""
+    """Executive, compliance, financial and risk briefs; every vendor below the compliance threshold is written beside them."""
     profile, costs = _profile_and_costs(spark, root)
+    folder = job_folder(spark, "portfolio_briefs")
+    reports.below_threshold_names(profile).write.parquet(sub(folder, "below_compliance"))
     return reports.portfolio_briefs(profile, costs)
 
 

@@ -69,13 +69,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def workspace_root(spark: SparkSession) -> str:
+    """The shared folder under which jobs write."""
+    return spark.conf.get("procurelens.workspace", None) or os.path.join(_strip_scheme(checkpoint_dir(spark)), "procurelens")
+
+
 def workspace(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
-    base = spark.conf.get("procurelens.workspace", None) or os.path.join(
-        _strip_scheme(checkpoint_dir(spark)), "procurelens"
-    )
-    path = os.path.join(base, job, uuid.uuid4().hex[:12])
-    return path
+    """A new, unique folder for one run of ``job`` under the shared workspace."""
+    return os.path.join(workspace_root(spark), job, uuid.uuid4().hex[:12])
+
+
+def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of every file under ``path``, in any store that Spark reads; none if it is absent."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(at):
+        return []
+    files, found = store.listFiles(at, True), []
+    while files.hasNext():
+        entry = files.next()
+        found.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
 
 
 def _strip_scheme(path: str) -> str:

@@ -18,6 +18,7 @@ Every other job reads the canonical rows, either lazily from the raw feeds
 
 from __future__ import annotations
 
+import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -38,8 +39,8 @@ from procurelens.functions.columns import (
     normalize_quarter,
     trim_ws,
 )
-from procurelens.session import pin_utc
-from procurelens.sources.schemas import FEED_KEYS, RAW_SCHEMAS
+from procurelens.session import pin_utc, stored_files, workspace_root
+from procurelens.sources.schemas import APPLICATION_SCHEMAS, FEED_KEYS, RAW_SCHEMAS
 
 KEPT, QUARANTINED, SUPERSEDED = "kept", "quarantined", "superseded"
 _INTERNAL = ("_fate", "_reason", "_known", "_has_file", "_winner")
@@ -59,7 +60,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     reference date) is defined in UTC, so the session time zone is pinned to UTC.
     """
     pin_utc(spark)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema((RAW_SCHEMAS | APPLICATION_SCHEMAS)[name]).parquet(table_path(root, name))
 
 
 def _out_of_range(c: str) -> Column:
@@ -98,6 +99,17 @@ def conform_vendor_master(raw: DataFrame) -> DataFrame:
     ).withColumn("_fate", F.lit(KEPT)).withColumn("_reason", F.lit(None).cast("string"))
 
 
+def _readings_with_reason(df: DataFrame) -> DataFrame:
+    """Performance rows with trimmed labels and the first fault of their own values."""
+    reason = _first_reason(
+        (F.col("metric_date").isNull(), "missing metric_date"),
+        (_out_of_range("on_time_pct"), "on_time_pct out of range"),
+        (_out_of_range("quality_score"), "quality_score out of range"),
+        (_out_of_range("defect_rate_pct"), "defect_rate_pct out of range"),
+    )
+    return df.withColumn("vendor_name", trim_ws("vendor_name")).withColumn("source", canon_label("source", PERFORMANCE_SOURCES)).withColumn("_reason", reason)
+
+
 def _known_vendors(vendors: DataFrame) -> DataFrame:
     return vendors.select("vendor_id", F.lit(True).alias("_known"))
 
@@ -105,36 +117,20 @@ def _known_vendors(vendors: DataFrame) -> DataFrame:
 def annotate_performance(raw: DataFrame, vendors: DataFrame) -> DataFrame:
     """De-duplicated performance rows with their fate (kept, quarantined, superseded) and reason.
 
-    Whether a vendor has valid file rows does not depend on repeats, so that flag
-    is computed from the raw rows (a scan and a small distinct) and the one
-    de-duplicating shuffle feeds the output directly.
+    What a row needs from its vendor (is it known, has it valid file rows) is put
+    together in one small table with a row per vendor.  The readings then take
+    part in a single join, whose hot vendors adaptive execution can split.
     """
-
-    def checked(df: DataFrame) -> DataFrame:
-        df = (
-            df.withColumn("vendor_name", trim_ws("vendor_name"))
-            .withColumn("source", canon_label("source", PERFORMANCE_SOURCES))
-            .join(_known_vendors(vendors), "vendor_id", "left")
-        )
-        reason = F.coalesce(
-            _vendor_reason(F.col("_known")),
-            _first_reason(
-                (F.col("metric_date").isNull(), "missing metric_date"),
-                (_out_of_range("on_time_pct"), "on_time_pct out of range"),
-                (_out_of_range("quality_score"), "quality_score out of range"),
-                (_out_of_range("defect_rate_pct"), "defect_rate_pct out of range"),
-            ),
-        )
-        return df.withColumn("_reason", reason)
-
     file_vendors = (
-        checked(raw)
+        _readings_with_reason(raw)
         .filter(F.col("_reason").isNull() & (F.col("source") == "file"))
         .select("vendor_id")
         .distinct()
         .withColumn("_has_file", F.lit(True))
     )
-    d = checked(raw.distinct()).join(file_vendors, "vendor_id", "left")
+    facts = _known_vendors(vendors).distinct().join(file_vendors, "vendor_id", "left")
+    d = _readings_with_reason(raw.distinct()).join(facts, "vendor_id", "left")
+    d = d.withColumn("_reason", F.coalesce(_vendor_reason(F.col("_known")), F.col("_reason")))
     fate = (
         F.when(F.col("_reason").isNotNull(), F.lit(QUARANTINED))
         .when((F.col("source") == "stored") & F.col("_has_file").isNotNull(), F.lit(SUPERSEDED))
@@ -302,11 +298,15 @@ class VendorFeeds:
         fields = [f for f in schema.fields if f.name != "fate"] + [schema["fate"]]
         return T.StructType(fields)
 
+    def rows_path(self, name: str) -> str | None:
+        """Where a feed's conformed rows are stored; None if they are computed in each plan."""
+        return os.path.join(self.canonical_root, "rows", name) if self.canonical_root else None
+
     def canonical(self, name: str) -> DataFrame:
         key = f"canonical:{name}"
         if key not in self._cache:
-            if self.canonical_root:
-                path = os.path.join(self.canonical_root, "rows", name)
+            path = self.rows_path(name)
+            if path:
                 rows = self.spark.read.schema(VendorFeeds(self.spark, self.root).rows_schema(name)).parquet(path)
                 df = rows.filter(F.col("fate") == KEPT).drop("fate", "reason")
             else:
@@ -339,6 +339,34 @@ class VendorFeeds:
         return self.canonical("vendor_outcomes")
 
 
+class StoredFeeds(VendorFeeds):
+    """Feeds that are conformed when first read and kept for as long as their files stay the same.
+
+    A feed's rows are stored under a digest of the files it is made from (path,
+    size and modification time, the vendor master's included).  New data
+    therefore gives new rows, and later sessions with the same workspace reuse
+    what is there.
+    """
+
+    def rows_path(self, name: str) -> str:
+        key = f"path:{name}"
+        if key not in self._cache:
+            parts = dict.fromkeys((name, "vendor_master"))
+            files = [stored_files(self.spark, table_path(self.root, part)) for part in parts]
+            path = os.path.join(workspace_root(self.spark), "canonical", f"{name}-{hashlib.sha256(repr(files).encode()).hexdigest()[:24]}")
+            if not stored_files(self.spark, os.path.join(path, "_SUCCESS")):
+                fate_rows(self.annotated(name)).write.mode("overwrite").partitionBy("fate").parquet(path)
+            self._cache[key] = path
+        return self._cache[key]
+
+    def store_all(self) -> None:
+        """Conform every feed now."""
+        self.rows_path("vendor_master")
+        # The other feeds are independent jobs; submitting them together keeps every core busy.
+        with ThreadPoolExecutor(max_workers=len(FEED_KEYS)) as pool:
+            list(pool.map(self.rows_path, FEED_KEYS))
+
+
 def conform_stats(feeds: VendorFeeds) -> DataFrame:
     """Row accounting per feed: rows_read = repeats_dropped + quarantined + superseded + rows_kept."""
     frames = []
@@ -382,14 +410,14 @@ def write_canonical(feeds: VendorFeeds, out_root: str) -> DataFrame:
     # The six feeds are independent jobs; submitting them together keeps every core busy.
     with ThreadPoolExecutor(max_workers=len(FEED_KEYS)) as pool:
         list(pool.map(conform, FEED_KEYS))
-    return written_stats(feeds, out_root)
+    return written_stats(VendorFeeds.from_canonical(feeds.spark, feeds.root, out_root))
 
 
-def written_stats(feeds: VendorFeeds, out_root: str) -> DataFrame:
-    """Row accounting of feeds written by ``write_canonical`` (raw counts against the written fates)."""
+def written_stats(feeds: VendorFeeds) -> DataFrame:
+    """Row accounting of feeds whose conformed rows are stored (raw counts against the written fates)."""
     frames = []
     for name in FEED_KEYS:
-        written = feeds.spark.read.schema(feeds.rows_schema(name)).parquet(os.path.join(out_root, "rows", name))
+        written = feeds.spark.read.schema(feeds.rows_schema(name)).parquet(feeds.rows_path(name))
         read = feeds.raw(name).agg(F.count(F.lit(1)).alias("rows_read"))
         fates = written.agg(
             F.count(F.lit(1)).alias("_distinct"),

@@ -94,10 +94,13 @@ def export_json(df: DataFrame, path: str) -> None:
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """A 64-bit hash of a whole row; NULL flags are mixed in so (NULL, 1) and (1, NULL) differ."""
+    """A 64-bit hash of a whole row; NULL flags are mixed in so (NULL, 1) and (1, NULL) differ, in arrays too."""
     parts = []
-    for c in df.columns:
-        parts += [F.col(f"`{c}`"), F.isnull(F.col(f"`{c}`"))]
+    for c, kind in df.dtypes:
+        value = F.col(f"`{c}`")
+        parts += [value, F.isnull(value)]
+        if kind.startswith("array<"):
+            parts += [F.size(value), F.transform(value, F.isnull)]
     return F.xxhash64(*parts)
 
 

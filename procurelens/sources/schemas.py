@@ -104,3 +104,15 @@ FEED_KEYS: dict[str, str] = {
 }
 
 ALL_TABLES = tuple(RAW_SCHEMAS)
+
+# Tables of the application itself, which are no vendor feeds.
+APPLICATION_SCHEMAS: dict[str, T.StructType] = {
+    "stored_vendors": _schema(
+        """vendor_id bigint, name string, email string, phone string, category string, status string,
+        risk_level string, contract_value money, rating double, join_date date, country string"""
+    ),
+    "ml_predictions": _schema(
+        """prediction_id bigint, vendor_id bigint, prediction_date date, risk_score double,
+        performance_forecast double, churn_prob double, model_version string"""
+    ),
+}

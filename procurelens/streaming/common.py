@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from procurelens.session import pin_utc
+from procurelens.session import pin_utc, stored_files
 from procurelens.sources.schemas import RAW_SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``folder`` (``<table>.parquet`` or ``<table>/*``)."""
+    """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet``, a file or a folder of parts, or ``<table>/*``."""
     pin_utc(spark)
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     nested = os.path.join(folder, table)
-    if os.path.isdir(nested):
+    if stored_files(spark, nested):
         return reader.load(nested)
-    return reader.option("pathGlobFilter", f"{table}.parquet").load(folder)
+    # A stream takes no single file, but it takes a pattern, which may match a file or a folder.
+    return reader.load(os.path.join(folder, f"{table}.parque[t]"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from procurelens.sources.schemas import RAW_SCHEMAS
+from procurelens.sources.schemas import APPLICATION_SCHEMAS, RAW_SCHEMAS
 
 D = dt.date
 TS = dt.datetime
@@ -42,8 +42,8 @@ def outcome(oid, vid, period, renewed=0, churned=0, escalation=0, sla=0, health=
 
 
 def write_tables(spark, folder: str, tables: dict[str, list[tuple]]) -> str:
-    """Write every table of ``RAW_SCHEMAS`` (empty unless given) as ``<folder>/<name>.parquet``."""
-    for name, schema in RAW_SCHEMAS.items():
+    """Write every declared table (empty unless given) as ``<folder>/<name>.parquet``."""
+    for name, schema in (RAW_SCHEMAS | APPLICATION_SCHEMAS).items():
         rows = tables.get(name, [])
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
     return folder

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.columns import canon_label, normalize_quarter, VENDOR_STATUSES
 from procurelens.sources.feeds import VendorFeeds, conform_stats
+from procurelens.sources.schemas import RAW_SCHEMAS
 from tests.builders import audit, fin, outcome, reading, risk, vendor, write_tables
 
 D = dt.date
@@ -103,3 +104,17 @@ def test_odd_tables_keep_the_accounting_law(spark):
     feeds = VendorFeeds.from_raw(spark, os.path.join(data_root(), "odd"))
     for row in conform_stats(feeds).collect():
         assert row.rows_read == row.repeats_dropped + row.quarantined + row.superseded + row.rows_kept
+
+
+def test_jobs_follow_changed_files_and_store_only_what_they_read(spark, tmp_path):
+    from procurelens.plans import analytics
+    from procurelens.session import stored_files, workspace_root
+
+    root = write_tables(spark, str(tmp_path), {"vendor_master": [vendor(1), vendor(2)], "audits": [audit(1, 1, dt.date(2024, 1, 5)), audit(2, 2, dt.date(2024, 1, 5))]})
+    stored = lambda: {path.split("/canonical/")[1].split("-")[0] for path, _, _ in stored_files(spark, workspace_root(spark) + "/canonical")}
+    before = stored()
+    assert analytics.upcoming_audits(spark, root) is not None
+    first = analytics.feeds(spark, root).audits.count()
+    assert stored() - before <= {"audits", "vendor_master"}
+    spark.createDataFrame([audit(1, 1, dt.date(2024, 1, 5))], RAW_SCHEMAS["audits"]).write.mode("overwrite").parquet(f"{root}/audits.parquet")
+    assert (first, analytics.feeds(spark, root).audits.count()) == (2, 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -13,9 +14,9 @@ from procurelens.operators import intake
 from procurelens.plans import operations
 from procurelens.sources import files
 from procurelens.sources.feeds import read_table
-from procurelens.sources.schemas import RAW_SCHEMAS
+from procurelens.sources.schemas import APPLICATION_SCHEMAS, RAW_SCHEMAS
 from procurelens.sources.versioned import VersionedTable
-from tests.builders import vendor, write_tables
+from tests.builders import reading, vendor, write_tables
 from tests.conftest import data_root
 
 
@@ -105,12 +106,59 @@ def test_new_vendor_requests(spark):
     assert out[13].status == "Active" and float(out[13].contract_value) == 0.0
 
 
-def test_sync_run_is_idempotent(spark, tmp_path):
-    root = os.path.join(data_root(), "sf0.001")
-    folder = str(tmp_path / "sync")
-    first = operations.record_sync_run(spark, root, folder).count()
-    second = operations.record_sync_run(spark, root, folder).count()
-    assert first > 0 and first == second
+def _sync_tables(spark, folder):
+    early, late = dt.datetime(2024, 6, 1), dt.datetime(2025, 2, 1)
+    return write_tables(spark, folder, {"vendor_master": [vendor(i, modified=late if i == 1 else early) for i in range(1, 251)]})
+
+
+def _marks(df):
+    return sorted((r.record_id, r.system) for r in df.collect())
+
+
+def test_sync_run_repeats_nothing_and_loses_nothing(spark, tmp_path):
+    root, folder = _sync_tables(spark, str(tmp_path / "feeds")), str(tmp_path / "sync")
+    first = _marks(operations.record_sync_run(spark, root, folder))
+    assert first == sorted((i, s) for i in range(1, 251) for s in ("erp", "crm"))
+    assert _marks(operations.record_sync_run(spark, root, folder)) == first
+    assert spark.read.parquet(f"{folder}/outbox").count() == 500
+    # A later run selects the record that changed after its mark.
+    assert _marks(operations.record_sync_run(spark, root, folder, "2025-01-02 00:00:00")) == [(1, "crm"), (1, "erp")]
+
+
+def test_sync_run_resumes_after_a_stop(spark, tmp_path):
+    root = _sync_tables(spark, str(tmp_path / "feeds"))
+    whole = _marks(operations.record_sync_run(spark, root, str(tmp_path / "whole"), batches_per_commit=1))
+    folder = tmp_path / "stopped"
+    # What a run leaves that stopped after delivering the last group and before marking it.
+    shutil.copytree(tmp_path / "whole" / "outbox", folder / "outbox")
+    shutil.copytree(tmp_path / "whole" / "new_marks", folder / "new_marks", ignore=shutil.ignore_patterns("part=3"))
+    assert _marks(operations.record_sync_run(spark, root, str(folder), batches_per_commit=1)) == whole
+    assert spark.read.parquet(str(folder / "outbox")).count() == len(whole)
+
+
+def test_appending_twice_repeats_no_id(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path / "feeds"), {"vendor_master": [vendor(1), vendor(2, name="Bolt")], "performance_metrics": [reading(5, 1, dt.date(2024, 1, 1))]})
+    target = str(tmp_path / "target")
+    for _ in range(2):
+        operations.append_new_vendors(spark, root, target)
+        operations.append_performance_rows(spark, root, target)
+    ids = [r.vendor_id for r in VersionedTable(spark, f"{target}/vendors").read().collect()]
+    assert sorted(ids) == [1, 2, 3, 4, 5, 6]
+    assert VersionedTable(spark, f"{target}/performance").read().count() == 1
+
+
+def test_null_array_elements_change_the_fingerprint(spark):
+    frames = [spark.createDataFrame([(v,)], "a array<string>") for v in (["x"], ["x", None], [], [None], None)]
+    assert len({files.table_fingerprint(f, "t").first().content_hash for f in frames}) == 5
+
+
+def test_overlay_keeps_the_primary_row_whole(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path), {"vendor_master": [vendor(1, email=None)]})
+    rows = [(i, "Stored", "s@x.example", None, None, "Active", None, None, None, None, None) for i in (1, 2)]
+    spark.createDataFrame(rows, APPLICATION_SCHEMAS["stored_vendors"]).write.mode("overwrite").parquet(f"{root}/stored_vendors.parquet")
+    out = {r.vendor_id: r for r in operations.vendor_overlay(spark, root).collect()}
+    assert out[1].source == "primary" and out[1].email is None
+    assert out[2].source == "fallback" and out[2].vendor_name == "Stored" and len(out) == 2
 
 
 def test_data_health_counts_rows(spark, tmp_path):

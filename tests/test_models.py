@@ -78,6 +78,17 @@ def test_forecast_follows_a_planted_trend(spark):
     assert len(short) == 1 and short.status.iloc[0] == "too_short" and short.step.iloc[0] == 0
 
 
+def test_forecasts_do_not_depend_on_the_grouping_of_series(spark):
+    months = pd.date_range("2022-01-01", periods=14, freq="MS")
+    rows = [(v, m.date(), 60.0 + v + i % 4) for v in range(7) for i, m in enumerate(months)]
+    series = spark.createDataFrame(rows, "vendor_id bigint, month date, mean_score double")
+    together = forecast.forecast_scores(series, 3).toPandas()
+    apart = pd.concat(forecast._in_groups(forecast.forecast_frame, 3, size=2)([series.toPandas()[:40], series.toPandas()[40:]]))
+    order = ["vendor_id", "step"]
+    left, right = (x.sort_values(order).reset_index(drop=True) for x in (together, apart))
+    assert np.allclose(left.forecast.astype(float), right.forecast.astype(float)) and len(left) == 21
+
+
 def test_backtest_folds_and_missing_months(spark):
     months = pd.date_range("2022-01-01", periods=14, freq="MS")
     keep = [m for i, m in enumerate(months) if i != 5]

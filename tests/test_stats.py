@@ -9,6 +9,7 @@ import pytest
 
 from procurelens.functions.distributions import chi2_sf, chi2_table, f_sf, t_two_sided
 from procurelens.operators import stats
+from procurelens.operators.performance import correlation_matrix
 
 
 @pytest.mark.parametrize(
@@ -101,3 +102,11 @@ def test_anova_matches_direct_sums(spark, tmp_path):
     assert math.isclose(row.f_stat, round(f, 3), abs_tol=1e-9)
     assert math.isclose(row.eta_squared, round(ssb / (ssb + ssw), 3), abs_tol=1e-9)
     assert row.best_category == "Advisory" and row.worst_category == "Freight"
+
+
+def test_correlations_of_constant_and_empty_columns_are_null(spark):
+    rows = [(1.0, 2.0, 5.0, None), (2.0, 4.0, 5.0, None), (3.0, 6.0, 5.0, 1.0)]
+    df = spark.createDataFrame(rows, "a double, b double, same double, empty double")
+    out = {(r.x, r.y): (r.r, r.pairs) for r in correlation_matrix(df, ["a", "b", "same", "empty"]).collect()}
+    assert len(out) == 16 and out["a", "b"] == out["b", "a"] == (1.0, 3)
+    assert out["a", "same"] == out["same", "same"] == (None, 3) and out["a", "empty"] == (None, 1)

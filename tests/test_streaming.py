@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from procurelens.operators.alerts import alert_state
 from procurelens.sources.feeds import VendorFeeds, read_table
 from procurelens.streaming import jobs
+from procurelens.streaming.common import run_available, table_stream
 from tests.conftest import data_root
 from tests.reference import assert_same_rows
 
@@ -96,3 +97,16 @@ def test_alert_state_stream_is_order_insensitive(spark, tmp_path):
     streamed = jobs.stream_alert_state(spark, dest, str(tmp_path / "run"), max_files_per_trigger=1).toPandas()
     batch = alert_state(read_table(spark, _root(), "alert_events")).select("alert_id", "status", "acknowledged_at", "resolved_at", "notified_at").toPandas()
     assert_same_rows(streamed, batch, "stream_alert_state")
+
+
+def test_a_table_may_be_a_file_or_a_folder_of_parts(spark, tmp_path):
+    audits = read_table(spark, _root(), "audits")
+    os.makedirs(tmp_path / "file")
+    audits.repartition(3).write.parquet(str(tmp_path / "folder" / "audits.parquet"))
+    audits.coalesce(1).write.parquet(str(tmp_path / "staging"))
+    (part,) = (tmp_path / "staging").glob("*.parquet")
+    os.link(part, tmp_path / "file" / "audits.parquet")
+    for kind in ("file", "folder"):
+        query = table_stream(spark, str(tmp_path / kind), "audits").writeStream.format("memory").queryName(kind).trigger(availableNow=True).start()
+        run_available(query)
+        assert spark.table(kind).count() == audits.count()
