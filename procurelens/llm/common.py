@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,7 +16,7 @@ from procurelens.session import checkpoint_dir, ship_with_tasks
 
 #: ASCII white space: the characters that separate words in every operator that counts words.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Characters that a Python task works on at once.
+#: Characters, or bytes, of text that a Python task works on at once.
 BLOCK = 1 << 20
 
 
@@ -51,17 +52,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def blocks(texts: list[str | None], size: int = BLOCK) -> Iterator[tuple[int, int]]:
-    """(from, to) of consecutive texts with about ``size`` characters together; a longer text stands alone."""
+def blocks(lengths: Sequence[int], size: int = BLOCK) -> Iterator[tuple[int, int]]:
+    """(from, to) of consecutive texts with a length of about ``size`` together; a longer text stands alone."""
     first, held = 0, 0
-    for i, text in enumerate(texts):
-        length = len(text or "")
+    for i, length in enumerate(lengths):
         if held and held + length > size:
             yield first, i
             first, held = i, 0
         held += length
-    if texts:
-        yield first, len(texts)
+    if len(lengths):
+        yield first, len(lengths)
 
 
 def map_texts(docs: DataFrame, compute: Callable[[list[str | None]], dict[str, object]], added: str, *, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -73,15 +73,17 @@ def map_texts(docs: DataFrame, compute: Callable[[list[str | None]], dict[str, o
     ship_with_tasks(__name__)
     ship_with_tasks(compute.__module__)
     made = StructType.fromDDL(added)
-    rows = docs.select(*keep, F.col(text).alias("_text"))
+    # A text that is kept anyway travels once.
+    rows = docs.select(*keep) if text in keep else docs.select(*keep, F.col(text).alias("_text"))
+    at = keep.index(text) if text in keep else len(keep)
     schema = StructType([*rows.select(*keep).schema.fields, *made.fields])
     types = to_arrow_schema(made)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(keep)).to_pylist()
-            for a, b in blocks(texts):
-                columns = compute(texts[a:b])
+            sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_pylist()
+            for a, b in blocks(sizes):
+                columns = compute(batch.column(at).slice(a, b - a).to_pylist())
                 arrays = [pa.array(columns[f.name], type=f.type) for f in types]
                 kept = [batch.column(i).slice(a, b - a) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays([*kept, *arrays], names=schema.names)

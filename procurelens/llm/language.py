@@ -72,7 +72,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 texts = texts.tolist()
-                for a, b in blocks(texts):
+                for a, b in blocks([len(t) for t in texts]):
                     stream, _ = symbols(texts[a:b], table)
                     found = np.unique(grams(stream)[stream != EDGE], return_counts=True)
                     counted[lang] = add_counts(counted[lang], found) if lang in counted else found
