@@ -10,17 +10,12 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from procurelens.llm.common import map_texts, stored
-from procurelens.session import ship_with_tasks
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,27 +52,6 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end
     return map_texts(docs, compute, made).select("doc_id", F.inline("pieces"))
 
 
-def numbered(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with the task that wrote each row and its rank there among the rows of the same length."""
-    ship_with_tasks(__name__)
-    schema = StructType([*pieces.schema.fields, StructField("task", LongType()), StructField("place", LongType())])
-    at = pieces.columns.index("length")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
-            lengths = batch.column(at).to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
-            place = np.empty(len(lengths), np.int64)
-            place[order] = np.arange(len(lengths)) - np.repeat(first, counts) + np.repeat([seen[v] for v in values.tolist()], counts)
-            for value, count in zip(values.tolist(), counts.tolist(), strict=True):
-                seen[value] += count
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), task)), pa.array(place)], names=schema.names)
-
-    return pieces.mapInArrow(run, schema)
-
-
 def best_fit_plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
     """(length, from_rank, to_rank, first_sequence, per_sequence, offset) rows that place every piece.
 
@@ -122,14 +96,16 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     which are carried along.  Sequences are filled from offset 0 without gaps.
     """
     spark = pieces.sparkSession
-    rows = stored(numbered(pieces), "pieces")
+    # The task that made a row and its number there; ranks count on from task to task.
+    rows = stored(pieces.withColumn("task", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    place = F.row_number().over(Window.partitionBy("length", "task").orderBy("row")) - 1
     counts = rows.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     bases = counts.select("length", "task", F.coalesce(before, F.lit(0)).alias("base"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = best_fit_plan(histogram, capacity)
     slots = spark.createDataFrame(plan, "length long, from_rank long, to_rank long, first_sequence long, per_sequence long, at long")
-    ranked = rows.join(bases, ["length", "task"]).withColumn("rank", F.col("base") + F.col("place"))
+    ranked = rows.withColumn("place", place).join(bases, ["length", "task"]).withColumn("rank", F.col("base") + F.col("place"))
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= from_rank and rank < to_rank")
     sequence = F.expr("first_sequence + (rank - from_rank) div per_sequence").alias("sequence_id")
     offset = F.expr("at + (rank - from_rank) % per_sequence * length").alias("offset")
