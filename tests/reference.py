@@ -11,13 +11,13 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from procurelens.sources.schemas import ALL_TABLES
+from procurelens.sources.schemas import ALL_TABLES, APPLICATION_SCHEMAS
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ALL_TABLES:
+    for name in (*ALL_TABLES, *APPLICATION_SCHEMAS):
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     df = con.execute(sql).df()
