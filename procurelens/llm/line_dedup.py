@@ -109,6 +109,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame
     texts = stored(texts, "lines")
     each = texts.select("text_key", "first_id", F.explode(F.array_distinct(F.expr("filter(lines, (x, i) -> words[i] > 0)"))).alias("line"))
     homes = each.groupBy("line").agg(F.min(F.struct("first_id", "text_key")).alias("home"), F.count("*").alias("texts")).where("texts > 1")
+    # Written first, so that the join below gets its rows straight from exchanges and a very common line can be split.
+    homes = stored(homes, "shared-lines")
     pairs = each.join(homes, "line").where("text_key <> home.text_key").select("text_key", F.col("home.text_key").alias("earlier_key")).distinct()
     earlier = texts.select(F.col("text_key").alias("earlier_key"), F.col("lines").alias("earlier_lines"))
     aligned = pairs.join(texts.select("text_key", "lines", "words"), "text_key").join(earlier, "earlier_key")
