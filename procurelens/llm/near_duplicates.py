@@ -49,13 +49,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fp): one row per document, ``fp`` being the fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``fp``: one row per document, ``fp`` being the fingerprint as a signed long."""
 
     def compute(texts: list[str | None]) -> dict[str, np.ndarray]:
         return {"fp": np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)}
 
-    return map_texts(docs, compute, "fp long")
+    return map_texts(docs, compute, "fp long", keep=keep)
 
 
 def trie_links(left: np.ndarray, right: np.ndarray, depth: int, used: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,34 +184,40 @@ def connected(links: DataFrame) -> DataFrame:
     return after.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots.select(F.col("v").alias("node"), F.col("v").alias("root")))
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """(doc_id, fp, component_id): each document with the smallest ``doc_id`` of its near-duplicate group.
 
     One row per row of ``docs``, in no order.  A document alone in its group has
     its own id.  NULL and empty texts share fingerprint 0 and are linked like
     any others; NULL ids never become a group's id unless the whole group has
-    none.  Other columns of ``docs`` are not read.
+    none.  ``keep`` names the columns of ``docs`` to carry along, ``doc_id`` among
+    them; others are not read.
     """
-    fps = stored(fingerprints(docs, shingle_words), "fingerprints")
+    fps = stored(fingerprints(docs, shingle_words, keep), "fingerprints")
     distinct = fps.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     distinct = stored(distinct, "distinct-fingerprints")
     groups = connected(hamming_links(distinct.select("fp"), max_bits))
     labelled = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     names = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = labelled.join(names, "root").select("fp", "component_id")
-    return fps.join(named, "fp").select("doc_id", "fp", "component_id")
+    return fps.join(named, "fp").select(*keep, "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    If that id occurs on several rows, one of them stays.  Rows without an id
-    cannot be told apart and all stay.
+    If that id occurs on several rows, one of the group's own stays.  Rows without
+    an id cannot be told apart and all stay.
+
+    Most documents have no near copy, so the texts are joined with the ids that
+    need a decision, not with those that stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = stored(kept, "kept-ids").select(F.col("doc_id").alias("_kept_id"), F.col("copies").alias("_copies"))
-    matched = docs.join(kept, docs["doc_id"] == kept["_kept_id"])
-    single = matched.where("_copies = 1")
-    repeated = matched.where("_copies > 1").dropDuplicates(["_kept_id"])
-    return single.unionByName(repeated).select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    groups = near_duplicate_groups(keyed, shingle_words, max_bits, ("doc_id", "text_key"))
+    ids = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_listed_id"))
+    ids = ids.agg(F.min(F.expr("if(doc_id = component_id, text_key, null)")).alias("_stays"), F.count("*").alias("_rows"))
+    listed = stored(ids.where("_stays is null or _rows > 1"), "copied-ids")
+    alone = docs.join(listed, docs["doc_id"] == listed["_listed_id"], "left_anti")
+    repeated = listed.where("_stays is not null")
+    first = docs.join(repeated, (docs["doc_id"] == repeated["_listed_id"]) & (F.xxhash64(docs["text"]) == repeated["_stays"])).dropDuplicates(["_listed_id"])
+    return alone.unionByName(first.select(*[docs[c] for c in docs.columns]))

@@ -186,6 +186,13 @@ def test_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group.tolist()))
 
 
+def test_a_repeated_id_keeps_a_row_of_its_own_group(spark):
+    copied, own = prose(1, 80), prose(2, 80)
+    docs = spark.createDataFrame([(1, copied), (5, copied), (5, own), (5, own), (7, own), (None, own)], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, own), (1, copied), (5, own)]
+
+
 def test_trie_join_finds_every_pair():
     rng = np.random.default_rng(1)
     values = np.unique(np.concatenate([rng.integers(0, 1 << 63, 300, dtype=np.uint64), *(np.uint64(77) ^ (np.uint64(1) << np.uint64(b)) for b in range(0, 64, 3))], axis=None).astype(np.uint64))
