@@ -117,6 +117,21 @@ def test_later_copies_of_passages_go(spark):
     assert out[None].text == "no id" and out[5].text == "" and out[6].text is None
 
 
+def test_passages_of_short_lines_go_whichever_document_has_them(spark):
+    rng = random.Random(5)
+    texts = ["one two three\nfirst", "four five six\nsecond", "seven eight nine\nthird", "x\none two three\nfour five six\nseven eight nine\ny", "z\none two three\nfour five six\nseven eight nine\nw"]
+    texts += ["\n".join(rng.choice(["a b c", "d e", "f g h i", "j", "k l m", ""]) for _ in range(rng.randrange(1, 14))) for _ in range(120)]
+    out = {r.doc_id: r for r in line_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert out[3].text == texts[3] and out[4].text == "z\nw"
+    seen = set()
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= 8]
+        gone = {k for a, b in runs if tuple(lines[a:b]) in seen for k in range(a, b)}
+        assert [x for x in out[i].text.split("\n") if x] == [x for k, x in enumerate(lines) if x and k not in gone]
+        seen |= {tuple(lines[a:b]) for a, b in runs}
+
+
 def test_common_blocks_match_brute_force():
     rng = random.Random(3)
     for _ in range(200):
