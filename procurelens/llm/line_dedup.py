@@ -23,6 +23,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from procurelens.llm.common import stored
 from procurelens.session import ship_with_tasks
 
+#: All characters that Unicode counts as white space.
+WHITE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
 
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs``, sorted by the first member, in which the second rises too."""
@@ -162,12 +165,12 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame
     under one id.
     """
     keyed = docs.withColumn("_key", F.xxhash64("text"))
-    source = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n", -1).alias("l"))
+    source = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(F.split("text", "\n", -1), lambda x: F.trim(x, F.lit(WHITE))).alias("l"))
     lines = source.select(
         "doc_id",
         "text_key",
-        F.transform("l", lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-        F.transform("l", lambda x: F.when(F.trim(x) == "", 0).otherwise(F.size(F.split(F.trim(x), r"\s+")))).alias("words"),
+        F.transform("l", lambda x: F.xxhash64(x)).alias("lines"),
+        F.transform("l", lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, r"\s+")))).alias("words"),
     )
     # One row per different text; its copies are settled by the first id alone.
     texts = lines.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("lines").alias("lines"), F.first("words").alias("words"))

@@ -132,6 +132,13 @@ def test_passages_of_short_lines_go_whichever_document_has_them(spark):
         seen |= {tuple(lines[a:b]) for a, b in runs}
 
 
+def test_white_space_around_lines_does_not_count(spark):
+    lines = ["one two three four", "", "five six seven eight nine"]
+    texts = ["\n".join(lines), "\r\n".join(["x", *lines, "y"]), "\n".join(["z", *("\t" + line + " \u00a0" for line in lines)])]
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert (out[0], out[1], out[2]) == (texts[0], "x\r\ny", "z")
+
+
 def test_common_blocks_match_brute_force():
     rng = random.Random(3)
     for _ in range(200):
