@@ -2,9 +2,9 @@
 
 An item may stand anywhere in a text, so it is compared with windows of its own
 length.  Windows without any five-word shingle of the item cannot be similar
-and are never formed.  Each remaining window gets a SimHash; multi-index blocks
-find every item whose fingerprint lies within the radius, and the exact
-similarity of weighted shingles decides.
+and are never formed.  Each remaining window is compared with every item that
+it shares enough shingles with to be similar at all, and the exact similarity
+of weighted shingles decides.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from procurelens.llm.common import let, stored, words_of
 
 SHINGLE = 5
-#: Bits in which fingerprints may differ, and the blocks they are cut into.
-RADIUS, BLOCKS = 15, 4
 #: Benchmark shingles up to this number are sent to every task; more are joined by a shuffle.
 MOST_SENT = 2_000_000
 
@@ -31,38 +29,21 @@ def shingles(words: Column) -> Column:
     return let(words, hashed)
 
 
-def simhash(hashes: Column) -> Column:
-    """The 64-bit SimHash of an array of hashes: a bit is set if more than half of them have it."""
-
-    def bits(hashes: Column) -> Column:
-        one = F.lit(1).cast("long")
-        ones = lambda b: F.size(F.filter(hashes, lambda h: F.getbit(h, b) == 1))
-        add = lambda f, b: F.when(2 * ones(b) > F.size(hashes), f.bitwiseOR(F.call_function("shiftleft", one, b))).otherwise(f)
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), add)
-
-    return let(hashes, bits)
-
-
-def blocks_of(fingerprint: str) -> Column:
-    """The fingerprint's parts as (block, value)."""
-    width = 64 // BLOCKS
-    return F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> named_struct('block', b, 'value', shiftrightunsigned({fingerprint}, b * {width}) & {(1 << width) - 1}L))")
+def may_reach(windows: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``windows`` and ``items`` (both with ``hashes``), among them all that reach ``similarity``.
 
+    Such a pair shares at least the part ``similarity`` of the shingles of each
+    side.  With all shingles in one fixed order, the rest of each side and one
+    more, taken from the front, therefore have a shingle in common.
+    """
 
-def within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of ``windows`` and ``items`` (both with ``fp``) whose fingerprints differ in at most ``RADIUS`` bits.
+    def front(side: DataFrame, key: str) -> DataFrame:
+        size = F.size("hashes")
+        # The small number keeps a product just above a whole number from being rounded up.
+        rest = size - F.ceil(F.lit(similarity) * size - 1e-9) + 1
+        return side.select(key, F.explode(F.array_distinct(F.slice(F.array_sort("hashes"), F.lit(1), rest.cast("int")))).alias("hash"))
 
-    Two such fingerprints differ in at most ``RADIUS // BLOCKS`` bits of some
-    block.  Items are listed under every value that near to theirs, so equality
-    of one block finds all pairs.
-    """
-    near, width = RADIUS // BLOCKS, 64 // BLOCKS
-    masks = windows.sparkSession.range(1 << width).where(F.bit_count("id") <= near).select(F.col("id").alias("mask"))
-    listed = items.select("item_id", "fp", F.inline(blocks_of("fp"))).crossJoin(F.broadcast(masks))
-    listed = listed.select("item_id", F.col("fp").alias("item_fp"), "block", F.expr("value ^ mask").alias("value"))
-    probes = windows.select("window", "fp", F.inline(blocks_of("fp")))
-    pairs = probes.join(listed, ["block", "value"]).where(F.bit_count(F.expr("fp ^ item_fp")) <= RADIUS)
-    return pairs.select("window", "item_id").distinct()
+    return front(windows, "window").join(front(items, "item_id"), "hash").select("window", "item_id").distinct()
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -86,8 +67,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     count as one document.
     """
     items = benchmark.where("item_id is not null").select("item_id", words_of(F.lower("text")).alias("words")).where(F.size("words") >= SHINGLE)
-    items = items.withColumn("hashes", shingles(F.col("words"))).withColumn("fp", simhash(F.col("hashes"))).withColumn("n", F.size("words"))
-    items = stored(items.select("item_id", "hashes", "fp", "n"), "benchmark-items")
+    items = items.withColumn("hashes", shingles(F.col("words"))).withColumn("n", F.size("words"))
+    items = stored(items.select("item_id", "hashes", "n"), "benchmark-items")
     marks = items.select("n", F.posexplode("hashes").alias("item_at", "hash")).distinct()
     marks = F.broadcast(marks) if marks.count() <= MOST_SENT else marks
     words = docs.select("doc_id", words_of(F.lower("text")).alias("words"))
@@ -97,8 +78,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     windows = stored(windows.distinct(), "benchmark-windows")
     # Copied passages give equal windows, which are compared once.
     texts = windows.select("window").distinct().withColumn("hashes", shingles(F.split("window", " ")))
-    texts = stored(texts.withColumn("fp", simhash(F.col("hashes"))).select("window", "hashes", "fp"), "window-fingerprints")
-    pairs = within_radius(texts, items).join(texts.select("window", "hashes"), "window").join(items.select("item_id", F.col("hashes").alias("item_hashes")), "item_id")
+    texts = stored(texts, "window-shingles")
+    pairs = may_reach(texts, items, similarity).join(texts, "window").join(items.select("item_id", F.col("hashes").alias("item_hashes")), "item_id")
     alike = pairs.withColumn("similarity", weighted_similarity(F.col("hashes"), F.col("item_hashes"))).where(F.col("similarity") >= similarity)
     found = windows.join(alike.select("window", "item_id", "similarity"), "window")
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("place"))).alias("best"))

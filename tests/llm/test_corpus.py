@@ -195,6 +195,26 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert decontamination.drop_contaminated(documents(spark, texts), benchmark.limit(0)).count() == 8
 
 
+def test_near_copies_of_benchmark_items_match_brute_force(spark):
+    rng = random.Random(7)
+    items = [prose(1000 + i, 104) for i in range(40)]
+    texts = []
+    for i in range(800):
+        words = items[i % 40].split()
+        for at in rng.sample(range(104), 2):
+            words[at] = f"other{i}"
+        texts.append(" ".join(words))
+
+    def count(text):
+        words = text.split()
+        return Counter(zip(*(words[k:] for k in range(5)), strict=False))
+
+    alike = [(count(text) & count(items[i % 40])).total() / (count(text) | count(items[i % 40])).total() for i, text in enumerate(texts)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_benchmark_items(documents(spark, texts), benchmark, 0.82).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 40) for i, s in enumerate(alike) if s >= 0.82}
+
+
 def test_groups_match_brute_force(spark):
     base = prose(1, 400)
     texts = [base + " " + prose(i, i % 4) for i in range(40)] + [prose(100 + i, 60) for i in range(60)] + [base, base]
