@@ -194,19 +194,17 @@ class LanguageModels:
         }
 
 
-def train(labelled: DataFrame, false_rejection: float = 0.005, calibration_rows: int = 4000) -> LanguageModels:
+def train(labelled: DataFrame, false_rejection: float = 0.005) -> LanguageModels:
     """Models of all languages in ``labelled`` (doc_id, text, lang), counted over all of its rows.
 
     A language's limit for acceptance is the cross-entropy that all but the
-    share ``false_rejection`` of its own texts stay below; it is measured on
-    about ``calibration_rows`` documents, chosen by a hash of their ids.
+    share ``false_rejection`` of its own texts stay below, measured on all rows.
     """
     models = LanguageModels.fit(count_grams(labelled).toPandas())
     if not models.langs:
         return models
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(calibration_rows)
-    sample = labelled.join(F.broadcast(chosen), "doc_id").select(F.struct("lang").alias("doc_id"), "text")
-    measured = identify_language(sample, models).where("doc_id.lang = lang")
+    own = labelled.where("text is not null and lang is not null").select(F.struct("lang").alias("doc_id"), "text")
+    measured = identify_language(own, models).where("doc_id.lang = lang")
     for lang, limit in measured.groupBy("lang").agg(F.percentile_approx("cross_entropy", 1 - false_rejection)).collect():
         models.limits[models.langs.index(lang)] = 1.05 * limit
     return models

@@ -40,6 +40,15 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert language.identify_language(docs, language.train(docs.limit(0))).where("lang is not null").isEmpty()
 
 
+def test_a_rare_language_gets_a_limit_too(spark):
+    common = spark.range(40000).selectExpr("id doc_id", "'kano rimu tavo selin' text", "'aa' lang")
+    rare = spark.createDataFrame([(50000 + i, "strecht wurgst pfliz drumk", "bb") for i in range(3)], "doc_id long, text string, lang string")
+    models = language.train(common.union(rare))
+    assert models.langs == ["aa", "bb"] and np.isfinite(models.limits).all()
+    odd = spark.createDataFrame([(1, "strecht wurgst pfliz drumk"), (2, "wqst hhrz wwpf xxgk kkdr zzpt")], "doc_id long, text string")
+    assert {r.doc_id: (r.lang, r.accepted) for r in language.identify_language(odd, models).collect()} == {1: ("bb", True), 2: ("bb", False)}
+
+
 def test_character_model_is_a_distribution():
     symbols, _ = language.symbols(["abracadabra banana"], language.symbol_table())
     keys, n = np.unique(language.grams(symbols)[symbols != language.EDGE], return_counts=True)
