@@ -21,12 +21,14 @@ from procurelens.llm.common import map_texts
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:._-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Elements whose content is not text of the page, if they are closed.
+HIDDEN = frozenset("noscript template svg iframe select button object".split())
 #: Tags inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags that hold a part of a page.
@@ -85,6 +87,24 @@ def part_of(tag: str, attributes: str, above: str) -> str:
     return above
 
 
+def hidden_parts(tokens: list[re.Match[str]]) -> dict[int, int]:
+    """First and last token of each hidden element; a closing tag belongs to the latest open one, and what stays open hides nothing."""
+    last: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in HIDDEN}
+    for i, token in enumerate(tokens):
+        name = (token.group(3) or "").lower()
+        if name not in HIDDEN:
+            continue
+        if token.group(2):
+            if opened[name]:
+                last[opened[name].pop()] = i
+        elif name == "svg" and token.group(4).endswith("/"):
+            last[i] = i
+        else:
+            opened[name].append(i)
+    return last
+
+
 def cut(html: str) -> list[Block]:
     """The blocks of a page in order; markup that is broken or left open never hides text."""
     blocks: list[Block] = []
@@ -102,15 +122,19 @@ def cut(html: str) -> list[Block]:
         linked = 0
 
     at = 0
-    for token in TOKEN.finditer(html):
+    tokens = list(TOKEN.finditer(html))
+    hidden = hidden_parts(tokens)
+    for i, token in enumerate(tokens):
         start = token.start()
+        if start < at:
+            continue
         if start > at:
             pieces.append(html[at:start])
             if in_link:
                 linked += start - at
-        at = token.end()
+        at = tokens[hidden.get(i, i)].end()
         name = token.group(3)
-        if not name:
+        if not name or i in hidden:
             continue
         name, closing = name.lower(), token.group(2)
         if name in INLINE:

@@ -90,6 +90,18 @@ def test_main_text_without_the_rest_of_the_page(spark):
     assert text[30] == "One two <b>" and text[31] == text[32] == "" and text[33] == "open tags"
 
 
+def test_only_closed_elements_hide_text():
+    def text(middle):
+        return " ".join(b.text for b in page_text.cut(f"<p>one</p>{middle}<p>two</p>"))
+
+    for shown in ("<svg-icon name=x></svg-icon>", "<button-group>", "<title-bar></title-bar>", "<svg width='1'/>", "<svg/>", "<button>", "<select><option>", "</button>", "<svg><title/><style/></svg>"):
+        assert text(shown) == "one two"
+    for hidden in ("<button>x</button>", "<svg>a<svg>b</svg>c</svg>", "<title>x</title>", "<script>if (a<b) '<p>'</script >", "<SELECT><option>x</Select>"):
+        assert text(hidden) == "one two"
+    assert text("<button><p>half</p><button>x</button>") == "one half two"
+    assert text("<script>x") == text("<!-- x") == "one"
+
+
 def test_packing_is_gapless_and_tight(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = documents(spark, [prose(i, 1 + i * 7 % 90) for i in range(120)] + ["<|endoftext|>"])
