@@ -19,14 +19,16 @@ from procurelens.llm.common import map_texts, stored
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The only special token of the vocabulary.
+END_OF_TEXT = "<|endoftext|>"
 
 
 def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """(doc_id, piece, start, length, ids): the token ids of each whole text and ``end_id``, cut to ``capacity``.
 
     ``ranks_file`` holds a byte-level vocabulary, one base64 token and its id a
-    line.  Texts have no special tokens: their spelling is ordinary text.  All
-    pieces but the first are full.  ``ids`` holds little-endian 32-bit numbers.
+    line.  ``END_OF_TEXT`` inside a text is one token, with the id after the last
+    of the file.  All pieces but the first are full.  ``ids`` holds little-endian 32-bit numbers.
     A NULL or empty text is the end mark alone.
     """
     with open(ranks_file, "rb") as lines:
@@ -39,10 +41,11 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end
             import tiktoken
 
             pairs = (line.split() for line in shared.value.splitlines())
-            encoders.append(tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs}, special_tokens={}))
+            ranks = {base64.b64decode(t): int(n) for t, n in pairs}
+            encoders.append(tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1}))
         out = []
         for text in texts:
-            ids = np.array([*encoders[0].encode_ordinary(text or ""), end_id], "<u4")
+            ids = np.array([*encoders[0].encode(text or "", allowed_special="all"), end_id], "<u4")
             first = len(ids) % capacity or capacity
             cuts = [0, *range(first, len(ids) + 1, capacity)]
             out.append([{"piece": i, "start": a, "length": b - a, "ids": ids[a:b].tobytes()} for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))])

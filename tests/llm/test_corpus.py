@@ -119,6 +119,17 @@ def test_packing_is_gapless_and_tight(spark):
     assert packing.pack(packing.tokenized_pieces(docs.limit(0), ranks)).count() == 0
 
 
+def test_ids_equal_those_of_the_vocabulary_in_its_json_form(spark):
+    import tokenizers
+
+    folder = os.environ["TOKENIZER_DIR"]
+    other = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "x  <|endoftext|>\n<|endoftext|> y", "<|endoftext |> <|endof", "it's 12\u00a0\u00e9\t\n end "]
+    pieces = packing.tokenized_pieces(documents(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pieces}
+    assert [ids[i] for i in range(len(texts))] == [[*other.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_best_fit_plan_places_every_rank_once():
     histogram = {length: random.Random(length).randrange(1, 40) for length in range(1, 33)}
     held, ranks = Counter(), Counter()
