@@ -89,3 +89,12 @@ def map_texts(docs: DataFrame, compute: Callable[[list[str | None]], dict[str, o
                 yield pa.RecordBatch.from_arrays([*kept, *arrays], names=schema.names)
 
     return rows.mapInArrow(run, schema)
+
+
+#: Turns every ASCII character that is no letter or digit into a space, and A-Z into lower case.
+TERM_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
+
+
+def read_terms(text: str | None) -> list[bytes]:
+    """The search terms of ``text``: runs of letters, digits and characters outside ASCII, as UTF-8 with A-Z in lower case."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(TERM_BYTES).split()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import credentials, decontamination, language, line_dedup, near_duplicates, packing, page_text, quality, toxicity
+from procurelens.llm import credentials, decontamination, language, lexical, line_dedup, near_duplicates, nearest, packing, page_text, quality, toxicity
 from procurelens.llm.common import held_out, read_table
 
 
@@ -76,3 +76,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for the words of every benchmark item."""
+    return lexical.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
