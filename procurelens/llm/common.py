@@ -37,6 +37,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as it takes to differ from all columns of ``df``."""
+    while name.lower() in map(str.lower, df.columns):
+        name = "_" + name
+    return name
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from; NULL where the id is NULL."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0

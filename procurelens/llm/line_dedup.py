@@ -154,17 +154,20 @@ def repeated_blocks(pairs: DataFrame, least_words: int) -> DataFrame:
     return pairs.mapInPandas(run, "text_key long, blocks array<struct<a: int, b: int>>").where("size(blocks) > 0")
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame:
-    """``docs`` with ``removed_lines``, and without the passages that an earlier document has.
+#: Values that mark the texts with an edit; texts without a mark are never moved.
+MARKS = 1 << 20
+
+
+def remove_repeated_passages(docs: DataFrame, least_words: int = 8, removed: str = "removed_lines") -> DataFrame:
+    """``docs`` without the passages that an earlier document has, and with the number of lines removed in a new column ``removed``.
 
     Documents are ordered by ``doc_id``.  A passage is one or more whole lines
     with ``least_words`` words or more in total; white space around a line does
     not count, and an empty line next to a passage may stay.  The first document with a passage keeps it.  A later copy of a
     whole text loses all of its lines.  No row is dropped: a text may end up
     empty.  Rows with a NULL id or text stay as they are, and so do equal texts
-    under one id.
+    under one id.  Other columns may have any name but ``removed``.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
     source = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(F.split("text", "\n", -1), lambda x: F.trim(x, F.lit(WHITE))).alias("l"))
     lines = source.select(
         "doc_id",
@@ -185,10 +188,19 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame
     found = repeated_blocks(aligned.select("text_key", "lines", "words", "earlier_lines"), least_words)
     blocks = found.groupBy("text_key").agg(F.flatten(F.collect_list("blocks")).alias("_blocks"))
     copied = texts.where("first_id < last_id and aggregate(words, 0, (n, x) -> n + x) >= " + str(int(least_words)))
-    edits = stored(copied.select("text_key", "first_id").join(blocks, "text_key", "full").select(F.col("text_key").alias("_key"), F.col("first_id").alias("_first_id"), "_blocks"), "repeated-lines")
-    joined = keyed.join(edits, "_key", "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.exists("_blocks", lambda b: (b["a"] <= i) & (i < b["b"])))
-    text = F.when(F.col("doc_id") > F.col("_first_id"), F.lit("")).when(F.col("_blocks").isNotNull() & F.col("doc_id").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
-    count = F.size(F.split("text", "\n", -1))
-    removed = F.when(F.col("doc_id") > F.col("_first_id"), count).when(F.col("_blocks").isNotNull() & F.col("doc_id").isNotNull(), count - F.size(kept)).otherwise(0)
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.alias("removed_lines"))
+    edits = stored(copied.select("text_key", "first_id").join(blocks, "text_key", "full"), "repeated-lines")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))
+    # At most MARKS rows at any size of the corpus.
+    marks = F.broadcast(edits.select(F.pmod("text_key", F.lit(MARKS)).alias("mark")).distinct())
+    marked = F.pmod("text_key", F.lit(MARKS)) == F.col("mark")
+    # The edits grow with the corpus, so they are never broadcast.
+    edited = rows.join(marks, marked, "left_semi").join(edits.hint("merge"), "text_key", "left")
+    whole, text = F.col("doc.doc_id") > F.col("first_id"), F.col("doc.text")
+    lines = F.split(text, "\n", -1)
+    kept = F.filter(lines, lambda line, i: ~F.exists("_blocks", lambda b: (b["a"] <= i) & (i < b["b"])))
+    some = F.col("_blocks").isNotNull() & F.col("doc.doc_id").isNotNull()
+    new = F.when(whole, F.lit("")).when(some, F.array_join(kept, "\n")).otherwise(text)
+    gone = F.when(whole, F.size(lines)).when(some, F.size(lines) - F.size(kept)).otherwise(0)
+    edited = edited.select(F.col("doc").withField("text", new).alias("doc"), gone.alias("gone"))
+    out = edited.unionByName(rows.join(marks, marked, "left_anti").select("doc", F.lit(0).alias("gone")))
+    return out.select("doc.*", F.col("gone").alias(removed))

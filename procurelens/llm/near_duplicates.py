@@ -218,6 +218,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ids = ids.agg(F.min(F.expr("if(doc_id = component_id, text_key, null)")).alias("_stays"), F.count("*").alias("_rows"))
     listed = stored(ids.where("_stays is null or _rows > 1"), "copied-ids")
     alone = docs.join(listed, docs["doc_id"] == listed["_listed_id"], "left_anti")
-    repeated = listed.where("_stays is not null")
-    first = docs.join(repeated, (docs["doc_id"] == repeated["_listed_id"]) & (F.xxhash64(docs["text"]) == repeated["_stays"])).dropDuplicates(["_listed_id"])
-    return alone.unionByName(first.select(*[docs[c] for c in docs.columns]))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_listed_id"), F.xxhash64("text").alias("_stays"))
+    first = rows.join(listed.where("_stays is not null").select("_listed_id", "_stays"), ["_listed_id", "_stays"]).dropDuplicates(["_listed_id"])
+    return alone.unionByName(first.select("doc.*"))

@@ -156,10 +156,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, least: float = 0.5) ->
     return map_texts(docs, compute, "score double, sentences array<struct<start: bigint, `end`: bigint, score: double>>")
 
 
-def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with the column ``toxicity``: the score of each whole text."""
+def with_scores(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with the score of each whole text in a new column ``name``."""
 
     def compute(texts: list[str | None]) -> dict[str, list]:
-        return {"toxicity": [model.score(t, 2.0)[0] for t in texts]}
+        return {name: [model.score(t, 2.0)[0] for t in texts]}
 
-    return map_texts(docs, compute, "toxicity double", keep=tuple(docs.columns))
+    return map_texts(docs, compute, f"`{name}` double", keep=tuple(docs.columns))
