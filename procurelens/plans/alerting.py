@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import alerts, scorecard
+from procurelens.operators import alerts, reviews, scorecard
 from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
 from procurelens.sources.feeds import read_table
 
@@ -56,3 +56,8 @@ def metric_change_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Latest against previous value per vendor for performance, compliance and risk, with change, gap to threshold and severity."""
     f = feeds(spark, root)
     return alerts.metric_change_alerts(f.performance, f.audits, f.risk)
+
+
+def alert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How often each kind of alert was followed by trouble with the vendor."""
+    return reviews.alert_outcomes(_state(spark, root), feeds(spark, root).outcomes)

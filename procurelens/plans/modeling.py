@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import anomaly, churn, forecast, performance, regression, scorecard, segments
+from procurelens.operators import anomaly, churn, forecast, performance, regression, reviews, scorecard, segments
 from procurelens.plans.common import AS_OF, feeds, job_folder, lasting_folder, sub, write_and_read
 from procurelens.session import stored_files
 from procurelens.sources.feeds import read_table, table_path
@@ -80,8 +80,7 @@ def prediction_log(spark: SparkSession, root: str, log: str | None = None) -> Da
     columns = ["prediction_id", "vendor_id", "prediction_date", "model_version", "churn_prob", "risk_score", "performance_forecast"]
     delivered = read_table(spark, root, "ml_predictions").select(columns).dropDuplicates(["prediction_id"])
     table = VersionedTable(spark, log or lasting_folder(spark, "prediction_log", root))
-    logged = table.read()
-    table.commit(delivered if logged is None else logged.unionByName(delivered.join(logged.select("prediction_id"), "prediction_id", "left_anti")), note="predictions")
+    table.append_new(delivered, "prediction_id", note="predictions")
     vendors = feeds(spark, root).vendors.select("vendor_id", "vendor_name", "category", "risk_level").dropDuplicates(["vendor_id"])
     out = table.read().join(vendors, "vendor_id")
     return out.select("prediction_id", "vendor_id", "vendor_name", "category", "risk_level", *columns[2:]).orderBy(F.desc("prediction_date"), "prediction_id")
@@ -168,3 +167,8 @@ def read_prediction_log(spark: SparkSession, log_path: str, vendors: DataFrame)
     return log.join(vendors.select("vendor_id", "vendor_name", "category"), "vendor_id", "inner").orderBy(
         F.col("prediction_date").desc(), F.col("churn_probability").desc(), "vendor_id"
     )
+
+
+def churn_prediction_review(spark: SparkSession, root: str) -> DataFrame:
+    """How past churn predictions compare with what happened next, per model version and quarter."""
+    return reviews.churn_prediction_review(read_table(spark, root, "ml_predictions"), feeds(spark, root).outcomes)

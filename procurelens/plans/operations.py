@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import intake, sync, workflow
-from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
+from procurelens.operators import duplicates, intake, reviews, sync, workflow
+from procurelens.plans.common import AS_OF, feeds, job_folder, lasting_folder, sub, write_and_read
 from procurelens.session import stored_files
 from procurelens.sources import files
 from procurelens.sources.feeds import StoredFeeds, VendorFeeds, read_table, table_path, write_canonical, written_stats
 from procurelens.sources.schemas import ALL_TABLES
-from procurelens.sources.versioned import VersionedTable
+from procurelens.sources.versioned import TableChanged, VersionedTable
 
 AS_OF_TS = "2025-01-01 00:00:00"
 
@@ -38,21 +40,29 @@ def import_replace_table(spark: SparkSession, root: str, target: str | None = No
 
 
 def append_new_vendors(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Re-submit every vendor as a new request; append accepted ones and write rejects with reasons."""
+    """Re-submit every vendor as a new request; append accepted ones and write rejects with reasons.
+
+    New ids start above those of the table that the vendors go to.  If another
+    writer adds vendors meanwhile, the ids are given out again.
+    """
     existing = read_table(spark, root, "vendor_master")
     requests = existing.withColumnRenamed("vendor_id", "request_id")
     folder = target or job_folder(spark, "vendor_table")
     table = VersionedTable(spark, sub(folder, "vendors"))
-    stored = table.read()
-    current = existing if stored is None else stored
-    # New ids start above those of the table that the vendors go to, so a later run repeats none.
-    checked = write_and_read(intake.validate_new_vendors(requests, current, AS_OF), sub(job_folder(spark, "append_new_vendors"), "requests"))
-    accepted = checked.filter(F.col("accepted")).select(
-        F.col("new_vendor_id").alias("vendor_id"),
-        *[c for c in existing.columns if c not in ("vendor_id", "last_modified")],
-        F.lit(None).cast("timestamp").alias("last_modified"),
-    )
-    table.commit(current.unionByName(accepted.select(*existing.columns)), note="append new vendors")
+    if table.current_version() is None:
+        with suppress(TableChanged):
+            table.commit(existing, note="delivered vendors", after=0)
+    while True:
+        seen = table.current_version()
+        checked = write_and_read(intake.validate_new_vendors(requests, table.read(seen), AS_OF), sub(job_folder(spark, "append_new_vendors"), "requests"))
+        accepted = checked.filter(F.col("accepted")).select(
+            F.col("new_vendor_id").alias("vendor_id"),
+            *[c for c in existing.columns if c not in ("vendor_id", "last_modified")],
+            F.lit(None).cast("timestamp").alias("last_modified"),
+        )
+        with suppress(TableChanged):
+            table.append(accepted.select(*existing.columns), note="append new vendors", after=seen)
+            break
     checked.filter(~F.col("accepted")).write.mode("overwrite").parquet(sub(folder, "rejected_requests"))
     return checked.select(
         "request_id", "accepted", "reason", "new_vendor_id", "vendor_name", "category", "status",
@@ -70,9 +80,7 @@ def append_performance_rows(spark: SparkSession, root: str, target: str | None =
     folder = target or job_folder(spark, "append_performance_rows")
     checked = write_and_read(checked, sub(job_folder(spark, "append_performance_rows"), "submissions"))
     accepted = checked.filter(F.col("reason").isNull()).drop("reason")
-    table = VersionedTable(spark, sub(folder, "performance"))
-    stored = table.read()
-    table.commit(accepted if stored is None else stored.unionByName(accepted.join(stored.select("metric_id"), "metric_id", "left_anti")), note="submitted readings")
+    VersionedTable(spark, sub(folder, "performance")).append_new(accepted, "metric_id", note="submitted readings")
     checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(sub(folder, "rejected"))
     return accepted
 
@@ -117,9 +125,10 @@ def record_sync_run(
     Batches are delivered in groups.  A group goes to its own partition of the
     outbox and then to the same partition of the marks, which commits it.  After
     a stop the first uncommitted group is planned again and replaces what it had
-    delivered; a later run selects against all marks, old and new.
+    delivered; a later run selects against all marks, old and new.  ``folder`` is
+    a lasting one, by default in the shared workspace.
     """
-    folder = folder or job_folder(spark, "record_sync_run")
+    folder = folder or lasting_folder(spark, "record_sync_run", root)
     outbox, new_marks = sub(folder, "outbox"), sub(folder, "new_marks")
     schema = "record_id long, record_type string, system string, last_sync_time timestamp, sync_status string, batch long, run string, part int"
 
@@ -160,7 +169,7 @@ def snapshot_verification(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot the tables, then verify every copy against the manifest."""
     path = job_folder(spark, "snapshot_verification")
     table_snapshot(spark, root, path)
-    return files.verify_snapshot(spark, path, VENDOR_TABLES)
+    return files.verify_snapshot(spark, path)
 
 
 def data_health(spark: SparkSession, root: str) -> DataFrame:
@@ -214,3 +223,44 @@ def vendor_overlay(spark: SparkSession, root: str) -> DataFrame:
     primary = read_table(spark, root, "vendor_master").withColumnRenamed("start_date", "join_date").withColumn("source", F.lit("primary"))
     fallback = read_table(spark, root, "stored_vendors").withColumnRenamed("name", "vendor_name").withColumn("source", F.lit("fallback"))
     return intake.overlay_sources(primary.select(columns), fallback.select(columns))
+
+
+def duplicate_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors registered more than once, in the delivered master or the stored table, by group."""
+    return duplicates.duplicate_vendors(vendor_overlay(spark, root))
+
+
+FACT_TABLES = ("performance_metrics", "financials", "risk_assessments", "audits", "vendor_outcomes")
+
+
+def merge_duplicate_vendors(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge each group of duplicates into one vendor; writes the merged list, the fact tables under the surviving ids, and a map of ids."""
+    folder = target or job_folder(spark, "merge_duplicate_vendors")
+    vendors = vendor_overlay(spark, root)
+    survivors = write_and_read(duplicates.surviving_ids(vendors), sub(folder, "surviving_ids"))
+    moved = {name: write_and_read(duplicates.under_surviving_ids(read_table(spark, root, name).distinct(), survivors), sub(folder, name)) for name in FACT_TABLES}
+    counts = duplicates.fact_counts({name: read_table(spark, root, name) for name in moved}).join(survivors, "vendor_id").groupBy("surviving_id").agg(F.sum("fact_rows").alias("fact_rows"))
+    merged = duplicates.merged_vendors(vendors, survivors).join(counts.withColumnRenamed("surviving_id", "vendor_id"), "vendor_id", "left").drop("source")
+    columns = ["vendor_id", "merged_ids", "vendor_name", "email", "phone", "category", "status", "risk_level", "contract_value", "rating", "join_date", "country"]
+    return write_and_read(merged.select(*columns, F.coalesce("fact_rows", F.lit(0)).cast("long").alias("fact_rows")), sub(folder, "vendors"))
+
+
+def shadowed_vendor_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Fields in which the stored vendor table disagrees with the delivered master that hides it."""
+    fields = ["vendor_id", "vendor_name", "email", "phone", "category", "status", "risk_level", "contract_value", "rating", "join_date", "country"]
+    delivered = read_table(spark, root, "vendor_master").withColumnRenamed("start_date", "join_date")
+    stored = read_table(spark, root, "stored_vendors").withColumnRenamed("name", "vendor_name")
+    return duplicates.shadowed_edits(delivered.select(fields), stored.select(fields))
+
+
+def review_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Each performance review with its vendor's mean score in the 90 days before and after."""
+    f = feeds(spark, root)
+    cases = reviews.review_cases(read_table(spark, root, "workflow_log")).join(f.vendors.select("vendor_id").distinct(), "vendor_id", "left_semi")
+    out = reviews.review_impact(cases, f.performance)
+    return out.select("case_id", "vendor_id", "decision", "opened_on", "closed_on", "score_before", "score_after", "improvement_pct", "target_met")
+
+
+def issue_sla_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly service report on issues by severity level."""
+    return reviews.issue_sla_report(read_table(spark, root, "issue_tickets"), AS_OF_TS)

@@ -70,8 +70,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace_root(spark: SparkSession) -> str:
-    """The shared folder under which jobs write."""
-    return spark.conf.get("procurelens.workspace", None) or os.path.join(_strip_scheme(checkpoint_dir(spark)), "procurelens")
+    """The shared folder under which jobs write, the same for all sessions with one checkpoint folder."""
+    own = spark.conf.get("procurelens.workspace", None)
+    # Spark gives each session a new folder inside the checkpoint folder that was set.
+    return own or os.path.join(os.path.dirname(_strip_scheme(checkpoint_dir(spark)).rstrip("/")), "procurelens")
 
 
 def workspace(spark: SparkSession, job: str) -> str:
@@ -92,6 +94,14 @@ def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in ``path``, without hidden ones."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at)
+    names = [entry.getPath().getName() for entry in found if entry.isDirectory()]
+    return sorted(name for name in names if name[0] not in "._")
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 

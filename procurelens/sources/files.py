@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from procurelens.session import subfolders
 from procurelens.sources.schemas import RAW_SCHEMAS
 
 # Accepted alternative column names of incoming files, matched after lower-casing
@@ -136,15 +137,16 @@ def snapshot_tables(tables: Mapping[str, DataFrame], path: str, codec: str = "zs
     return manifest.sparkSession.read.parquet(os.path.join(path, "_manifest"))
 
 
-def verify_snapshot(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def verify_snapshot(spark: SparkSession, path: str, names: Sequence[str] = ()) -> DataFrame:
     """Recompute every copied table's fingerprint and compare with the manifest.
 
-    status: ok, changed (count or fingerprint differs), missing (in the manifest,
-    copy absent) or extra (copy present, not in the manifest).
+    Covers every table in the snapshot's folder, and ``names`` besides.  status:
+    ok, changed (count or fingerprint differs), missing (in the manifest, copy
+    absent) or extra (copy present, not in the manifest).
     """
     manifest = spark.read.parquet(os.path.join(path, "_manifest"))
     frames = []
-    for name in names:
+    for name in sorted({*subfolders(spark, path), *names}):
         try:
             copy = spark.read.parquet(os.path.join(path, name))
         except AnalysisException:

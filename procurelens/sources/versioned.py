@@ -1,60 +1,113 @@
-"""Versioned Parquet tables: immutable version folders plus an append-only commit log.
+"""Stored Parquet tables with a log of numbered commits.
 
-Writers never overwrite what readers may be reading: each change is written to a
-new ``v=<n>`` folder and becomes visible only when a row is appended to the
-``_commits`` log.  Readers resolve the newest committed version, so they see
-either the old or the new table, never a mix.  A failed write leaves an
-uncommitted folder that no reader ever resolves.
+Rows are written to part folders that never change.  A commit adds one part to
+the table or replaces all parts by a new one.  It becomes visible when a small
+log entry with the next free number appears; creating that entry fails if
+another writer was faster, so no two commits share a number and none is lost.
+Readers see the parts of the newest commit that they find, never half of one.  A
+writer that stops before its log entry leaves a part that no reader looks at.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from procurelens.session import stored_files
+
+ENTRY = "version long, kind string, part string, rows long, committed_at timestamp, note string"
+
+
+class TableChanged(RuntimeError):
+    """Another writer has committed since the version that a change was based on."""
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with its whole content at once; false if it exists already."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    at = hadoop.Path(path)
+    draft = hadoop.Path(at.getParent(), f".{at.getName()}-{uuid.uuid4().hex}")
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = store.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if store.getUri().getScheme() != "file":
+        # A rename never replaces a file there.
+        return not store.exists(at) and store.rename(draft, at)
+    # A local rename would replace the other writer's file; a link never does.
+    try:
+        os.link(draft.toUri().getPath(), at.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.log_path = os.path.join(path, "_commits")
+        self.log_path = os.path.join(path, "_log")
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
+        """The log, one row per commit; None for a table that was never written."""
+        if not any(path.endswith(".json") for path, _, _ in stored_files(self.spark, self.log_path)):
             return None
+        return self.spark.read.schema(ENTRY).json(self.log_path)
 
     def current_version(self) -> int | None:
+        log = self.commits()
+        return None if log is None else log.selectExpr("max(version)").first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table as it was after commit ``version``, by default the newest; None before the first commit."""
         log = self.commits()
         if log is None:
             return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        entries = [r for r in sorted(log.collect(), key=lambda r: r.version) if version is None or r.version <= version]
+        parts: list[str] = []
+        for entry in entries:
+            parts = [*(parts if entry.kind == "append" else []), entry.part]
+        return self.spark.read.parquet(*[os.path.join(self.path, "parts", part) for part in parts]) if parts else None
 
-    def version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"v={version}")
+    def commit(self, df: DataFrame, note: str = "", after: int | None = None) -> int:
+        """Replace the table's content by ``df``; returns the new version number."""
+        return self._add("replace", df, note, after)
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.current_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self.version_path(v))
-
-    def commit(self, df: DataFrame, note: str = "") -> int:
-        """Write ``df`` as the next version and commit it; returns the version number."""
-        v = (self.current_version() or 0) + 1
-        target = self.version_path(v)
-        df.write.mode("overwrite").parquet(target)
-        rows = self.spark.read.parquet(target).count()
-        entry = self.spark.range(1).select(
-            F.lit(v).cast("long").alias("version"),
-            F.lit(rows).cast("long").alias("rows"),
-            F.current_timestamp().alias("committed_at"),
-            F.lit(note).alias("note"),
-        )
-        entry.write.mode("append").parquet(self.log_path)
-        return v
+    def append(self, df: DataFrame, note: str = "", after: int | None = None) -> int:
+        """Add the rows of ``df`` without touching those that are there; returns the new version number.
+
+        With ``after`` the commit must directly follow that version, otherwise
+        ``TableChanged`` is raised.
+        """
+        return self._add("append", df, note, after)
+
+    def append_new(self, df: DataFrame, key: str, note: str = "") -> None:
+        """Add the rows of ``df`` whose ``key`` the table lacks, rows of writers that come in between included."""
+        while True:
+            seen = self.current_version() or 0
+            new = df.join(self.read(seen).select(key), key, "left_anti").select(df.columns) if seen else df
+            if seen and new.isEmpty():
+                return
+            try:
+                self.append(new, note, after=seen)
+                return
+            except TableChanged:
+                continue
+
+    def _add(self, kind: str, df: DataFrame, note: str, after: int | None) -> int:
+        part = uuid.uuid4().hex
+        folder = os.path.join(self.path, "parts", part)
+        df.write.parquet(folder)
+        rows = self.spark.read.parquet(folder).count()
+        version = ((self.current_version() or 0) if after is None else after) + 1
+        while True:
+            entry = {"version": version, "kind": kind, "part": part, "rows": rows, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "note": note}
+            if create_file(self.spark, os.path.join(self.log_path, f"{version:012d}.json"), json.dumps(entry)):
+                return version
+            if after is not None:
+                raise TableChanged(f"{self.path} has changed since version {after}")
+            version += 1
