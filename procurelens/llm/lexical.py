@@ -25,7 +25,7 @@ from procurelens.session import ship_with_tasks
 
 #: Query terms that a task holds at once, about; more queries are searched for in turns.
 TERMS_AT_ONCE = 1_000_000
-#: Documents that are ranked first, to know early what a score must reach.
+#: Documents that are ranked first, about, to know early what a score must reach.
 FIRST_LOOK = 5_000
 #: Terms of documents that a task compares at once, and documents in a bucket.
 BLOCK = 4_000_000
@@ -176,16 +176,17 @@ def search_documents(docs: DataFrame, items: DataFrame, count: int = 50) -> Data
         part = split.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).groupBy("item_id").agg(F.collect_list("term").alias("terms")).collect()
         numbers = {term: i for i, term in enumerate(sorted({bytes(t) for r in part for t in r.terms}))}
         vectors = stored(term_vectors(docs, numbers), "term-vectors")
-        documents, total = vectors.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+        documents, total, rows = vectors.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         if not documents:
             break
+        least = vectors.agg(F.percentile_approx(F.size("terms"), max(0.0, 1 - FIRST_LOOK / rows))).first()[0]
         holding = np.zeros(len(numbers), np.int64)
         for row in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
             holding[row["term"]] = row["count"]
         weight = weights(documents, holding)
         wanted = [np.array([numbers[bytes(t)] for t in r.terms], np.int64) for r in part]
         # The 50th best of any documents is a score that the 50th best of all reaches.
-        longest = vectors.orderBy(F.desc(F.size("terms"))).limit(FIRST_LOOK)
+        longest = vectors.where(F.size("terms") >= least)
         first = ranked(search(longest, wanted, weight, documents, total, np.zeros(len(part), np.int64), count), "item", count)
         start = np.zeros(len(part), np.int64)
         for row in first.where(F.col("rank") == count).select("item", "score").collect():
