@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.columns import period_of, round_half_up
 from procurelens.operators.sequence import exact_quantiles, latest_by, ordered_sequence
-from procurelens.operators.workflow import issue_classification
+from procurelens.operators.workflow import with_deadlines
 
 
 def review_cases(workflow_log: DataFrame) -> DataFrame:
@@ -93,9 +93,8 @@ def issue_sla_report(issues: DataFrame, as_of: str) -> DataFrame:
     """Per month and severity level: issues answered and resolved in time or too late, and the median hours to resolve."""
     now = F.to_timestamp(F.lit(as_of))
     keys = ["month", "level"]
-    rows = issues.join(issue_classification(issues).select("issue_id", "level", "respond_by", "resolve_by"), "issue_id")
     hours = (F.unix_micros("resolved_at") - F.unix_micros("opened_at")) / 3.6e9
-    rows = rows.withColumn("month", F.to_date(F.date_trunc("month", "opened_at"))).withColumn("hours", hours)
+    rows = with_deadlines(issues).withColumn("month", F.to_date(F.date_trunc("month", "opened_at"))).withColumn("hours", hours)
 
     def in_time(done: str, by: str) -> Column:
         return F.count_if(F.col(done) <= F.col(by))

@@ -174,19 +174,20 @@ def risk_review_queue(
         0.45 * _z("overall_risk") + 0.30 * (100 - _z("avg_performance")) + 0.25 * (100 - _z("compliance_score")), 1
     )
     comps = latest_by(
-        risk, ["vendor_id"], list(RISK_ORDER), ["financial_risk", "operational_risk", "compliance_risk", "mitigation_status"]
+        risk, ["vendor_id"], list(RISK_ORDER), ["financial_risk", "operational_risk", "compliance_risk", "mitigation_status", "overall_risk"]
     )
+    # The profile's overall risk is that of the latest assessments too, so they tell whether every vendor lacks one.
+    all_null = comps.agg((F.count("overall_risk") == 0).alias("__all_null"))
     audit = latest_audit(audits, ["compliance_status", "next_audit_date"]).select("vendor_id", "compliance_status", "next_audit_date")
     fin = financials.groupBy("vendor_id").agg(
         F.avg("payment_days").alias("payment_days_avg"), F.sum("overdue_invoices").alias("overdue_total")
     )
     out = (
         profile.withColumn("priority_score", priority)
-        .join(comps, "vendor_id", "left")
+        .join(comps.drop("overall_risk"), "vendor_id", "left")
         .join(audit, "vendor_id", "left")
         .join(fin, "vendor_id", "left")
     )
-    all_null = out.agg((F.count("overall_risk") == 0).alias("__all_null"))
     out = out.crossJoin(all_null)
     backfill = round_half_up(0.40 * _z("financial_risk") + 0.35 * _z("operational_risk") + 0.25 * _z("compliance_risk"), 1)
     overall = F.when(F.col("__all_null"), backfill).otherwise(F.col("overall_risk"))

@@ -114,6 +114,33 @@ def with_previous(
     return null_safe_join(seq, prev, [*keys, seq_name], how="left")
 
 
+def trailing_mean(df: DataFrame, key: str, order: Sequence[str], value: str, name: str, rows: int) -> DataFrame:
+    """Add ``name``: the mean of ``value`` over each row and the ``rows - 1`` before it in its group, NULLs skipped.
+
+    ``order`` must make rows unique within a group.  Rows are sorted over all
+    tasks, so a large group lies in several blocks, and means are taken inside
+    each block.  Only the first rows of a block also need rows of earlier
+    blocks; for these the outermost rows of all blocks, a few each, are put in
+    order once more.
+    """
+    checkpoint_dir(df.sparkSession)
+    spread = df.repartitionByRange(_partitions(df, None), key, *order).withColumn(_BLOCK, F.spark_partition_id()).checkpoint()
+    block = Window.partitionBy(_BLOCK, key)
+    span = 1 - rows
+    inside = spread.withColumns({
+        name: F.avg(value).over(block.orderBy(*order).rowsBetween(span, 0)),
+        "__from_start": F.row_number().over(block.orderBy(*order)),
+        "__to_end": F.count(F.lit(1)).over(block.orderBy(*order).rowsBetween(1, rows)),
+    })
+    # A group in several blocks fills those in between, so there are fewer such groups than blocks.
+    split = spread.select(_BLOCK, key).distinct().groupBy(key).agg(F.min(_BLOCK).alias("__first_block"), F.max(_BLOCK).alias("__last_block")).where("__first_block < __last_block")
+    marked = inside.join(F.broadcast(split), key, "left")
+    early = F.coalesce((F.col("__from_start") < rows) & (F.col(_BLOCK) > F.col("__first_block")), F.lit(False))
+    edges = marked.where(F.col("__first_block").isNotNull() & ((F.col("__from_start") < rows) | (F.col("__to_end") < rows - 1)))
+    joined = edges.withColumn(name, F.avg(value).over(Window.partitionBy(key).orderBy(*order).rowsBetween(span, 0))).where(early)
+    return marked.where(~early).unionByName(joined).select(*df.columns, name)
+
+
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """The row with the greatest ``order`` per ``keys`` group, via a map-side-combined ``max_by``."""
     columns = [c for c in (columns or df.columns) if c not in keys]

@@ -37,25 +37,21 @@ def _hours_for(level: Column, index: int) -> Column:
     return expr.cast("int")
 
 
+def with_deadlines(issues: DataFrame) -> DataFrame:
+    """``issues`` with their level, response and resolution hours and deadlines."""
+    hours = issues.withColumn("level", issue_level()).withColumns({"respond_hours": _hours_for(F.col("level"), 0), "resolve_hours": _hours_for(F.col("level"), 1)})
+    return hours.withColumns({f"{step}_by": F.col("opened_at") + F.make_dt_interval(hours=F.col(f"{step}_hours")) for step in ("respond", "resolve")})
+
+
 def issue_classification(issues: DataFrame) -> DataFrame:
     """Level, response and resolution hours and deadlines per issue."""
-    out = issues.withColumn("level", issue_level())
-    respond, resolve = _hours_for(F.col("level"), 0), _hours_for(F.col("level"), 1)
-    return out.select(
-        "issue_id",
-        "level",
-        respond.alias("respond_hours"),
-        resolve.alias("resolve_hours"),
-        (F.col("opened_at") + F.make_dt_interval(hours=respond)).alias("respond_by"),
-        (F.col("opened_at") + F.make_dt_interval(hours=resolve)).alias("resolve_by"),
-    )
+    return with_deadlines(issues).select("issue_id", "level", "respond_hours", "resolve_hours", "respond_by", "resolve_by")
 
 
 def issue_escalations(issues: DataFrame, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Issues that are critical, high-impact, late in response or open over 24 hours, with a level 1-4."""
     now = F.to_timestamp(F.lit(as_of))
-    classified = issue_classification(issues).select("issue_id", "level", "respond_by")
-    rows = issues.join(classified, "issue_id")
+    rows = with_deadlines(issues)
     status = F.lower(trim_ws("status"))
     is_open = ~status.isin("resolved", "closed")
     missed = F.when(F.col("responded_at").isNotNull(), F.col("responded_at") > F.col("respond_by")).otherwise(now > F.col("respond_by"))

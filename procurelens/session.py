@@ -102,6 +102,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if name[0] not in "._")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a folder that the caller has written itself."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from procurelens.session import pin_utc, stored_files
+from procurelens.session import delete_folder, pin_utc, stored_files
 from procurelens.sources.schemas import RAW_SCHEMAS
 
 
@@ -50,3 +51,55 @@ def run_available(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+class PartitionedTarget:
+    """A stored table that micro-batches change, rewritten one partition at a time.
+
+    ``part`` is a text expression with few values, such as a row's month.  A
+    batch writes new versions of the partitions that it touches to a folder of
+    its own and then logs their names, which makes them current.  A replayed batch
+    starts from the versions before it and overwrites itself, so any batching
+    or restart gives the same table.  Versions that this object wrote are deleted
+    once two later batches no longer needed them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column):
+        self.spark, self.schema, self.part = spark, schema, part
+        self.rows, self.log = os.path.join(folder, "rows"), os.path.join(folder, "log")
+        self.written: set[str] = set()
+
+    def versions(self, before: int | None = None) -> dict[str, int]:
+        """The batch that wrote the current version of each partition, as seen by batch ``before``."""
+        log = read_batches(self.spark, self.log, "part string")
+        log = log if before is None else log.where(F.col("batch_id") < before)
+        return {r.part: r.last for r in log.groupBy("part").agg(F.max("batch_id").alias("last")).collect()}
+
+    def _path(self, part: str, batch_id: int) -> str:
+        return os.path.join(self.rows, f"batch={batch_id}", f"part={part}")
+
+    def read(self, versions: dict[str, int] | None = None) -> DataFrame:
+        """The whole table, or the given versions of some partitions."""
+        versions = self.versions() if versions is None else versions
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self._path(p, b) for p, b in sorted(versions.items())])
+
+    def update(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``merge`` settle the rows of every partition that ``changes`` touches, old and new together."""
+        changes = changes.persist()
+        try:
+            touched = [r.part for r in changes.select(self.part.alias("part")).distinct().collect()]
+            if not touched:
+                return
+            before = self.versions(batch_id)
+            merged = merge(self.read({p: before[p] for p in touched if p in before}).unionByName(changes))
+            merged.withColumn("part", self.part).write.mode("overwrite").partitionBy("part").parquet(os.path.join(self.rows, f"batch={batch_id}"))
+            write_batch(self.spark.createDataFrame([(p,) for p in touched], "part string"), self.log, batch_id)
+        finally:
+            changes.unpersist()
+        # What the batch before this one had replaced already; its own versions stay for a replay of this batch.
+        current = {self._path(p, b) for p, b in before.items()}
+        for path in self.written - current:
+            delete_folder(self.spark, path)
+        self.written = (self.written & current) | {self._path(p, batch_id) for p in touched}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from procurelens.functions.columns import ALERT_SEVERITIES, canon_label, normalize_quarter, trim_ws
 from procurelens.operators.intake import score_reading
 from procurelens.operators.sequence import latest_by
-from procurelens.streaming.common import read_batches, run_available, table_stream, write_batch
+from procurelens.streaming.common import PartitionedTarget, read_batches, run_available, table_stream, write_batch
 
 ALERT_KEYS = ("vendor_id", "metric_date", "severity")
 
@@ -55,14 +55,27 @@ def first_alerts(candidates: DataFrame) -> DataFrame:
     )
 
 
+ALERTS = "vendor_id bigint, metric_date date, severity string, score double, first_metric_id bigint, first_recorded_at timestamp"
+
+
+def earliest_alerts(alerts: DataFrame) -> DataFrame:
+    """Of several alerts for one vendor, day and severity, the one with the earliest reading."""
+    renamed = alerts.withColumnsRenamed({"first_metric_id": "metric_id", "first_recorded_at": "recorded_at"})
+    return first_alerts(renamed)
+
+
 def stream_score_alerts(spark: SparkSession, source: str, vendors: DataFrame, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score arriving readings and keep one alert per vendor, day and severity in the alert store."""
-    store = os.path.join(folder, "alert_store")
+    """Score arriving readings and keep one alert per vendor, day and severity in the alert store.
+
+    An earlier reading that arrives in a later batch takes its alert over.
+    """
+    month = F.coalesce(F.date_format("metric_date", "yyyy-MM"), F.lit("none"))
+    store = PartitionedTarget(spark, os.path.join(folder, "alert_store"), ALERTS, month)
     readings = table_stream(spark, source, "performance_metrics", max_files_per_trigger)
     candidates = score_alert_candidates(readings, vendors)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(first_alerts(batch), store, batch_id)
+        store.update(first_alerts(batch), batch_id, earliest_alerts)
 
     query = (
         candidates.writeStream.foreachBatch(sink)
@@ -71,11 +84,7 @@ def stream_score_alerts(spark: SparkSession, source: str, vendors: DataFrame, fo
         .start()
     )
     run_available(query)
-    stored = read_batches(
-        spark, store, "vendor_id bigint, metric_date date, severity string, score double, first_metric_id bigint, first_recorded_at timestamp"
-    )
-    merged = stored.select(*ALERT_KEYS, "score", F.col("first_metric_id").alias("metric_id"), F.col("first_recorded_at").alias("recorded_at"))
-    return first_alerts(merged)
+    return store.read()
 
 
 # Period KPIs over arrival time -----------------------------------------------------------
@@ -139,37 +148,26 @@ def newest_per_quarter(rows: DataFrame) -> DataFrame:
     )
 
 
+TARGET = "vendor_id bigint, quarter date, fin_id bigint, total_spend decimal(18,2), cost_savings decimal(18,2), last_modified timestamp"
+
+
 def stream_record_sync(spark: SparkSession, source: str, vendors: DataFrame, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert financial changes into a target keyed by vendor and quarter; newest change wins.
 
-    Each micro-batch writes a complete new target version named after its batch
-    id, derived from the newest version of an earlier batch, so a replayed
-    batch rewrites the same version and the final target is the same under any
-    batching or restart.
+    A micro-batch rewrites only the quarters in which something changed.
     """
-    target = os.path.join(folder, "target")
-    log = os.path.join(folder, "target_commits")
+    target = PartitionedTarget(spark, os.path.join(folder, "target"), TARGET, F.col("quarter").cast("string"))
     changes = table_stream(spark, source, "financials", max_files_per_trigger)
     valid = changes.withColumn("quarter", normalize_quarter("period")).join(vendors.select("vendor_id"), "vendor_id").filter(
         F.col("quarter").isNotNull()
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        commits = read_batches(session, log, "committed boolean")
-        prev = commits.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        current = batch.select(*TARGET_COLUMNS)
-        if prev is not None:
-            current = session.read.parquet(os.path.join(target, f"batch={prev}")).select(*TARGET_COLUMNS).unionByName(current)
-        newest_per_quarter(current).write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
-        write_batch(session.range(1).select(F.lit(True).alias("committed")), log, batch_id)
+        target.update(batch.select(*TARGET_COLUMNS), batch_id, newest_per_quarter)
 
     query = valid.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start()
     run_available(query)
-    last = read_batches(spark, log, "committed boolean").agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "vendor_id bigint, quarter date, fin_id bigint, total_spend decimal(18,2), cost_savings decimal(18,2), last_modified timestamp")
-    return spark.read.parquet(os.path.join(target, f"batch={last}")).select(*TARGET_COLUMNS)
+    return target.read()
 
 
 # Alert action events -> alert state -------------------------------------------------------
