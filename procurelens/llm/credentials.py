@@ -28,7 +28,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ACCOUNT = re.compile(r"""(?ai)\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._+-]{3,})""")
 ACCOUNT_NAMES = ("user", "login", "account", "client")
-ENDPOINT = re.compile(r"""(?a)\b[a-z][a-z0-9+.-]*://[^\s"'<>]+""")
+SCHEME_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz0123456789+.-")
+SCHEME_START = re.compile(r"(?a)\b[a-z]")
+ADDRESS = re.compile(r"""[^\s"'<>]+""")
 #: What each kind is of a credential.
 ROLE = {"assign": "secret", "access": "identity", "hex": "secret", "account": "identity", "opaque": "secret", "endpoint": "endpoint"}
 #: The other parts that must lie in the scope of a weak candidate.
@@ -37,6 +39,23 @@ COMPLETED_BY = {"account": ("secret",), "opaque": ("identity", "endpoint"), "end
 Span = tuple[int, int, str]
 
 
+def endpoints(text: str) -> list[Span]:
+    """Addresses with a scheme.  The search goes backwards from each ``://``, so its time is linear in the text."""
+    found: list[Span] = []
+    free, at = 0, text.find("://")
+    while at >= 0:
+        first = at
+        while first > free and text[first - 1] in SCHEME_LETTERS:
+            first -= 1
+        start, rest = SCHEME_START.search(text, first, at), ADDRESS.match(text, at + 3)
+        free = at + 3
+        if start and rest:
+            found.append((start.start(), rest.end(), "endpoint"))
+            free = rest.end()
+        at = text.find("://", free)
+    return found
+
+
 def candidates(text: str) -> tuple[list[Span], list[Span]]:
     """(findings that stand alone, weak candidates) of one text."""
     sure: list[Span] = []
@@ -55,8 +74,7 @@ def candidates(text: str) -> tuple[list[Span], list[Span]]:
             weak.append((a, b, "opaque"))
     if any(name in lower for name in ACCOUNT_NAMES):
         weak += [(m.start(), m.end(), "account") for m in ACCOUNT.finditer(text)]
-    if "://" in text:
-        weak += [(m.start(), m.end(), "endpoint") for m in ENDPOINT.finditer(text)]
+    weak += endpoints(text)
     return sure, weak
 
 

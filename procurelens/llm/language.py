@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -222,10 +223,14 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     added = "lang string, score double, cross_entropy double, accepted boolean"
     if not models.langs:
         return docs.selectExpr("doc_id", "cast(null as string) lang", "0D score", "0D cross_entropy", "false accepted")
-    shared = docs.sparkSession.sparkContext.broadcast(models)
     ship_with_tasks(__name__)
+    # Packed with its class, so that executors need no copy of this library.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(models))
+    unpacked: list[LanguageModels] = []
 
     def identify(texts: list[str | None]) -> dict[str, np.ndarray]:
-        return shared.value.identify(texts)
+        if not unpacked:
+            unpacked.append(cloudpickle.loads(shared.value))
+        return unpacked[0].identify(texts)
 
     return map_texts(docs, identify, added)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontamination, line_dedup, near_duplicates, toxicity
+from procurelens.llm import credentials, decontamination, line_dedup, near_duplicates, toxicity
 from procurelens.llm.common import unused_name
 
 CLASHING = ["toxicity", "removed_lines", "_key", "_blocks", "_first_id", "_listed_id", "_stays", "_rows", "_found_id", "_text", "text_key", "doc", "gone", "mark", "first_id", "fp", "n", "words"]
@@ -49,3 +50,14 @@ def test_shingles_in_turns_give_the_same_items(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MOST_SENT", 100)
     found = decontamination.find_benchmark_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
     assert Counter((r.doc_id, r.item_id, r.first_word) for r in found) == Counter((i, i % 20, 9) for i in range(40))
+
+
+def test_endpoints_match_the_pattern_and_take_linear_time():
+    pattern = re.compile(r"""(?a)\b[a-z][a-z0-9+.-]*://[^\s"'<>]+""")
+    rng = random.Random(8)
+    texts = ["".join(rng.choice(["a", "-", "9", "://", " ", "é", "B", "http", '"', "_"]) for _ in range(rng.randrange(30))) for _ in range(3000)]
+    for text in texts:
+        assert credentials.endpoints(text) == [(m.start(), m.end(), "endpoint") for m in pattern.finditer(text)]
+    begun = time.monotonic()
+    credentials.scan("a-" * 500_000 + "://x", 200)
+    assert time.monotonic() - begun < 10
