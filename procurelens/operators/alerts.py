@@ -99,23 +99,16 @@ def _window(state: DataFrame, as_of: str, days: int, upper: bool = True) -> Data
 
 def alert_statistics(state: DataFrame, as_of: str = "2025-01-01 00:00:00", days: int = 30) -> DataFrame:
     """Alerts of the last ``days`` days: totals overall and by type, severity and status; resolved %."""
-    recent = _window(state, as_of, days)
-    resolved = F.count_if(F.col("status") == "resolved")
+    # All totals are sums over these few combinations, which are counted once and read four times.
+    kinds = _window(state, as_of, days).groupBy("alert_type", "severity", "status").agg(F.count(F.lit(1)).alias("n"))
 
-    def by(dim: str, col: Column | None) -> DataFrame:
-        grouped = recent.groupBy(col.alias("value")) if col is not None else recent.groupBy(F.lit(None).cast("string").alias("value"))
-        return grouped.agg(F.count(F.lit(1)).alias("alerts"), resolved.alias("__resolved")).select(
-            F.lit(dim).alias("dimension"), "value", "alerts", "__resolved"
-        )
+    def by(dimension: str, value: Column, *keys: str) -> DataFrame:
+        totals = kinds.groupBy(*keys).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("alerts"), F.sum(F.when(F.col("status") == "resolved", F.col("n")).otherwise(0)).alias("__resolved"))
+        return totals.select(F.lit(dimension).alias("dimension"), value.alias("value"), "alerts", "__resolved")
 
-    total = recent.agg(F.count(F.lit(1)).alias("alerts"), resolved.alias("__resolved")).select(
-        F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"), "alerts", "__resolved"
-    )
-    out = (
-        total.unionByName(by("type", F.col("alert_type")))
-        .unionByName(by("severity", F.col("severity")))
-        .unionByName(by("status", F.col("status")))
-    )
+    out = by("all", F.lit(None).cast("string"))
+    for dimension, key in (("type", "alert_type"), ("severity", "severity"), ("status", "status")):
+        out = out.unionByName(by(dimension, F.col(key), key))
     pct = F.when(F.col("alerts") == 0, F.lit(0.0)).otherwise(round_half_up(100.0 * F.col("__resolved") / F.col("alerts"), 2))
     return out.select("dimension", "value", "alerts", pct.alias("resolved_pct"))
 

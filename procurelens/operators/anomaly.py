@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,11 +102,13 @@ def isolation_scores(points: DataFrame, id_col: str, features: tuple[str, ...],
     psi = min(sample_size, n)
     # Keep a generous hash-rate pre-filter, then the psi smallest hashes per tree.
     rate = min(1.0, 4.0 * psi / n + 1e-9)
-    tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-    tagged = pts.select("*", tree_ids).withColumn(
-        "__h", (F.pmod(F.xxhash64(F.col(id_col), F.col("tree"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30))
-    )
-    candidates = tagged.filter(F.col("__h") < rate)
+
+    def draw(tree: Column) -> Column:
+        return F.pmod(F.xxhash64(F.col(id_col), tree, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+
+    # A row is copied only for the trees that may sample it.
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: draw(tree) < rate)
+    candidates = pts.select("*", F.explode(drawn).alias("tree")).withColumn("__h", draw(F.col("tree")))
     # Each tree's candidate group holds about 4 x psi rows, so this window is bounded.
     ranked = candidates.withColumn("__r", F.row_number().over(Window.partitionBy("tree").orderBy("__h", id_col)))
     sample = ranked.filter(F.col("__r") <= psi).select("tree", *[f"x{i}" for i in range(len(features))])

@@ -462,18 +462,22 @@ def paginate(df: DataFrame, order: Sequence[str], page: int = 1, per_page: int =
     return rows.crossJoin(total)
 
 
-def benchmark_gap(scorecard: DataFrame, financials: DataFrame, targets: DataFrame) -> DataFrame:
-    """Gap to the category's performance benchmark and savings target; top-performer and over-risk flags."""
-    fin = financials.groupBy("vendor_id").agg(
-        safe_div(100 * money(F.sum("cost_savings")), F.when(money(F.sum("total_spend")) != 0, money(F.sum("total_spend")))).alias("savings_rate")
-    )
+def with_targets(scorecard: DataFrame, targets: DataFrame) -> DataFrame:
+    """Scorecard rows with the industry targets of their category, or of 'All Industries' where it has none."""
     known = targets.select(F.col("category").alias("__tcat"))
     sc = scorecard.join(F.broadcast(known), scorecard["category"] == F.col("__tcat"), "left")
     sc = sc.withColumn(
         "benchmark_category", F.when(F.col("__tcat").isNotNull(), F.col("category")).otherwise(F.lit("All Industries"))
     ).drop("__tcat")
-    t = targets.withColumnRenamed("category", "benchmark_category")
-    out = sc.join(F.broadcast(t), "benchmark_category", "left").join(fin, "vendor_id", "left")
+    return sc.join(F.broadcast(targets.withColumnRenamed("category", "benchmark_category")), "benchmark_category", "left")
+
+
+def benchmark_gap(scorecard: DataFrame, financials: DataFrame, targets: DataFrame) -> DataFrame:
+    """Gap to the category's performance benchmark and savings target; top-performer and over-risk flags."""
+    fin = financials.groupBy("vendor_id").agg(
+        safe_div(100 * money(F.sum("cost_savings")), F.when(money(F.sum("total_spend")) != 0, money(F.sum("total_spend")))).alias("savings_rate")
+    )
+    out = with_targets(scorecard, targets).join(fin, "vendor_id", "left")
     return out.select(
         "vendor_id",
         "benchmark_category",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.columns import money, round_half_up, safe_div
-from procurelens.operators.sequence import ordered_sequence, with_previous
+from procurelens.operators.sequence import ordered_sequence
 
 
 def financial_summary(financials: DataFrame) -> DataFrame:
@@ -94,12 +94,11 @@ def savings_realization(financials: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def qoq_spend(financials: DataFrame) -> DataFrame:
     """Previous quarter's spend per vendor (quarter order) and the percentage change."""
-    rows = financials.select("vendor_id", "quarter", "fin_id", "total_spend")
-    seq = with_previous(rows, ["vendor_id"], ["quarter", "fin_id"], ["total_spend"])
-    prev = money("prev_total_spend")
+    # A vendor has one row per quarter here, so this window spans a bounded calendar.
+    prev = money(F.lag("total_spend").over(Window.partitionBy("vendor_id").orderBy("quarter", "fin_id")))
     cur = money("total_spend")
     pct = round_half_up(safe_div(100 * (cur - prev), F.when(prev != 0, prev)), 1)
-    return seq.select(
+    return financials.select(
         "vendor_id", "quarter", cur.alias("total_spend"), prev.alias("prev_spend"), pct.alias("qoq_spend_change_pct")
     )
 

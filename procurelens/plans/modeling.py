@@ -172,3 +172,8 @@ def read_prediction_log(spark: SparkSession, log_path: str, vendors: DataFrame)
 def churn_prediction_review(spark: SparkSession, root: str) -> DataFrame:
     """How past churn predictions compare with what happened next, per model version and quarter."""
     return reviews.churn_prediction_review(read_table(spark, root, "ml_predictions"), feeds(spark, root).outcomes)
+
+
+def churn_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """The up to three features that raise each scored vendor's churn probability most."""
+    return churn.churn_reasons(_trained(spark, root), churn.latest_panel_rows(_panel(spark, root)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions.columns import format_metric
+from procurelens.operators import backups
 from procurelens.operators import scorecard as sc
 from procurelens.plans.common import AS_OF, feeds, job_folder, sub, write_and_read
 from procurelens.sources.feeds import read_table
@@ -120,7 +121,9 @@ def top_vendors_by_value(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_vendors(spark: SparkSession, root: str) -> DataFrame:
     """Side-by-side averages for chosen vendor pairs."""
-    return sc.compare_vendors(scorecard_of(spark, root), [(1000000, 1000001), (1000001, 1000002)])
+    pairs = [(1000000, 1000001), (1000001, 1000002)]
+    f, chosen = feeds(spark, root), F.col("vendor_id").isin(*{vendor for pair in pairs for vendor in pair})
+    return sc.compare_vendors(sc.vendor_scorecard(f.vendors.where(chosen), f.performance.where(chosen), f.risk.where(chosen)), pairs)
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
@@ -186,3 +189,8 @@ def kpi_cards(spark: SparkSession, root: str) -> DataFrame:
             F.array(*[F.struct(F.lit(name).alias("kpi"), value.alias("value"), text.alias("display")) for name, value, text in tiles])
         ).alias("__t")
     ).select("__t.*")
+
+
+def backup_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three stand-ins for every vendor: sound firms of its category, closest in contract value."""
+    return backups.backup_vendors(scorecard_of(spark, root), read_table(spark, root, "industry_targets"))

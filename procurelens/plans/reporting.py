@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.operators import reports, scorecard, spend
+from procurelens.operators import reports, revisions, scorecard, spend
 from procurelens.plans.common import feeds, job_folder, sub, write_and_read
 from procurelens.sources.feeds import read_table
 
@@ -81,3 +81,9 @@ def vendor_detail_records(spark: SparkSession, root: str) -> DataFrame:
     """One nested detail record per vendor."""
     f = feeds(spark, root)
     return reports.vendor_detail_records(f.vendors, f.performance, f.financials, f.risk)
+
+
+def quarter_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each quarter's scores, spend and savings as every quarterly review knew them."""
+    f = feeds(spark, root)
+    return revisions.quarter_revisions(f.valid("performance_metrics"), f.valid("financials"))

@@ -302,18 +302,25 @@ class VendorFeeds:
         """Where a feed's conformed rows are stored; None if they are computed in each plan."""
         return os.path.join(self.canonical_root, "rows", name) if self.canonical_root else None
 
-    def canonical(self, name: str) -> DataFrame:
-        key = f"canonical:{name}"
+    def _rows(self, name: str, *fates: str) -> DataFrame:
+        key = f"rows:{name}:{fates}"
         if key not in self._cache:
             path = self.rows_path(name)
             if path:
                 rows = self.spark.read.schema(VendorFeeds(self.spark, self.root).rows_schema(name)).parquet(path)
-                df = rows.filter(F.col("fate") == KEPT).drop("fate", "reason")
+                df = rows.filter(F.col("fate").isin(*fates)).drop("fate", "reason")
             else:
-                df = _strip(self.annotated(name).filter(F.col("_fate") == KEPT))
+                df = _strip(self.annotated(name).filter(F.col("_fate").isin(*fates)))
             self._cache[key] = df
         return self._cache[key]
 
+    def canonical(self, name: str) -> DataFrame:
+        return self._rows(name, KEPT)
+
+    def valid(self, name: str) -> DataFrame:
+        """Canonical rows together with those that newer ones have replaced."""
+        return self._rows(name, KEPT, SUPERSEDED)
+
     @property
     def vendors(self) -> DataFrame:
         return self.canonical("vendor_master")

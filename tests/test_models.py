@@ -144,3 +144,29 @@ def test_score_regression_recovers_the_formula(spark):
     assert r.eligible_rows == 2000 and r.n_train + r.n_test == 2000
     assert abs(r.n_test / 2000 - 0.2) < 0.04
     assert r.r2 > 0.8
+
+
+def test_churn_reasons_match_scores_with_one_feature_changed(spark):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(60, len(churn.FEATURES))).round(1)
+    schema = "vendor_id bigint, churn_next int, label double, weight double, " + ", ".join(f"{c} double" for c in churn.FEATURES)
+    rows = [(i, int(v[0] > 0), float(v[0] > 0), 1.0, *(None if i == 5 and j < 3 else float(x) for j, x in enumerate(v))) for i, v in enumerate(values)]
+    panel = spark.createDataFrame(rows, schema)
+    medians = churn.feature_medians(panel).cache()
+    model = churn.ChurnModel("logistic_regression", churn._logistic(60).fit(churn.impute(panel, medians)), medians, None, None, 60, 0, None, panel)
+    typical = medians.first().asDict()
+    found = {}
+    for r in churn.churn_reasons(model, panel).collect():
+        found.setdefault(r.vendor_id, {})[r.reason_rank] = r
+
+    def scores(changed):
+        return {r.vendor_id: r.churn_probability for r in model.score(changed).collect()}
+
+    base = scores(panel)
+    effects = {c: scores(panel.withColumn(c, F.lit(typical[c]))) for c in churn.FEATURES}
+    for i, own in enumerate(rows):
+        best = sorted((effects[c][i] - base[i], c) for c in churn.FEATURES if effects[c][i] < base[i])[:3]
+        assert [(r.reason_rank, r.feature) for _, r in sorted(found.get(i, {}).items())] == [(n + 1, c) for n, (_, c) in enumerate(best)]
+        for (less, c), (_, r) in zip(best, sorted(found.get(i, {}).items())):
+            assert math.isclose(r.effect, -less) and math.isclose(r.churn_probability, base[i])
+            assert r.feature_value == own[4 + churn.FEATURES.index(c)] != r.typical_value == typical[c]
