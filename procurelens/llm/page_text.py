@@ -10,6 +10,7 @@ that it also reads pages that have none.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from procurelens.llm.common import map_texts
 
+#: A tag whose ``>`` is missing ends before the next ``<`` outside quotes, so that no tag is searched through the rest of the page.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:._-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(script|style|title|textarea)(?=[\s/>])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:._-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|(?=<))",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -109,6 +111,7 @@ def cut(html: str) -> list[Block]:
     """The blocks of a page in order; markup that is broken or left open never hides text."""
     blocks: list[Block] = []
     stack: list[tuple[str, str]] = [("", "open")]
+    still_open = Counter[str]()
     pieces: list[str] = []
     linked, in_link, tag_now = 0, False, "other"
 
@@ -148,9 +151,12 @@ def cut(html: str) -> list[Block]:
         if name in PARTS:
             if not closing:
                 stack.append((name, part_of(name, token.group(4), stack[-1][1])))
-            elif any(open_tag == name for open_tag, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+                still_open[name] += 1
+            while closing and still_open[name]:
+                ended = stack.pop()[0]
+                still_open[ended] -= 1
+                if ended == name:
+                    break
         if closing:
             tag_now = "other"
         elif name in ("p", "li"):
@@ -250,10 +256,11 @@ def fit_tagger(pages: list[tuple[list[list[int]], list[bool]]], steps: int = 150
     return BlockTagger(theta[:-1], float(theta[-1]))
 
 
-def train(pages: DataFrame, most_pages: int = 300) -> BlockTagger:
+def train(pages: DataFrame, most_pages: int = 300, most_blocks: int = 500) -> BlockTagger:
     """Fit on pages (page_id, html) that mark their article, at most ``most_pages``, chosen by a hash of their ids.
 
-    Each is used twice: as it is, and with the hints of its parts hidden.
+    Pages of more than ``most_blocks`` blocks are not learned from, which bounds
+    the memory that fitting takes.  Each page is used twice: as it is, and with the hints of its parts hidden.
     """
 
     def compute(texts: list[str | None]) -> dict[str, list]:
@@ -265,7 +272,7 @@ def train(pages: DataFrame, most_pages: int = 300) -> BlockTagger:
     rows = map_texts(sample, compute, "features array<array<int>>, marked array<boolean>", text="html", keep=("page_id",))
     hidden = {FEATURE["part=main"], FEATURE["part=aside"]}
     seen = []
-    for row in rows.where("exists(marked, m -> m) and exists(marked, m -> not m) and size(marked) <= 500").orderBy("page_id").limit(most_pages).collect():
+    for row in rows.where(f"exists(marked, m -> m) and exists(marked, m -> not m) and size(marked) <= {most_blocks}").orderBy("page_id").limit(most_pages).collect():
         seen.append((row["features"], row["marked"]))
         blind = [[FEATURE["part=open"] if f in hidden else f for f in block] for block in row["features"]]
         seen.append((blind, row["marked"]))

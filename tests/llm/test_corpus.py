@@ -102,6 +102,17 @@ def test_only_closed_elements_hide_text():
     assert text("<script>x") == text("<!-- x") == "one"
 
 
+@pytest.mark.parametrize("piece", ["<script ", "<a ", '<a "', "<a '\"", "<!", "<div>", "<ul></div><div>", "</script"])
+def test_a_million_characters_of_broken_markup_end_soon(piece):
+    # Made-up broken markup; a search through the rest of the page at each piece would take minutes.
+    blocks = page_text.cut("<p>one</p>" + piece * (1_000_000 // len(piece)))
+    assert blocks[0].text == "one"
+
+
+def test_a_tag_without_its_end_stops_at_the_next():
+    assert [b.text for b in page_text.cut('<p>one</p><div class="x" <p>two</p> 3 <4 <a href=x<b>bold</b></a><p>x <y')] == ["one", "two", "3 <4 bold", "x <y"]
+
+
 def test_packing_is_gapless_and_tight(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = documents(spark, [prose(i, 1 + i * 7 % 90) for i in range(120)] + ["<|endoftext|>"])
