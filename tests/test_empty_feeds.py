@@ -13,6 +13,7 @@ NEEDS_TRAINING = {
     "churn_scoring_run",
     "churn_exposure",
     "churn_feature_importance",
+    "churn_reasons",
     "holdout_churn_metrics",
     "vendor_segmentation",
     "score_regression_model",
