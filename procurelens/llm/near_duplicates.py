@@ -6,8 +6,9 @@ from a self-join of the binary trie of all distinct fingerprints: pairs of
 nodes are walked down together, each pair carries the number of bits in which
 its two prefixes differ, and a pair is given up as soon as that number exceeds
 the budget.  The top of the trie is walked while the work is dealt out, one
-group of rows for each surviving pair of top nodes; each task walks the rest
-for its pair, level by level on sorted arrays.
+group of rows for each surviving pair of top nodes, and further down where very
+many fingerprints begin alike; each task walks the rest for its pair, level by
+level on sorted arrays.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.llm.common import map_texts, stored
@@ -123,39 +124,68 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[linked], nodes[root[linked]]
 
 
-def hamming_links(fps: DataFrame, max_bits: int = 2, node_size: int = NODE_SIZE) -> DataFrame:
-    """(a, b): links that connect all values of ``fps.fp`` within ``max_bits`` bits of each other.
+def deal_down(rows: DataFrame, depth: int, levels: int, max_bits: int) -> DataFrame:
+    """Deal fingerprints out from pairs of trie nodes at ``depth`` to the pairs ``levels`` below that may hold a link.
 
-    ``fps`` holds distinct longs.  A task reports for its pair of trie nodes
-    only links that span the connected parts it found, so a large group of near
-    copies costs one row per member, not one per pair.
+    A row (p, q, used, second, fp) stands for ``fp`` under the pair of prefixes p and
+    q, which differ in ``used`` bits; ``second`` says that it lies under q.
     """
-    ship_with_tasks(__name__)
-    count = fps.count()
-    depth = max(5, int(np.ceil(np.log2(max(1, count / node_size)))))
-    near = [sum(1 << b for b in range(depth) if pattern >> b & 1) for pattern in range(1 << depth) if pattern.bit_count() <= max_bits]
-    top = F.shiftrightunsigned("fp", 64 - depth)
-    # Node pairs with prefixes p <= q; either side's rows carry the pair and their side.
-    sides = (
-        fps.withColumn("top", top)
-        .withColumn("other", F.explode(F.array(*[F.lit(x).cast("long") for x in near]).cast("array<long>")))
-        .withColumn("other", F.col("top").bitwiseXOR(F.col("other")))
-        .select(F.least("top", "other").alias("p"), F.greatest("top", "other").alias("q"), (F.col("top") > F.col("other")).alias("second"), "fp")
-    )
-
-    def walk(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        p, q = int(key[0]), int(key[1])
-        values = rows["fp"].to_numpy(np.int64).view(np.uint64)
-        second = rows["second"].to_numpy(bool)
+
+    def patterns(budget: int) -> Column:
+        return F.array(*[F.lit(x).cast("long") for x in range(1 << levels) if x.bit_count() <= budget])
+
+    differing = F.coalesce(*[F.when(F.col("used") == used, patterns(max_bits - used)) for used in range(max_bits + 1)])
+    below = F.shiftrightunsigned("fp", 64 - depth - levels).bitwiseAND(F.lit((1 << levels) - 1).cast("long"))
+    own = F.shiftleft(F.when(F.col("second"), F.col("q")).otherwise(F.col("p")), levels).bitwiseOR(below)
+    other = F.shiftleft(F.when(F.col("second"), F.col("p")).otherwise(F.col("q")), levels).bitwiseOR(below.bitwiseXOR(F.col("bits")))
+    dealt = rows.withColumn("bits", F.explode(differing)).select(own.alias("own"), other.alias("other"), (F.col("used") + F.bit_count("bits")).alias("used"), "fp")
+    return dealt.select(F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "used", (F.col("own") > F.col("other")).alias("second"), "fp")
+
+
+def walk_pairs(rows: DataFrame, depth: int, max_bits: int) -> DataFrame:
+    """(a, b): links that span the connected parts found under each pair of trie nodes at ``depth``."""
+
+    def walk(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        values = found["fp"].to_numpy(np.int64).view(np.uint64)
+        second = found["second"].to_numpy(bool)
         left = np.sort(values[~second])
-        right = left if p == q else np.sort(values[second])
+        right = left if key[0] == key[1] else np.sort(values[second])
         if not len(left) or not len(right):
             return pd.DataFrame({"a": np.empty(0, np.int64), "b": np.empty(0, np.int64)})
-        i, j = trie_links(left, right, depth, (p ^ q).bit_count(), max_bits)
+        i, j = trie_links(left, right, depth, int(found["used"].iloc[0]), max_bits)
         a, b = spanning_links(left[i], right[j])
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return sides.groupBy("p", "q").applyInPandas(walk, "a long, b long")
+    return rows.groupBy("p", "q").applyInPandas(walk, "a long, b long")
+
+
+def hamming_links(fps: DataFrame, max_bits: int = 2, node_size: int = NODE_SIZE) -> DataFrame:
+    """(a, b): links that connect all values of ``fps.fp`` within ``max_bits`` bits of each other.
+
+    ``fps`` holds distinct longs.  A task reports for its pair of trie nodes
+    only links that span the connected parts it found, so a large group of near
+    copies costs one row per member, not one per pair.  A pair with more than
+    four times ``node_size`` fingerprints is never one task's work: its rows are
+    dealt on to the nodes below.
+    """
+    ship_with_tasks(__name__)
+    levels = max(5, int(np.ceil(np.log2(max(1, fps.count() / node_size)))))
+    rows = fps.selectExpr("0L p", "0L q", "0 used", "false second", "fp")
+    depth, links = 0, None
+    while True:
+        rows = deal_down(rows, depth, levels, max_bits)
+        depth += levels
+        sizes = rows.groupBy("p", "q").agg(F.count("*").alias("n"), (F.max("second") != F.min("second")).alias("both"))
+        # At most one pair for every 4 * node_size rows, so the table is small enough to send to all tasks.
+        full = stored(sizes.where(F.col("n") > 4 * node_size).select("p", "q", "both"), "full-nodes")
+        if depth == 64 or full.isEmpty():
+            last = walk_pairs(rows, depth, max_bits)
+            return links.unionByName(last) if links else last
+        done = walk_pairs(rows.join(F.broadcast(full), ["p", "q"], "left_anti"), depth, max_bits)
+        links = links.unionByName(done) if links else done
+        # Two different nodes of which one is empty have no link.
+        rows = rows.join(F.broadcast(full.where("p = q or both").select("p", "q")), ["p", "q"])
+        levels = min(4, 64 - depth)
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -284,3 +284,16 @@ def test_trie_join_finds_every_pair():
     i, j = near_duplicates.trie_links(values, values, 0, 0, 2)
     want = {(a, b) for a in range(len(values)) for b in range(a + 1, len(values)) if int(values[a] ^ values[b]).bit_count() <= 2}
     assert set(zip(i.tolist(), j.tolist(), strict=True)) == want and len(i) == len(want)
+
+
+def test_fingerprints_that_begin_alike_are_split_among_tasks(spark):
+    rng = random.Random(5)
+    # Most differ from one value in a few bits, so that single trie nodes hold far more than the rest.
+    near = {0x9ABCDEF012345678 ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for _ in range(500)}
+    values = np.array(sorted(near | {rng.getrandbits(64) for _ in range(100)}), np.uint64)
+    i, j = np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values) <= 2, 1))
+    expected = dict(zip(*(x.tolist() for x in near_duplicates.spanning_links(values[i], values[j])), strict=True))
+    fps = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fp long")
+    links = near_duplicates.hamming_links(fps, 2, node_size=30).toPandas().to_numpy(np.int64).view(np.uint64)
+    assert (np.bitwise_count(links[:, 0] ^ links[:, 1]) > 0).all()
+    assert dict(zip(*(x.tolist() for x in near_duplicates.spanning_links(links[:, 0], links[:, 1])), strict=True)) == expected
