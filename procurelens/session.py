@@ -81,6 +81,12 @@ def workspace(spark: SparkSession, job: str) -> str:
     return os.path.join(workspace_root(spark), job, uuid.uuid4().hex[:12])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, size, modification time) of every file under ``path``, in any store that Spark reads; none if it is absent."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -94,6 +100,36 @@ def stored_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with its whole content at once; false if it exists already."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    at = hadoop.Path(path)
+    draft = hadoop.Path(at.getParent(), f".{at.getName()}-{uuid.uuid4().hex}")
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = store.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if store.getUri().getScheme() != "file":
+        # A rename never replaces a file there.
+        return not store.exists(at) and store.rename(draft, at)
+    # A local rename would replace the other writer's file; a link never does.
+    try:
+        os.link(draft.toUri().getPath(), at.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of the small file ``path``."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    source = at.getFileSystem(spark._jsc.hadoopConfiguration()).open(at)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly in ``path``, without hidden ones."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ from procurelens.functions.columns import (
     normalize_quarter,
     trim_ws,
 )
-from procurelens.session import pin_utc, stored_files, workspace_root
+from procurelens.session import create_file, path_exists, pin_utc, read_file, stored_files, workspace_root
 from procurelens.sources.schemas import APPLICATION_SCHEMAS, FEED_KEYS, RAW_SCHEMAS
 
 KEPT, QUARANTINED, SUPERSEDED = "kept", "quarantined", "superseded"
@@ -346,24 +347,38 @@ class VendorFeeds:
         return self.canonical("vendor_outcomes")
 
 
+#: Raised with every change of the rules by which feeds are conformed, so that rows stored under older rules aren't reused.
+RULES_VERSION = 1
+
+
 class StoredFeeds(VendorFeeds):
     """Feeds that are conformed when first read and kept for as long as their files stay the same.
 
     A feed's rows are stored under a digest of the files it is made from (path,
     size and modification time, the vendor master's included).  New data
     therefore gives new rows, and later sessions with the same workspace reuse
-    what is there.
+    what is there.  A session writes to a folder of its own and then names it in
+    a small file, which only the first of several sessions can create; the others
+    read that one's rows.
     """
 
+    def _files(self, name: str) -> list[tuple[str, int, int]]:
+        key = f"files:{name}"
+        if key not in self._cache:
+            self._cache[key] = stored_files(self.spark, table_path(self.root, name))
+        return self._cache[key]
+
     def rows_path(self, name: str) -> str:
         key = f"path:{name}"
         if key not in self._cache:
-            parts = dict.fromkeys((name, "vendor_master"))
-            files = [stored_files(self.spark, table_path(self.root, part)) for part in parts]
-            path = os.path.join(workspace_root(self.spark), "canonical", f"{name}-{hashlib.sha256(repr(files).encode()).hexdigest()[:24]}")
-            if not stored_files(self.spark, os.path.join(path, "_SUCCESS")):
-                fate_rows(self.annotated(name)).write.mode("overwrite").partitionBy("fate").parquet(path)
-            self._cache[key] = path
+            made_from = (RULES_VERSION, *(self._files(part) for part in dict.fromkeys((name, "vendor_master"))))
+            folder = os.path.join(workspace_root(self.spark), "canonical", f"{name}-{hashlib.sha256(repr(made_from).encode()).hexdigest()[:24]}")
+            chosen = os.path.join(folder, "current")
+            if not path_exists(self.spark, chosen):
+                own = uuid.uuid4().hex
+                fate_rows(self.annotated(name)).write.partitionBy("fate").parquet(os.path.join(folder, own))
+                create_file(self.spark, chosen, own)
+            self._cache[key] = os.path.join(folder, read_file(self.spark, chosen))
         return self._cache[key]
 
     def store_all(self) -> None:

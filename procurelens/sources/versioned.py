@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.session import stored_files
+from procurelens.session import create_file, path_exists
 
 ENTRY = "version long, kind string, part string, rows long, committed_at timestamp, note string"
 
@@ -26,26 +26,6 @@ class TableChanged(RuntimeError):
     """Another writer has committed since the version that a change was based on."""
 
 
-def create_file(spark: SparkSession, path: str, text: str) -> bool:
-    """Create the file ``path`` with its whole content at once; false if it exists already."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    at = hadoop.Path(path)
-    draft = hadoop.Path(at.getParent(), f".{at.getName()}-{uuid.uuid4().hex}")
-    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = store.create(draft, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-    if store.getUri().getScheme() != "file":
-        # A rename never replaces a file there.
-        return not store.exists(at) and store.rename(draft, at)
-    # A local rename would replace the other writer's file; a link never does.
-    try:
-        os.link(draft.toUri().getPath(), at.toUri().getPath())
-        return True
-    except FileExistsError:
-        return False
-
-
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -54,7 +34,7 @@ class VersionedTable:
 
     def commits(self) -> DataFrame | None:
         """The log, one row per commit; None for a table that was never written."""
-        if not any(path.endswith(".json") for path, _, _ in stored_files(self.spark, self.log_path)):
+        if not path_exists(self.spark, os.path.join(self.log_path, f"{1:012d}.json")):
             return None
         return self.spark.read.schema(ENTRY).json(self.log_path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,12 @@ def test_jobs_follow_changed_files_and_store_only_what_they_read(spark, tmp_path
     assert stored() - before <= {"audits", "vendor_master"}
     spark.createDataFrame([audit(1, 1, dt.date(2024, 1, 5))], RAW_SCHEMAS["audits"]).write.mode("overwrite").parquet(f"{root}/audits.parquet")
     assert (first, analytics.feeds(spark, root).audits.count()) == (2, 1)
+
+
+def test_sessions_that_conform_the_same_files_at_once_share_one_result(spark, tmp_path):
+    from procurelens.sources.feeds import StoredFeeds
+
+    root = write_tables(spark, str(tmp_path), {"vendor_master": [vendor(i) for i in range(20)]})
+    with ThreadPoolExecutor(4) as pool:
+        paths = set(pool.map(lambda _: StoredFeeds(spark, root).rows_path("vendor_master"), range(4)))
+    assert len(paths) == 1 and StoredFeeds(spark, root).vendors.count() == 20
