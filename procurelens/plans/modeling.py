@@ -140,10 +140,17 @@ def anomaly_scan(spark: SparkSession, root: str) -> DataFrame:
     return flags
 
 
-def score_regression_model(spark: SparkSession, root: str) -> DataFrame:
-    """Random forest predicting the score from on-time, defect and quality; reports hold-out R-squared and saves the model."""
-    model, report = regression.train_score_model(feeds(spark, root).performance)
-    model.write().overwrite().save(sub(job_folder(spark, "score_regression_model"), "model"))
+def score_regression_model(spark: SparkSession, root: str, retrain: bool = False, folder: str | None = None) -> DataFrame:
+    """Random forest predicting the score from on-time, defect and quality; reports hold-out R-squared and saves the model.
+
+    With ``retrain`` the saved model is one fitted on every eligible reading; the
+    report stays that of the model which had the hold-out readings left to test it.
+    """
+    readings = feeds(spark, root).performance
+    model, report = regression.train_score_model(readings)
+    if retrain:
+        model = regression.retrain_score_model(readings)
+    model.write().overwrite().save(sub(folder or job_folder(spark, "score_regression_model"), "model"))
     return report
 
 

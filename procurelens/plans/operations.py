@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from procurelens.operators import duplicates, intake, reviews, sync, workflow
 from procurelens.plans.common import AS_OF, feeds, job_folder, lasting_folder, sub, write_and_read
-from procurelens.session import stored_files
+from procurelens.session import path_exists
 from procurelens.sources import files
 from procurelens.sources.feeds import StoredFeeds, VendorFeeds, read_table, table_path, write_canonical, written_stats
 from procurelens.sources.schemas import ALL_TABLES
@@ -133,7 +133,7 @@ def record_sync_run(
     schema = "record_id long, record_type string, system string, last_sync_time timestamp, sync_status string, batch long, run string, part int"
 
     def committed() -> DataFrame:
-        return spark.read.schema(schema).parquet(new_marks) if stored_files(spark, new_marks) else spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(new_marks) if path_exists(spark, new_marks) else spark.createDataFrame([], schema)
 
     run = run_time.replace(" ", "T").replace(":", "")
     vendors, old = feeds(spark, root).vendors, read_table(spark, root, "sync_marks")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from procurelens.session import delete_folder, pin_utc, stored_files
+from procurelens.session import delete_folder, path_exists, pin_utc
 from procurelens.sources.schemas import RAW_SCHEMAS
 
 
@@ -21,7 +21,7 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     nested = os.path.join(folder, table)
-    if stored_files(spark, nested):
+    if path_exists(spark, nested):
         return reader.load(nested)
     # A stream takes no single file, but it takes a pattern, which may match a file or a folder.
     return reader.load(os.path.join(folder, f"{table}.parque[t]"))

@@ -89,51 +89,55 @@ def stream_score_alerts(spark: SparkSession, source: str, vendors: DataFrame, fo
 
 # Period KPIs over arrival time -----------------------------------------------------------
 
-PERIODS = (("day", "1 day", "0 seconds"), ("week", "7 days", "4 days"))
+DAILY = "window_start timestamp, readings bigint, scores bigint, score_sum double, on_times bigint, on_time_sum double"
 
 
 def stream_period_kpis(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily and weekly (Monday-start) tumbling-window KPIs of readings by arrival time."""
-    outputs = []
-    for granularity, length, offset in PERIODS:
-        sink_path = os.path.join(folder, granularity)
-        readings = (
-            table_stream(spark, source, "performance_metrics", max_files_per_trigger)
-            .withWatermark("recorded_at", "1 hour")
-            .dropDuplicates(["metric_id", "recorded_at"])
-        )
-        agg = readings.groupBy(F.window("recorded_at", length, length, offset).alias("w")).agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("overall_score").alias("mean_score"),
-            F.avg("on_time_pct").alias("mean_on_time"),
-        ).select(
-            F.lit(granularity).alias("granularity"),
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "readings",
-            "mean_score",
-            "mean_on_time",
-        )
-
-        def sink(batch: DataFrame, batch_id: int, path: str = sink_path) -> None:
-            write_batch(batch, path, batch_id)
-
-        query = (
-            agg.writeStream.outputMode("update")
-            .foreachBatch(sink)
-            .option("checkpointLocation", os.path.join(folder, f"checkpoint_{granularity}"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        run_available(query)
-        stored = read_batches(
-            spark,
-            sink_path,
-            "granularity string, window_start timestamp, window_end timestamp, readings bigint, mean_score double, mean_on_time double",
-        )
-        # Update mode re-emits a window whenever it changes: its newest emission is final.
-        outputs.append(latest_by(stored, ["granularity", "window_start"], ["batch_id"], ["window_end", "readings", "mean_score", "mean_on_time"]))
-    return outputs[0].unionByName(outputs[1])
+    """Daily and weekly (Monday-start) tumbling-window KPIs of readings by arrival time.
+
+    One stream keeps the days' sums and counts; the weeks add up their days.
+    """
+    sink_path = os.path.join(folder, "daily")
+    readings = (
+        table_stream(spark, source, "performance_metrics", max_files_per_trigger)
+        .withWatermark("recorded_at", "1 hour")
+        .dropDuplicates(["metric_id", "recorded_at"])
+    )
+    daily = readings.groupBy(F.window("recorded_at", "1 day").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("overall_score").alias("scores"),
+        F.sum("overall_score").alias("score_sum"),
+        F.count("on_time_pct").alias("on_times"),
+        F.sum("on_time_pct").alias("on_time_sum"),
+    )
+
+    sums = ["readings", "scores", "score_sum", "on_times", "on_time_sum"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select(F.col("day.start").alias("window_start"), *sums), sink_path, batch_id)
+
+    query = (
+        daily.writeStream.outputMode("update")
+        .foreachBatch(sink)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    # Update mode re-emits a window whenever it changes: its newest emission is final.
+    days = latest_by(read_batches(spark, sink_path, DAILY), ["window_start"], ["batch_id"], sums)
+    period = F.explode(F.array(
+        F.struct(F.lit("day").alias("granularity"), F.col("window_start").alias("start"), F.expr("window_start + interval 1 day").alias("end")),
+        F.struct(F.lit("week").alias("granularity"), F.date_trunc("week", "window_start").alias("start"), F.expr("date_trunc('week', window_start) + interval 7 days").alias("end")),
+    ))
+    return days.select(period.alias("period"), *sums).groupBy("period").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        "period.granularity",
+        F.col("period.start").alias("window_start"),
+        F.col("period.end").alias("window_end"),
+        "readings",
+        F.try_divide("score_sum", "scores").alias("mean_score"),
+        F.try_divide("on_time_sum", "on_times").alias("mean_on_time"),
+    )
 
 
 # Financial change stream -> vendor-quarter target -----------------------------------------

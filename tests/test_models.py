@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from procurelens.operators import anomaly, churn, forecast, regression, segments
 from procurelens.sources.feeds import VendorFeeds
+from tests.builders import reading, vendor, write_tables
 from tests.conftest import data_root
 
 
@@ -146,6 +147,24 @@ def test_score_regression_recovers_the_formula(spark):
     assert r.r2 > 0.8
 
 
+def test_retraining_uses_every_reading(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from procurelens.plans import modeling
+
+    readings = [reading(i, 1, dt.date(2024, 1, 1), on_time=50.0 + i % 50, overall=50.0 + i % 50) for i in range(200)]
+    root = write_tables(spark, str(tmp_path / "feeds"), {"vendor_master": [vendor(1)], "performance_metrics": readings})
+    reports, sizes = [], []
+    for retrain in (False, True):
+        folder = str(tmp_path / f"retrain-{retrain}")
+        reports.append(modeling.score_regression_model(spark, root, retrain, folder).first())
+        forest = PipelineModel.load(f"{folder}/model").stages[-1]
+        # A tree's root has seen as many (resampled) readings as the model was fitted on.
+        sizes.append(sum(t._call_java("rootNode").impurityStats().count() for t in forest.trees) / len(forest.trees))
+    assert reports[0] == reports[1] and reports[0].eligible_rows == 200
+    assert abs(sizes[0] - reports[0].n_train) < 10 and abs(sizes[1] - 200) < 10
+
+
 def test_churn_reasons_match_scores_with_one_feature_changed(spark):
     rng = np.random.default_rng(3)
     values = rng.normal(size=(60, len(churn.FEATURES))).round(1)
