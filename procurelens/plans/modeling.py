@@ -29,8 +29,9 @@ def _trained(spark: SparkSession, root: str) -> churn.ChurnModel:
     tables = ("vendor_master", "vendor_outcomes", "performance_metrics", "financials", "risk_assessments")
     key = (spark.sparkContext.applicationId, *(tuple(stored_files(spark, table_path(root, t))) for t in tables))
     if key not in _MODELS:
-        model = churn.train_churn_model(_panel(spark, root))
         folder = job_folder(spark, "churn_model")
+        # Every fit of the cross-validation reads the panel again, so it is made once; the plans stay small too.
+        model = churn.train_churn_model(write_and_read(_panel(spark, root), sub(folder, "panel")))
         model.model.write().overwrite().save(sub(folder, "model"))
         model.medians.write.mode("overwrite").parquet(sub(folder, "medians"))
         holdout = model.score(model.test).select("churn_probability", F.col("churn_next").alias("y"))
