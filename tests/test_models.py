@@ -132,6 +132,30 @@ def test_kmeans_finds_planted_segments(spark):
     assert -1 <= out.silhouette.iloc[0] <= 1
 
 
+def test_kmeans_restarts_share_their_passes(spark):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(300, 4)) + 20 * rng.integers(0, 3, size=(300, 1))
+    card = spark.createDataFrame([(i, "Software", *map(float, p[:3])) for i, p in enumerate(points)], "vendor_id bigint, category string, avg_performance double, avg_on_time double, avg_defect_rate double")
+    fins = spark.createDataFrame([(i, float(p[3])) for i, p in enumerate(points)], "vendor_id bigint, total_spend double")
+    jobs = spark.sparkContext.statusTracker()
+    before = max(jobs.getJobIdsForGroup(None), default=0)
+    out = segments.segment_vendors(card, fins).toPandas()
+    # Fifty runs one by one would take over 500 jobs.
+    assert max(jobs.getJobIdsForGroup(None)) - before < 250
+    z = (points - points.mean(axis=0)) / points.std(axis=0)
+    out = out.set_index("vendor_id").loc[range(300)]
+    centres = np.array([z[out.cluster == c].mean(axis=0) for c in range(out.k.iloc[0])])
+    nearest = ((z[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert out.k.iloc[0] == 3 and (nearest == out.cluster).all()
+
+
+def test_kmeans_skips_more_clusters_than_distinct_points(spark):
+    card = spark.createDataFrame([(i, "Software", 70.0 + 10 * (i % 2), 80.0, 1.0) for i in range(12)], "vendor_id bigint, category string, avg_performance double, avg_on_time double, avg_defect_rate double")
+    fins = spark.createDataFrame([(i, 5.0) for i in range(12)], "vendor_id bigint, total_spend double")
+    out = segments.segment_vendors(card, fins, (2, 4), restarts=2).toPandas()
+    assert set(out.k) == {2} and (out.groupby(out.vendor_id % 2).cluster.nunique() == 1).all()
+
+
 def test_score_regression_recovers_the_formula(spark):
     rng = np.random.default_rng(9)
     rows = []
