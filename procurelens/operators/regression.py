@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +27,19 @@ def split_by_hash(rows: DataFrame, id_col: str = "metric_id", test_share: int =
     return rows.filter(bucket >= test_share), rows.filter(bucket < test_share)
 
 
+#: A forest keeps each row with a weight per tree, some 500 bytes with 100 trees, so a task with this many holds about 100 MB.
+ROWS_PER_TASK = 200_000
+
+
+def spread_rows(rows: DataFrame, most: int = ROWS_PER_TASK) -> DataFrame:
+    """The columns that the model learns from, dealt out so that no task gets many more than ``most`` rows; smaller tables stay as they are."""
+    rows = rows.select("metric_id", *INPUTS, "overall_score")
+    n = rows.count()
+    if n <= most:
+        return rows
+    return rows.repartition(max(math.ceil(n / most), rows.sparkSession.sparkContext.defaultParallelism), "metric_id")
+
+
 def score_pipeline(trees: int = 100, seed: int = 11) -> Pipeline:
     return Pipeline(
         stages=[
@@ -40,7 +55,7 @@ def train_score_model(performance: DataFrame, trees: int = 100) -> tuple[Pipelin
     train, test = split_by_hash(rows)
     if train.isEmpty():
         raise ValueError("no complete readings to train the score model on")
-    model = score_pipeline(trees).fit(train)
+    model = score_pipeline(trees).fit(spread_rows(train))
     r2 = RegressionEvaluator(labelCol="overall_score", predictionCol="prediction", metricName="r2").evaluate(model.transform(test))
     report = rows.agg(
         F.count(F.lit(1)).alias("eligible_rows"),
@@ -52,4 +67,4 @@ def train_score_model(performance: DataFrame, trees: int = 100) -> tuple[Pipelin
 
 def retrain_score_model(performance: DataFrame, trees: int = 100) -> PipelineModel:
     """Refit the regressor on every eligible reading (the retraining request)."""
-    return score_pipeline(trees).fit(eligible_readings(performance))
+    return score_pipeline(trees).fit(spread_rows(eligible_readings(performance)))

@@ -171,6 +171,12 @@ def test_score_regression_recovers_the_formula(spark):
     assert r.r2 > 0.8
 
 
+def test_forest_rows_are_dealt_over_tasks(spark):
+    readings = spark.range(2000).coalesce(1).select(F.col("id").alias("metric_id"), *[F.lit(1.0).alias(c) for c in (*regression.INPUTS, "overall_score")])
+    sizes = [r["count"] for r in regression.spread_rows(readings, most=200).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300
+
+
 def test_retraining_uses_every_reading(spark, tmp_path):
     from pyspark.ml import PipelineModel
 
