@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from procurelens.operators.sequence import exact_quantiles, latest_by, latest_two, ordered_sequence, with_previous
+from procurelens.operators.sequence import exact_medians, exact_quantiles, latest_by, latest_two, ordered_sequence, with_previous
 
 
 def _skewed(spark, n=3000, seed=3):
@@ -78,3 +78,17 @@ def test_latest_and_second_latest(spark):
         else:
             assert pd.isna(pair.loc[k, "prev_v"])
     assert len(latest) == pdf["k"].astype("object").fillna(-1).nunique()
+
+
+def test_exact_medians_match_numpy(spark):
+    n = 60_001
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"wide": rng.lognormal(0, 9, n), "flag": (rng.random(n) < 0.5).astype(float), "part": rng.normal(size=n)})
+    df = spark.createDataFrame(pdf).withColumn("part", F.when(F.col("flag") == 1, F.col("part"))).withColumn("none", F.lit(None).cast("double"))
+    pdf["part"] = pdf["part"].where(pdf["flag"] == 1)
+    got = exact_medians(df.repartition(7), ["wide", "flag", "part", "none"]).first()
+    assert [got[c] for c in ("wide", "flag", "part")] == [pdf[c].median() for c in ("wide", "flag", "part")]
+    assert got["none"] is None
+    for few in ([4.0], [1.0, 2.0], [3.0, 1.0, 2.0], [5.0, 1.0, 2.0, 9.0]):
+        assert exact_medians(spark.createDataFrame([(v,) for v in few], "v double"), ["v"]).first()["v"] == np.median(few)
+    assert exact_medians(df.limit(0), ["wide"]).first()["wide"] is None
