@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from procurelens.functions.columns import canon_label, normalize_quarter, VENDOR_STATUSES
-from procurelens.sources.feeds import VendorFeeds, conform_stats
+from procurelens.sources.feeds import VendorFeeds, conform_stats, distinct_in_batches, distinct_with_facts
 from procurelens.sources.schemas import RAW_SCHEMAS
 from tests.builders import audit, fin, outcome, reading, risk, vendor, write_tables
 
@@ -128,3 +128,29 @@ def test_sessions_that_conform_the_same_files_at_once_share_one_result(spark, tm
     with ThreadPoolExecutor(4) as pool:
         paths = set(pool.map(lambda _: StoredFeeds(spark, root).rows_path("vendor_master"), range(4)))
     assert len(paths) == 1 and StoredFeeds(spark, root).vendors.count() == 20
+
+
+def test_repeats_are_dropped_and_vendors_joined_in_one_shuffle_of_whole_rows(spark):
+    rows = [(v, k % 50, float("nan") if k % 7 == 0 else k % 50 / 3, None if k % 5 == 0 else "x") for v in (1, 2, None) for k in range(700)]
+    raw = spark.createDataFrame(rows, "vendor_id bigint, k int, value double, note string").repartition(3)
+    facts = spark.createDataFrame([(1, "one"), (3, "three")], "vendor_id bigint, fact string")
+    out = distinct_with_facts(raw, facts)
+    expected = {(*map(repr, r), repr("one" if r[0] == 1 else None)) for r in rows}
+    got = [tuple(repr(r[c]) for c in ("vendor_id", "k", "value", "note", "fact")) for r in out.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    plan = out._jdf.queryExecution().sparkPlan().toString(), out._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "REPARTITION_BY_COL" in line for line in plan[1].splitlines()) == 1
+    assert plan[1].count("Exchange hashpartitioning") == 2  # the other one deals the facts
+
+
+def test_a_large_vendor_and_many_copies_are_spread_over_tasks(spark):
+    one_vendor = spark.range(20000).selectExpr("7L AS vendor_id", "id", "'x' AS note")
+    facts = spark.createDataFrame([(7, True)], "vendor_id bigint, known boolean")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in distinct_with_facts(one_vendor, facts, pieces=64).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 20000 and max(sizes) < 12000
+    copies = spark.range(0, 20000, 1, 2).selectExpr("7L AS vendor_id", "'same' AS note")
+    assert distinct_in_batches(copies).count() <= 4
