@@ -23,6 +23,15 @@ def test_quarter_labels(spark):
     assert got == [D(2024, 1, 1), D(2023, 7, 1), D(2022, 10, 1), D(2024, 4, 1), None, None, None, None, None, None]
 
 
+def test_quarter_labels_are_matched_once_per_row(spark):
+    df = spark.createDataFrame([("0000-Q1",), ("Q2-0000",), ("\tQ4-0001\n",), ("12024-Q1",), ("2024-Q1 x",)], "p string")
+    quarters = df.select(normalize_quarter("p").alias("q"))
+    assert [r.q for r in quarters.collect()] == [None, None, D(1, 10, 1), None, None]
+    # Its two parts each read the label; there is no condition that would read it again.
+    plan = quarters._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(p#") == 2 and "CASE" not in plan
+
+
 def test_labels_are_trimmed_and_spelled_as_listed(spark):
     df = spark.createDataFrame([(" active ",), ("UNDER REVIEW",), ("Inactive",), ("retired",), (None,)], "s string")
     got = [r[0] for r in df.select(canon_label("s", VENDOR_STATUSES)).collect()]
@@ -138,9 +147,8 @@ def test_repeats_are_dropped_and_vendors_joined_in_one_shuffle_of_whole_rows(spa
     expected = {(*map(repr, r), repr("one" if r[0] == 1 else None)) for r in rows}
     got = [tuple(repr(r[c]) for c in ("vendor_id", "k", "value", "note", "fact")) for r in out.collect()]
     assert len(got) == len(expected) and set(got) == expected
-    plan = out._jdf.queryExecution().sparkPlan().toString(), out._jdf.queryExecution().executedPlan().initialPlan().toString()
-    assert sum("Exchange hashpartitioning" in line and "REPARTITION_BY_COL" in line for line in plan[1].splitlines()) == 1
-    assert plan[1].count("Exchange hashpartitioning") == 2  # the other one deals the facts
+    plan = out._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("REPARTITION_BY_COL") == 1  # the other one deals the facts
 
 
 def test_a_large_vendor_and_many_copies_are_spread_over_tasks(spark):
