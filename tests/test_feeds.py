@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from procurelens.functions.columns import canon_label, normalize_quarter, VENDOR_STATUSES
-from procurelens.sources.feeds import VendorFeeds, conform_stats, distinct_in_batches, distinct_with_facts
+from procurelens.sources.feeds import VendorFeeds, conform_stats, distinct_in_batches, distinct_with_facts, fate_rows, write_fates
 from procurelens.sources.schemas import RAW_SCHEMAS
 from tests.builders import audit, fin, outcome, reading, risk, vendor, write_tables
 
@@ -162,3 +162,17 @@ def test_a_large_vendor_and_many_copies_are_spread_over_tasks(spark):
     assert sum(sizes) == 20000 and max(sizes) < 12000
     copies = spark.range(0, 20000, 1, 2).selectExpr("7L AS vendor_id", "'same' AS note")
     assert distinct_in_batches(copies).count() <= 4
+
+
+def test_rows_are_stored_by_fate_without_a_sort(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.range(4).selectExpr("id", "IF(id = 3, 'missing date', NULL) AS _reason", "IF(id = 3, 'quarantined', 'kept') AS _fate")
+    write_fates(rows, path)
+    assert sorted(spark.read.parquet(path).select("id", "fate").collect()) == [(0, "kept"), (1, "kept"), (2, "kept"), (3, "quarantined")]
+    fate_rows(rows).createOrReplaceTempView("more_fates")
+    spark.sql(f"CREATE TABLE stored_fates (id bigint, reason string, fate string) USING parquet PARTITIONED BY (fate) LOCATION '{path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO stored_fates SELECT id, reason, fate FROM more_fates").first()[0]
+    finally:
+        spark.sql("DROP TABLE stored_fates")
+    assert "WriteFiles" in plan and "Sort" not in plan
