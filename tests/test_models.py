@@ -180,8 +180,7 @@ def test_forest_rows_are_dealt_over_tasks(spark):
 def test_retraining_uses_every_reading(spark, tmp_path):
     from pyspark.ml import PipelineModel
 
-    from procurelens.plans import modeling
-
+    
     readings = [reading(i, 1, dt.date(2024, 1, 1), on_time=50.0 + i % 50, overall=50.0 + i % 50) for i in range(200)]
     root = write_tables(spark, str(tmp_path / "feeds"), {"vendor_master": [vendor(1)], "performance_metrics": readings})
     reports, sizes = [], []
@@ -219,3 +218,13 @@ def test_churn_reasons_match_scores_with_one_feature_changed(spark):
         for (less, c), (_, r) in zip(best, sorted(found.get(i, {}).items())):
             assert math.isclose(r.effect, -less) and math.isclose(r.churn_probability, base[i])
             assert r.feature_value == own[4 + churn.FEATURES.index(c)] != r.typical_value == typical[c]
+
+
+def test_scored_copies_of_a_vendor_are_folded_where_they_were_scored(spark):
+    schema = "vendor_id bigint, churn_next int, label double, weight double, " + ", ".join(f"{c} double" for c in churn.FEATURES)
+    panel = spark.createDataFrame([(i, i % 2, float(i % 2), 1.0, *[float(i % (j + 2)) for j in range(len(churn.FEATURES))]) for i in range(20)], schema)
+    medians = churn.feature_medians(panel)
+    model = churn.ChurnModel("logistic_regression", churn._logistic(20).fit(churn.impute(panel, medians)), medians, None, None, 20, 0, None, panel)
+    plan = churn.churn_reasons(model, panel)._jdf.queryExecution().executedPlan().toString()
+    # Aggregates that gather lists send every scored copy through the shuffle.
+    assert "HashAggregate(keys=[vendor_id" in plan and "collect_list" not in plan
