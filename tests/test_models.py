@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from procurelens.operators import anomaly, churn, forecast, regression, segments
+from procurelens.plans import modeling
 from procurelens.sources.feeds import VendorFeeds
 from tests.builders import reading, vendor, write_tables
 from tests.conftest import data_root
@@ -180,7 +181,8 @@ def test_forest_rows_are_dealt_over_tasks(spark):
 def test_retraining_uses_every_reading(spark, tmp_path):
     from pyspark.ml import PipelineModel
 
-    
+    from procurelens.plans import modeling
+
     readings = [reading(i, 1, dt.date(2024, 1, 1), on_time=50.0 + i % 50, overall=50.0 + i % 50) for i in range(200)]
     root = write_tables(spark, str(tmp_path / "feeds"), {"vendor_master": [vendor(1)], "performance_metrics": readings})
     reports, sizes = [], []
@@ -228,3 +230,9 @@ def test_scored_copies_of_a_vendor_are_folded_where_they_were_scored(spark):
     plan = churn.churn_reasons(model, panel)._jdf.queryExecution().executedPlan().toString()
     # Aggregates that gather lists send every scored copy through the shuffle.
     assert "HashAggregate(keys=[vendor_id" in plan and "collect_list" not in plan
+
+
+def test_churn_scores_read_the_panel_of_the_training(spark, sf01):
+    files = modeling._scores(spark, sf01).inputFiles()
+    assert any("/churn_model/" in f for f in files)
+    assert not any(feed in f for f in files for feed in ("performance_metrics", "financials", "risk_assessments", "vendor_outcomes"))
