@@ -57,22 +57,24 @@ def quarterly_business_review(spark: SparkSession, root: str, quarter: str = "20
     return reports.quarterly_business_review(f.vendors, f.performance, f.financials, f.risk, quarter)
 
 
-def _profile_and_costs(spark: SparkSession, root: str):
+def _profile_and_costs(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The vendor profile, stored in ``folder`` since a report reads it once per fact, and the financial rows' cost variance."""
     f = feeds(spark, root)
     card = scorecard.vendor_scorecard(f.vendors, f.performance, f.risk)
-    return scorecard.vendor_profile(card, f.audits), spend.cost_variance_rows(f.financials)
+    profile = write_and_read(scorecard.vendor_profile(card, f.audits), sub(folder, "profile"))
+    return profile, spend.cost_variance_rows(f.financials)
 
 
 def portfolio_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Question-answering facts over the whole profile."""
-    profile, costs = _profile_and_costs(spark, root)
+    profile, costs = _profile_and_costs(spark, root, job_folder(spark, "portfolio_extremes"))
     return reports.portfolio_extremes(profile, costs)
 
 
 def portfolio_briefs(spark: SparkSession, root: str) -> DataFrame:
     """Executive, compliance, financial and risk briefs; every vendor below the compliance threshold is written beside them."""
-    profile, costs = _profile_and_costs(spark, root)
     folder = job_folder(spark, "portfolio_briefs")
+    profile, costs = _profile_and_costs(spark, root, folder)
     reports.below_threshold_names(profile).write.parquet(sub(folder, "below_compliance"))
     return reports.portfolio_briefs(profile, costs)
 

@@ -176,3 +176,13 @@ def test_rows_are_stored_by_fate_without_a_sort(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE stored_fates")
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_financial_rows_are_shuffled_whole_only_once(spark, tmp_path):
+    vendors = [vendor(i) for i in range(1, 4)]
+    rows = [fin(10 * v + k, v, "2024-Q1") for v in range(1, 4) for k in range(3)]
+    feeds = VendorFeeds.from_raw(spark, write_tables(spark, str(tmp_path), {"vendor_master": vendors, "financials": rows + rows[:2]}))
+    assert sorted(r.fin_id for r in feeds.financials.collect()) == [12, 22, 32]
+    plan = feeds.annotated("financials")._jdf.queryExecution().executedPlan().toString().split("\n")
+    # The other shuffles move vendors and the newest rows' ids, without measures.
+    assert sum("Exchange" in line and "total_spend" in below for line, below in zip(plan, plan[1:])) == 1
